@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchstar.operators import aggregates, analytics
-from watchstar.sources.star import read_star
+from watchstar.operators import aggregates, analytics, dashboard, lookups, quality, tables
+from watchstar.plans import reports
+from watchstar.sources.star import read_star, read_submissions
+from watchstar.sources.storage import new_run_folder
 
 
 def top_titles(spark: SparkSession, star_dir: str) -> DataFrame:
@@ -78,3 +80,145 @@ def minutes_per_user(spark: SparkSession, star_dir: str) -> DataFrame:
 def rating_stats_per_title(spark: SparkSession, star_dir: str) -> DataFrame:
     """Count, sum and unrounded mean of ratings per title."""
     return aggregates.rating_stats_per_title(read_star(spark, star_dir).fact_view)
+
+
+def kpi_totals(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Total views, total hours and percent completed over the whole fact."""
+    return dashboard.kpi_totals(read_star(spark, star_dir))
+
+
+def kpi_top_title(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The most-viewed title."""
+    return dashboard.kpi_top_title(read_star(spark, star_dir))
+
+
+def kpi_top_user(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The user with most minutes, in hours."""
+    return dashboard.kpi_top_user(read_star(spark, star_dir))
+
+
+def top_titles_series(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The eight most-viewed titles as a chart series."""
+    return dashboard.top_titles_series(read_star(spark, star_dir), k=8)
+
+
+def monthly_minutes_series(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Minutes per YYYY-MM month."""
+    return dashboard.monthly_minutes_series(read_star(spark, star_dir))
+
+
+def views_by_device(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Views per device type."""
+    return dashboard.views_by_device(read_star(spark, star_dir))
+
+
+def completion_series(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Percent completed per device type."""
+    return dashboard.completion_series(read_star(spark, star_dir))
+
+
+def views_by_genre(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Views per genre."""
+    return dashboard.views_by_genre(read_star(spark, star_dir))
+
+
+def views_by_day_type(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Views on weekend days versus weekdays."""
+    return dashboard.views_by_day_type(read_star(spark, star_dir))
+
+
+def top_rated_table(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The five best-rated titles with genre, count and mean."""
+    return dashboard.top_rated_table(read_star(spark, star_dir), min_ratings=10, k=5)
+
+
+def dashboard_snapshot(spark: SparkSession, star_dir: str) -> DataFrame:
+    """All panels as one long table, written to a new folder under the checkpoint root."""
+    folder = new_run_folder(spark, "dashboard_snapshot")
+    return reports.write_dashboard_snapshot(spark, read_star(spark, star_dir), folder)
+
+
+def dashboard_panels_json(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Panels as ordered label and value lists, written as JSON lines."""
+    folder = new_run_folder(spark, "dashboard_panels_json")
+    return reports.write_dashboard_panels_json(spark, read_star(spark, star_dir), folder)
+
+
+def analytics_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The ten analytical queries, each written as its own result set."""
+    folder = new_run_folder(spark, "analytics_report")
+    return reports.write_analytics_report(spark, read_star(spark, star_dir), folder)
+
+
+def list_users(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every account with name and plan, by id."""
+    return lookups.list_users(read_star(spark, star_dir))
+
+
+def list_genres(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Distinct catalogue genres."""
+    return lookups.list_genres(read_star(spark, star_dir))
+
+
+def titles_in_genre(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Titles of the genre 'Drama' with durations."""
+    return lookups.titles_in_genre(read_star(spark, star_dir), "Drama")
+
+
+def list_devices(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every device model, by id."""
+    return lookups.list_devices(read_star(spark, star_dir))
+
+
+def lookup_dates(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The calendar key of each day on which submissions were entered."""
+    star = read_star(spark, star_dir)
+    return lookups.lookup_dates(read_submissions(spark, star_dir), star.dim_date, "submitted_on")
+
+
+def table_counts(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Row counts of the five star tables."""
+    return tables.table_counts(read_star(spark, star_dir))
+
+
+def dedupe_views(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The fact without repeated copies, written to a new folder."""
+    folder = new_run_folder(spark, "dedupe_views")
+    return reports.write_deduplicated_views(spark, read_star(spark, star_dir), folder)
+
+
+def enriched_views(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The wide view table with all dimension attributes."""
+    return tables.enriched_views(read_star(spark, star_dir))
+
+
+def check_not_null(spark: SparkSession, star_dir: str) -> DataFrame:
+    """NULLs per required column."""
+    return quality.check_not_null(read_star(spark, star_dir))
+
+
+def check_domains(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Rows breaking each value-domain rule."""
+    return quality.check_domains(read_star(spark, star_dir))
+
+
+def check_unique(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Surplus rows per unique key."""
+    return quality.check_unique(read_star(spark, star_dir))
+
+
+def check_foreign_keys(spark: SparkSession, star_dir: str) -> DataFrame:
+    """View rows whose key has no dimension row."""
+    return quality.check_foreign_keys(read_star(spark, star_dir))
+
+
+def quality_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every quality rule in one table, written to a new folder."""
+    folder = new_run_folder(spark, "quality_report")
+    return reports.write_quality_report(spark, read_star(spark, star_dir), folder)
+
+
+def enforce_view_constraints(spark: SparkSession, star_dir: str) -> DataFrame:
+    """view_id, accepted, reasons for every view row."""
+    checked = quality.enforce_view_constraints(read_star(spark, star_dir))
+    return checked.select("view_id", "accepted", "reasons")
