@@ -9,12 +9,18 @@ docstring and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from watchstar.operators import aggregates, analytics, dashboard, lookups, quality, tables
+from watchstar.operators import aggregates, analytics, dashboard, ingest, lookups, quality, submissions, tables
 from watchstar.plans import reports
+from watchstar.sources.schemas import FACT_VIEW, SUBMISSIONS
 from watchstar.sources.star import read_star, read_submissions
 from watchstar.sources.storage import new_run_folder
+from watchstar.streaming import submissions as stream_submissions
+from watchstar.streaming import views as stream_views
+from watchstar.streaming.sinks import file_stream
 
 
 def top_titles(spark: SparkSession, star_dir: str) -> DataFrame:
@@ -222,3 +228,100 @@ def enforce_view_constraints(spark: SparkSession, star_dir: str) -> DataFrame:
     """view_id, accepted, reasons for every view row."""
     checked = quality.enforce_view_constraints(read_star(spark, star_dir))
     return checked.select("view_id", "accepted", "reasons")
+
+
+def _resolved(spark: SparkSession, star_dir: str):
+    star = read_star(spark, star_dir)
+    clean = submissions.clean_submissions(read_submissions(spark, star_dir))
+    return star, submissions.resolve_references(clean, star)
+
+
+def distinct_submissions(spark: SparkSession, star_dir: str) -> DataFrame:
+    """One row per submission: its first delivery, delivery count and last arrival."""
+    return submissions.distinct_submissions(read_submissions(spark, star_dir))
+
+
+def clean_submissions(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Typed, validated answers of every submission, with error names."""
+    return submissions.clean_submissions(read_submissions(spark, star_dir))
+
+
+def resolve_references(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Submissions checked against stored accounts, titles and devices."""
+    _, resolved = _resolved(spark, star_dir)
+    return resolved.select("submission_id", "user_id", "title_id", "device_id", "duration_min", "errors")
+
+
+def rejection_summary(spark: SparkSession, star_dir: str) -> DataFrame:
+    """How many submissions fail each validation rule."""
+    _, resolved = _resolved(spark, star_dir)
+    return submissions.rejection_summary(resolved)
+
+
+def register_users(spark: SparkSession, star_dir: str) -> DataFrame:
+    """New account rows for valid sign-ups not yet registered."""
+    star, resolved = _resolved(spark, star_dir)
+    return ingest.register_users(resolved, star)
+
+
+def ensure_dates(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Calendar rows the valid new submissions need."""
+    star, resolved = _resolved(spark, star_dir)
+    return ingest.ensure_dates(resolved, star)
+
+
+def assign_view_ids(spark: SparkSession, star_dir: str) -> DataFrame:
+    """New consecutive view ids for the valid new submissions."""
+    star, resolved = _resolved(spark, star_dir)
+    return ingest.assign_view_ids(resolved, star)
+
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str, str]:
+    run = new_run_folder(spark, job)
+    out_dir, checkpoint_dir = stream_views.stream_folders(run)
+    return run, out_dir, checkpoint_dir
+
+
+def _view_stream(spark: SparkSession, star_dir: str) -> DataFrame:
+    return file_stream(spark, star_dir, FACT_VIEW, file_glob="fact_view*.parquet")
+
+
+def monthly_trend_stream(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Stream the views of ``star_dir`` to the end; return the months as published."""
+    _, out_dir, checkpoint_dir = _stream_run(spark, "monthly_trend_stream")
+    stream_views.monthly_trend_stream(
+        _view_stream(spark, star_dir), read_star(spark, star_dir), out_dir, checkpoint_dir
+    ).awaitTermination()
+    return stream_views.monthly_trend_result(spark, out_dir)
+
+
+def kpi_totals_stream(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Stream the views to the end; return the headline figures as published."""
+    _, out_dir, checkpoint_dir = _stream_run(spark, "kpi_totals_stream")
+    stream_views.kpi_totals_stream(_view_stream(spark, star_dir), out_dir, checkpoint_dir).awaitTermination()
+    return stream_views.kpi_totals_result(spark, out_dir)
+
+
+def top_titles_stream(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Stream the views to the end; return the five most-viewed titles as published."""
+    _, out_dir, checkpoint_dir = _stream_run(spark, "top_titles_stream")
+    stream_views.title_counts_stream(_view_stream(spark, star_dir), out_dir, checkpoint_dir).awaitTermination()
+    return stream_views.top_titles_result(spark, out_dir, read_star(spark, star_dir).dim_title, k=5)
+
+
+def views_by_device_stream(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Stream the views to the end; return views per device type as published."""
+    _, out_dir, checkpoint_dir = _stream_run(spark, "views_by_device_stream")
+    stream_views.device_type_stream(
+        _view_stream(spark, star_dir), read_star(spark, star_dir), out_dir, checkpoint_dir
+    ).awaitTermination()
+    return stream_views.views_by_device_result(spark, out_dir)
+
+
+def clean_submissions_stream(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Stream the submissions to the end; return each validated once."""
+    run, out_dir, checkpoint_dir = _stream_run(spark, "clean_submissions_stream")
+    subs = file_stream(spark, star_dir, SUBMISSIONS, file_glob="submissions*.parquet")
+    quarantine = os.path.join(run, "quarantine")
+    stream_submissions.clean_submissions_stream(subs, out_dir, quarantine, checkpoint_dir).awaitTermination()
+    return stream_submissions.clean_submissions_result(spark, out_dir)
