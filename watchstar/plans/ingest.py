@@ -78,10 +78,9 @@ def _append_missing(spark: SparkSession, rows: DataFrame, star_dir: str, table:
     return added
 
 
-def apply_plan(spark: SparkSession, plan: DataFrame, star_dir: str, quarantine_dir: str | None) -> IngestResult:
-    """Append accounts, then days, then views of a stored plan; skip what is already stored."""
-    accepted = plan.where(F.col("status") == "accepted")
-    users = accepted.where(F.col("new_user")).select(
+def append_accounts(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
+    """Append the accounts the plan creates, unless already stored; return how many were added."""
+    users = plan.where((F.col("status") == "accepted") & F.col("new_user")).select(
         "user_id",
         F.col("new_name").alias("name"),
         F.col("new_age").alias("age"),
@@ -90,17 +89,30 @@ def apply_plan(spark: SparkSession, plan: DataFrame, star_dir: str, quarantine_d
         F.col("submitted_on").alias("signup_date"),
         "submission_id",
     )
-    new_users = _append_missing(spark, users, star_dir, "dim_user", "submission_id")
+    return _append_missing(spark, users, star_dir, "dim_user", "submission_id")
 
+
+def append_days(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
+    """Append calendar rows for the accepted entry days the calendar lacks."""
+    accepted = plan.where(F.col("status") == "accepted")
     days = accepted.select(F.col("submitted_on").alias("date")).distinct().select(*calendar_columns(F.col("date")))
-    new_dates = _append_missing(spark, days, star_dir, "dim_date", "date")
+    return _append_missing(spark, days, star_dir, "dim_date", "date")
 
-    views = accepted.select(
+
+def append_views(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
+    """Append one view per accepted submission, unless its submission id is already stored."""
+    views = plan.where(F.col("status") == "accepted").select(
         "view_id", "user_id", "title_id", "device_id", "date_id",
         "minutes_watched", "completed", "rating", "submission_id",
     )
-    new_views = _append_missing(spark, views, star_dir, "fact_view", "submission_id")
+    return _append_missing(spark, views, star_dir, "fact_view", "submission_id")
+
 
+def apply_plan(spark: SparkSession, plan: DataFrame, star_dir: str, quarantine_dir: str | None) -> IngestResult:
+    """Append accounts, then days, then views of a stored plan; skip what is already stored."""
+    new_users = append_accounts(spark, plan, star_dir)
+    new_dates = append_days(spark, plan, star_dir)
+    new_views = append_views(spark, plan, star_dir)
     if quarantine_dir is not None and not _exists(spark, quarantine_dir):
         rejected = plan.where(F.col("status") == "rejected").select("submission_id", "reasons")
         rejected.write.mode("append").parquet(quarantine_dir)
