@@ -1,15 +1,18 @@
-"""Consecutive surrogate keys for rows, assigned in a given order at any scale.
+"""Consecutive numbers for rows in a given order, overall or within groups, at any scale.
 
 A global ``row_number()`` would pull every row into one partition. Instead the
-rows are range-partitioned on the order, sorted within each partition and
-numbered locally; the per-partition row counts (one row per partition, so a
-small, bounded table) give each partition its starting offset. The numbered rows
-are checkpointed first, so the local numbers and the counts describe the same
-fixed data even if an executor is lost and a task reruns.
+rows are range-partitioned on (group, order), sorted within each partition and
+numbered locally; a small table with one row per partition and group, holding
+row counts, gives each partition its starting offset within the group. The
+numbered rows are checkpointed first, so the local numbers and the counts
+describe the same fixed data even if an executor is lost and a task reruns.
+The same layout yields running totals of a column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,31 +21,81 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def assign_ids(
+def _laid_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
+        .checkpoint(eager=True)
+    )
+
+
+def _join_on(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Join on ``columns`` treating NULL as equal to NULL (group keys may be NULL)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in columns])
+    joined = left.join(renamed, cond)
+    keep = [F.col(f"_r_{c}").alias(c) for c in right.columns if c not in columns]
+    return joined.select(*left.columns, *keep)
+
+
+def number_rows(
     rows: DataFrame,
     id_col: str,
-    order_by: list[str],
+    order_by: list[str | Column],
+    group_by: list[str] | None = None,
     start_after: Column | int = 0,
 ) -> DataFrame:
-    """Add ``id_col`` = start_after + 1, start_after + 2, ... in ``order_by`` order.
+    """Add ``id_col`` = start_after + 1, + 2, ... in ``order_by`` order (restarting per group).
 
-    Ids have no gaps and no repeats. Rows equal in every ``order_by`` column get
-    consecutive ids in an unspecified order among themselves.
+    Numbers have no gaps and no repeats within a group. Rows equal in every
+    order column get consecutive numbers in an unspecified order among themselves.
+    ``order_by`` may hold columns with a direction, e.g. ``F.desc('views')``.
     """
+    groups = list(group_by or [])
     base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    numbered = (
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    laid = _laid_out(rows, [*groups, *order_by])
+    firsts = laid.groupBy("_part", *groups).agg(
+        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    position = F.col("_local") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select(
+        "_part", *groups, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    if not groups:
+        # One row per partition: a bounded table, safe to broadcast.
+        joined = laid.join(F.broadcast(offsets), "_part")
+    else:
+        joined = _join_on(laid, offsets, ["_part", *groups])
+    number = base + F.col("_offset") + (F.col("_local") - F.col("_first")) + 1
+    return joined.withColumn(id_col, number.cast("bigint")).drop("_part", "_local", "_first", "_offset")
+
+
+def assign_ids(
+    rows: DataFrame,
+    id_col: str,
+    order_by: list[str | Column],
+    start_after: Column | int = 0,
+) -> DataFrame:
+    """Consecutive surrogate keys after ``start_after`` in ``order_by`` order: no gaps, no repeats."""
+    return number_rows(rows, id_col, order_by, start_after=start_after)
+
+
+def running_total(rows: DataFrame, value_col: str, total_col: str, order_by: list[str | Column]) -> DataFrame:
+    """Add ``total_col`` = sum of ``value_col`` over this row and all rows before it in order.
+
+    Exact for integer values, whatever the partitioning: each partition sums its
+    own rows in order, then adds the totals of the partitions before it.
+    """
+    laid = _laid_out(rows, list(order_by))
+    within = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    local = laid.withColumn("_local_total", F.sum(value_col).over(within))
+    sums = laid.groupBy("_part").agg(F.sum(value_col).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (base + F.col("_offset") + position + 1).cast("bigint"))
-        .drop("_part", "_local", "_offset")
+        local.join(F.broadcast(offsets), "_part")
+        .withColumn(total_col, F.col("_before") + F.col("_local_total"))
+        .drop("_part", "_local", "_local_total", "_before")
     )

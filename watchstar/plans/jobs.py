@@ -13,8 +13,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchstar.operators import aggregates, analytics, dashboard, ingest, lookups, quality, submissions, tables
-from watchstar.plans import reports
+from watchstar.operators import (
+    aggregates,
+    analytics,
+    dashboard,
+    ingest,
+    lookups,
+    quality,
+    recommend,
+    sampling,
+    submissions,
+    tables,
+    weights,
+)
+from watchstar.plans import load, reports
 from watchstar.sources.schemas import FACT_VIEW, SUBMISSIONS
 from watchstar.sources.star import read_star, read_submissions
 from watchstar.sources.storage import new_run_folder
@@ -325,3 +337,55 @@ def clean_submissions_stream(spark: SparkSession, star_dir: str) -> DataFrame:
     quarantine = os.path.join(run, "quarantine")
     stream_submissions.clean_submissions_stream(subs, out_dir, quarantine, checkpoint_dir).awaitTermination()
     return stream_submissions.clean_submissions_result(spark, out_dir)
+
+
+def user_zipf_weights(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Long-tail draw weight per account."""
+    return weights.user_zipf_weights(read_star(spark, star_dir).dim_user)
+
+
+def title_zipf_weights(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Long-tail draw weight per title, over a shuffle seeded with 42."""
+    return weights.title_zipf_weights(read_star(spark, star_dir).dim_title, seed=42)
+
+
+def seasonal_weights(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Draw weight per calendar day."""
+    return weights.seasonal_weights(read_star(spark, star_dir).dim_date)
+
+
+def weighted_sample(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A million draws of accounts by their long-tail weights, seed 42."""
+    user_weights = weights.user_zipf_weights(read_star(spark, star_dir).dim_user)
+    return sampling.weighted_sample(spark, user_weights, "user_id", n=1_000_000, seed=42)
+
+
+def derive_watch_measures(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Minutes and completion from a stand-in watched fraction of each view."""
+    star = read_star(spark, star_dir)
+    return sampling.stand_in_watch_measures(star.fact_view, star.dim_title)
+
+
+def sampled_kpi_totals(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Headline minutes and completion estimated from 100,000 sampled rows."""
+    return sampling.sampled_kpi_totals(read_star(spark, star_dir).fact_view, n=100_000, seed=42)
+
+
+def approx_top_titles(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The ten most-viewed titles from a sketch with error at most 0.1% of all views."""
+    return sampling.approx_top_titles(read_star(spark, star_dir).fact_view, k=10, eps=0.001)
+
+
+def load_views(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Reload every view row into a fresh fact table with new ids; return the loaded rows."""
+    return load.load_all_views(spark, read_star(spark, star_dir), new_run_folder(spark, "load_views"))
+
+
+def title_recommendations(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Ten unseen titles per user, from genre affinity and popularity."""
+    return recommend.title_recommendations(read_star(spark, star_dir), per_user=10)
+
+
+def rating_prediction(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Predicted ratings for unrated and held-out views."""
+    return recommend.rating_prediction(read_star(spark, star_dir))
