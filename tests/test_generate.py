@@ -1,0 +1,54 @@
+"""The simulated view table: sizes, distributions and reproducibility."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from watchstar.functions.calendar import build_calendar
+from watchstar.operators.generate import generate_views
+from watchstar.operators.weights import user_zipf_weights
+from watchstar.sources.star import read_star
+
+
+def test_generated_views_follow_their_weights(spark, mid_dir):
+    star = read_star(spark, mid_dir)
+    n = 100_000
+    views = generate_views(spark, star, n, seed=42).checkpoint()
+    stats = views.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("view_id").alias("ids"),
+        F.avg("completed").alias("completed"),
+        F.avg(F.col("rating").isNull().cast("double")).alias("unrated"),
+        F.min("minutes_watched").alias("min_minutes"),
+    ).first()
+    assert stats.rows == stats.ids == n
+    assert abs(stats.completed - 0.1088) < 0.01
+    assert abs(stats.unrated - 0.30) < 0.01
+    assert stats.min_minutes >= 1
+    weights = {r.user_id: r.weight for r in user_zipf_weights(star.dim_user).collect() if r.weight}
+    total = sum(weights.values())
+    counts = Counter(r.user_id for r in views.select("user_id").collect())
+    for user, w in weights.items():
+        p = w / total
+        assert abs(counts.get(user, 0) - n * p) <= 6 * math.sqrt(n * p * (1 - p)) + 1
+    # Every drawn key exists in its dimension.
+    for key, dim in (("title_id", star.dim_title), ("date_id", star.dim_date), ("device_id", star.dim_device)):
+        assert views.join(dim, key, "left_anti").count() == 0
+
+
+def test_generated_views_do_not_depend_on_partitioning(spark, small_dir):
+    star = read_star(spark, small_dir)
+    spread = star.replace(dim_user=star.dim_user.repartition(5), dim_title=star.dim_title.repartition(3))
+    a = generate_views(spark, star, 5000, seed=7).collect()
+    b = generate_views(spark, spread, 5000, seed=7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_build_calendar(spark):
+    days = build_calendar(spark, "2026-12-28", 7).orderBy("date").collect()
+    assert [d.day_name for d in days] == ["Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado", "Domingo"]
+    assert [d.is_weekend for d in days] == [0, 0, 0, 0, 0, 1, 1]
+    assert days[4].date_id == 20270101 and days[4].quarter == 1 and days[0].quarter == 4

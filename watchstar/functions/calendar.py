@@ -38,3 +38,9 @@ def calendar_columns(date: Column) -> list[Column]:
 def day_type(is_weekend: Column) -> Column:
     """'Fim de semana' for weekend days, 'Dia de semana' otherwise."""
     return F.when(is_weekend == 1, F.lit(WEEKEND_LABEL)).otherwise(F.lit(WEEKDAY_LABEL))
+
+
+def build_calendar(spark, start: str, days: int):
+    """One calendar row per day from ``start`` (``YYYY-MM-DD``) for ``days`` days."""
+    day = F.date_add(F.to_date(F.lit(start)), F.col("id").cast("int"))
+    return spark.range(days).select(*calendar_columns(day))

@@ -17,6 +17,7 @@ from watchstar.operators import (
     aggregates,
     analytics,
     dashboard,
+    generate,
     ingest,
     lookups,
     quality,
@@ -389,3 +390,9 @@ def title_recommendations(spark: SparkSession, star_dir: str) -> DataFrame:
 def rating_prediction(spark: SparkSession, star_dir: str) -> DataFrame:
     """Predicted ratings for unrated and held-out views."""
     return recommend.rating_prediction(read_star(spark, star_dir))
+
+
+def generate_views(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A simulated view table as large as the stored one, drawn from its dimensions (seed 42)."""
+    star = read_star(spark, star_dir)
+    return generate.generate_views(spark, star, n=star.fact_view.count(), seed=42)
