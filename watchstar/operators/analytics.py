@@ -142,12 +142,19 @@ GROUP BY d.year, d.month ORDER BY d.year, d.month
 
 
 def genre_by_plan(star: Star) -> DataFrame:
-    """plan, genre, views for every observed pair; NULL plan or genre is a group."""
-    pairs = star.fact_view.groupBy("user_id", "title_id").agg(F.count(F.lit(1)).alias("views"))
+    """plan, genre, views for every observed pair; NULL plan or genre is a group.
+
+    Each view is joined to its account's plan directly (broadcast when the
+    account table is under the planner's threshold, otherwise one shuffle of the
+    fact by user id, hot users split by adaptive skew handling) and then counted
+    per (plan, title) on the map side, which leaves a table no larger than
+    plans x titles for the title join.
+    """
     by_plan = (
-        pairs.join(star.dim_user.select("user_id", "plan"), "user_id")
+        star.fact_view.select("user_id", "title_id")
+        .join(star.dim_user.select("user_id", "plan"), "user_id")
         .groupBy("plan", "title_id")
-        .agg(F.sum("views").alias("views"))
+        .agg(F.count(F.lit(1)).alias("views"))
     )
     return (
         by_plan.join(star.dim_title.select("title_id", "genre"), "title_id")
@@ -267,7 +274,9 @@ def users_above_average(star: Star) -> DataFrame:
     The mean is taken over every user id of the fact (accounts missing from the
     dimension included) as an uncorrelated scalar subquery, computed once.
     """
-    totals = minutes_per_user(star.fact_view).select("user_id", "total_minutes")
+    # user_id is never NULL in the fact; stating it keeps both uses of the totals
+    # identical, so the planner computes them with one shuffle.
+    totals = minutes_per_user(star.fact_view.where(F.col("user_id").isNotNull())).select("user_id", "total_minutes")
     threshold = totals.agg(F.avg("total_minutes")).scalar()
     return (
         totals.where(F.col("total_minutes") > threshold)

@@ -341,3 +341,57 @@ r AS (
 )
 SELECT view_id, len(reasons) = 0 AS accepted, reasons FROM r
 """
+
+
+def check_rows(star: Star, table: str, rows: DataFrame, against_stored: bool = True) -> DataFrame:
+    """Incoming ``rows`` of ``table`` with ``reasons``: every table rule they break, sorted.
+
+    Rules: required columns, value domains, unique keys (a key repeated within
+    the rows, or, with ``against_stored``, already present in the stored table)
+    and, for views, foreign keys. Repeats are counted with a window over the key,
+    which is near-unique, and stored keys come in as a distinct key list.
+    """
+    from pyspark.sql import Window
+
+    c = F.col
+    flagged = rows
+    flags = [(f"not_null:{col}", c(col).isNull()) for col in NOT_NULL_COLUMNS[table]]
+    flags += [(rule, ~pred) for rule, pred in domain_rules().get(table, {}).items()]
+    stored_table = getattr(star, table)
+    for key in UNIQUE_KEYS[table]:
+        flagged = flagged.withColumn(f"_n_{key}", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        repeated = c(key).isNotNull() & (c(f"_n_{key}") > 1)
+        if against_stored:
+            stored = stored_table.where(c(key).isNotNull()).select(key).distinct().withColumn(f"_s_{key}", F.lit(True))
+            flagged = flagged.join(stored, key, "left")
+            repeated = repeated | c(f"_s_{key}").isNotNull()
+        flags.append((f"unique:{key}", repeated))
+    if table == "fact_view":
+        flagged = with_missing_parents(flagged, star)
+        flags += [(f"fk:{key}", c(f"missing_{key}")) for key in FOREIGN_KEYS]
+    helpers = [col for col in flagged.columns if col.startswith(("_n_", "_s_", "missing_"))]
+    return flagged.withColumn("reasons", sorted_names(*flags)).drop(*helpers)
+
+
+class ConstraintViolation(ValueError):
+    """Rows break table rules and the caller asked for nothing to be accepted then."""
+
+
+def enforce_constraints(
+    star: Star, table: str, rows: DataFrame, on_error: str = "raise"
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) incoming rows of ``table``; rejected rows carry ``reasons``.
+
+    ``on_error='raise'`` raises ``ConstraintViolation`` when any row is rejected,
+    so a caller writes nothing; ``'quarantine'`` returns both parts. The checked
+    rows are checkpointed once so both parts and the count describe the same rows.
+    """
+    checked = check_rows(star, table, rows).checkpoint(eager=True)
+    rejected = checked.where(F.size("reasons") > 0)
+    if on_error == "raise":
+        bad = rejected.count()
+        if bad:
+            raise ConstraintViolation(f"{bad} rows of {table} break a table rule")
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'raise' or 'quarantine'")
+    return checked.where(F.size("reasons") == 0).drop("reasons"), rejected

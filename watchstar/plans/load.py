@@ -1,4 +1,4 @@
-"""Bulk-loading view rows into a fresh fact table.
+"""Bulk loads: view rows into a fresh fact table, or rows into any stored star table.
 
 Incoming rows are checked against every row rule and against the stored
 dimensions; accepted rows get new consecutive view ids (in the order of their
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from watchstar.functions.text import sorted_names
 from watchstar.operators.ids import assign_ids
-from watchstar.operators.quality import FOREIGN_KEYS, with_missing_parents
-from watchstar.sources.schemas import FACT_VIEW
-from watchstar.sources.star import Star
+from watchstar.operators.quality import FOREIGN_KEYS, enforce_constraints, with_missing_parents
+from watchstar.sources.schemas import FACT_VIEW, STAR_SCHEMAS
+from watchstar.sources.star import Star, read_star, table_path
 
 # Columns a loaded view must have.
 LOAD_REQUIRED = ("user_id", "title_id", "device_id", "date_id", "minutes_watched", "completed")
@@ -65,8 +65,9 @@ def load_views(
     if bad and on_error == "raise":
         raise RejectedRows(f"{bad} incoming view rows break a table rule; nothing was written")
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
-    renumbered = assign_ids(accepted.withColumnRenamed("view_id", "old_view_id"), "view_id",
-                            ["old_view_id", *_ORDER[1:]])
+    renumbered = assign_ids(
+        accepted.withColumnRenamed("view_id", "old_view_id"), "view_id", ["old_view_id", *_ORDER[1:]]
+    )
     renumbered.select(*FACT_VIEW.fieldNames()).write.mode("errorifexists").parquet(target_dir)
     rejected.write.mode("errorifexists").parquet(quarantine_dir)
     return LoadResult(spark.read.schema(FACT_VIEW).parquet(target_dir), bad)
@@ -99,3 +100,40 @@ def load_all_views(spark: SparkSession, star: Star, run_dir: str) -> DataFrame:
         os.path.join(run_dir, "quarantine"),
     )
     return result.loaded
+
+
+# The surrogate key of each star table.
+TABLE_KEYS = {"dim_user": "user_id", "dim_title": "title_id", "dim_device": "device_id", "fact_view": "view_id"}
+
+
+def load_table(
+    spark: SparkSession,
+    star_dir: str,
+    table: str,
+    rows: DataFrame,
+    on_error: str = "raise",
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Bulk insert ``rows`` into ``star_dir/<table>``: new ids, every rule, then append.
+
+    Ids continue after the largest stored id, in the order of the incoming
+    columns (the calendar keeps its own ``yyyymmdd`` keys). Rows are checked
+    against the stored tables; with ``on_error='raise'`` nothing is written if
+    any row breaks a rule, with ``'quarantine'`` the rejects go to
+    ``quarantine_dir``. Returns the appended rows.
+    """
+    star = read_star(spark, star_dir)
+    columns = STAR_SCHEMAS[table].fieldNames()
+    key = TABLE_KEYS.get(table)
+    incoming = rows
+    if key is not None:
+        start = getattr(star, table).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+        others = [c for c in columns if c != key and c in rows.columns]
+        incoming = assign_ids(rows.drop(key) if key in rows.columns else rows, key, others, start_after=start)
+    incoming = incoming.select(*columns)
+    accepted, rejected = enforce_constraints(star, table, incoming, on_error)
+    if quarantine_dir is not None:
+        rejected.write.mode("errorifexists").parquet(quarantine_dir)
+    accepted = accepted.checkpoint(eager=True)
+    accepted.write.mode("append").parquet(table_path(star_dir, table))
+    return accepted
