@@ -24,6 +24,7 @@ from watchstar.operators.aggregates import (
     totals_per_device,
     views_per_title,
 )
+from watchstar.operators.joins import hot_keys, skew_safe_join
 from watchstar.sources.star import Star
 
 
@@ -146,13 +147,14 @@ def genre_by_plan(star: Star) -> DataFrame:
 
     Each view is joined to its account's plan directly (broadcast when the
     account table is under the planner's threshold, otherwise one shuffle of the
-    fact by user id, hot users split by adaptive skew handling) and then counted
+    fact by user id, with the hottest accounts joined by broadcast) and then counted
     per (plan, title) on the map side, which leaves a table no larger than
     plans x titles for the title join.
     """
+    views = star.fact_view.select("user_id", "title_id")
+    plans = star.dim_user.select("user_id", "plan")
     by_plan = (
-        star.fact_view.select("user_id", "title_id")
-        .join(star.dim_user.select("user_id", "plan"), "user_id")
+        skew_safe_join(views, plans, "user_id", hot_keys(views, ["user_id"])["user_id"])
         .groupBy("plan", "title_id")
         .agg(F.count(F.lit(1)).alias("views"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstar.functions.text import sorted_names
+from watchstar.operators.joins import hot_keys, skew_safe_join
 from watchstar.sources.star import STAR_TABLES, Star
 
 # Required columns per table (the rating and submission_id are optional).
@@ -283,13 +284,15 @@ def with_missing_parents(rows: DataFrame, star: Star) -> DataFrame:
 
     Each parent contributes its distinct key list, so a repeated dimension key
     cannot multiply view rows. The lists are as large as the dimensions, not the
-    fact; the planner broadcasts the ones under its size threshold.
+    fact; the hottest view keys are looked up by broadcast so no task gets a
+    third of all rows.
     """
+    hot = hot_keys(rows, list(FOREIGN_KEYS))
     out = rows
     for key, parent in FOREIGN_KEYS.items():
         present = getattr(star, parent).select(key).where(F.col(key).isNotNull()).distinct()
         present = present.withColumn(f"_has_{key}", F.lit(True))
-        out = out.join(present, key, "left").withColumn(
+        out = skew_safe_join(out, present, key, hot[key], "left").withColumn(
             f"missing_{key}", F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
         ).drop(f"_has_{key}")
     return out

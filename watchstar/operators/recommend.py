@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchstar.operators.ids import number_rows
+from watchstar.operators.joins import hot_keys, skew_safe_join
 from watchstar.sources.star import Star
 
 
@@ -72,7 +73,7 @@ def rating_prediction(star: Star, shrink_user: float = 25.0, shrink_title: float
     training rating plus a shrunken per-user offset plus a shrunken per-title
     offset (each offset's sum divided by its count plus a shrinkage constant), so
     sparse users and titles fall back to the mean. Fitting is three grouped
-    aggregates; scoring is two key joins.
+    aggregates; scoring is two key joins, the hottest keys joined by broadcast.
     """
     views = star.fact_view.dropDuplicates(["view_id"]).select("view_id", "user_id", "title_id", "rating")
     labelled = views.where(F.col("rating").between(1, 5))
@@ -91,8 +92,9 @@ def rating_prediction(star: Star, shrink_user: float = 25.0, shrink_title: float
         F.col("rating").isNull() | (F.col("rating").between(1, 5) & (F.pmod("view_id", F.lit(10)) == 0))
     )
     raw = mean + F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("title_offset", F.lit(0.0))
+    hot = hot_keys(targets, ["user_id", "title_id"])
+    scored = skew_safe_join(targets, user_offset, "user_id", hot["user_id"], "left")
+    scored = skew_safe_join(scored, title_offset, "title_id", hot["title_id"], "left")
     return (
-        targets.join(user_offset, "user_id", "left")
-        .join(title_offset, "title_id", "left")
-        .select("view_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted_rating"))
+        scored.select("view_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted_rating"))
     )

@@ -6,7 +6,8 @@ it stopped without losing or recounting a row) and publishes, after every
 micro-batch, the groups that changed. A reader takes the newest published row of
 each group. Small fixed dimensions (devices, calendar) are joined to the stream
 as static tables; titles are joined when the result is read, because only the
-per-title counts need to be kept.
+per-title counts need to be kept. The static tables are broadcast only after a
+row count confirms they are small.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from watchstar.functions.rounding import round_half_even_div, round_ratio
+from watchstar.operators.joins import bounded_broadcast
 from watchstar.sources.star import Star
 from watchstar.streaming.sinks import latest_per_key, read_batches, write_batch_once
 
@@ -50,7 +52,7 @@ def _run(aggregated: DataFrame, mode: str, out_dir: str, checkpoint_dir: str, av
 
 def monthly_trend_stream(views: DataFrame, star: Star, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Keep views and minutes per (year, month) current; publish changed months per batch."""
-    calendar = F.broadcast(star.dim_date.select("date_id", "year", "month"))
+    calendar = bounded_broadcast(star.dim_date.select("date_id", "year", "month"))
     months = (
         views.join(calendar, "date_id")
         .groupBy("year", "month")
@@ -109,7 +111,7 @@ def top_titles_result(spark: SparkSession, out_dir: str, dim_title: DataFrame, k
 
 def device_type_stream(views: DataFrame, star: Star, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Keep views per device type (devices of one type merge); publish changed types."""
-    devices = F.broadcast(star.dim_device.select("device_id", "device_type"))
+    devices = bounded_broadcast(star.dim_device.select("device_id", "device_type"))
     counts = views.join(devices, "device_id").groupBy("device_type").agg(F.count(F.lit(1)).alias("views"))
     return _run(counts, "update", out_dir, checkpoint_dir, available_now)
 
