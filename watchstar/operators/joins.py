@@ -3,11 +3,13 @@
 A title can hold a third of all views. In a shuffle join every row of that key
 lands in one task. ``hot_keys`` finds, in one pass over the key columns with
 Spark's bounded-memory ``approx_top_k`` sketch, the keys that hold at least a
-given share of the rows; there can be no more than 1 / share of them, so their
-dimension rows form a table of proven small size. ``skew_safe_join`` joins the
-hot keys' rows to that table by broadcast (no shuffle, the work spreads over
-every task that reads them) and the remaining rows by the planner's usual join,
-then puts the two parts back together. No row is dropped or duplicated.
+given share of the rows; there can be no more than 1 / share of them.
+``skew_safe_join`` then salts only those keys: each hot row gets one of S salt
+values from a hash of its contents and the hot dimension rows are repeated
+once per salt, so the join on (key, salt) spreads a hot key over S tasks. The
+rows are read once, nothing is dropped or duplicated, and the dimension grows
+by at most (number of hot keys) x S rows. When the planner broadcasts the
+dimension anyway, the salt costs nothing.
 """
 
 from __future__ import annotations
@@ -42,20 +44,27 @@ def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_SHARE) -> dict
     return found
 
 
-def skew_safe_join(rows: DataFrame, dim: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
-    """``rows.join(dim, key, how)`` with the ``hot`` key values joined by broadcast.
+def skew_safe_join(
+    rows: DataFrame, dim: DataFrame, key: str, hot: list, how: str = "inner", salts: int | None = None
+) -> DataFrame:
+    """``rows.join(dim, key, how)`` with the ``hot`` key values spread over ``salts`` tasks.
 
-    ``dim`` must have unique keys (as the star's dimensions do), so the hot part
-    of the dimension has at most ``len(hot)`` rows.
+    ``salts`` defaults to the session's shuffle partition count. ``dim`` should
+    have unique keys (as the star's dimensions do).
     """
     if not hot:
         return rows.join(dim, key, how)
+    buckets = salts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = max(2, buckets)
     is_hot = F.col(key).isin(hot)
-    hot_rows = rows.where(is_hot)
-    cold_rows = rows.where(~is_hot | F.col(key).isNull())
-    hot_part = hot_rows.join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = cold_rows.join(dim.where(~is_hot | F.col(key).isNull()), key, how)
-    return hot_part.unionByName(cold_part)
+    salted_rows = rows.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(buckets))).otherwise(0)
+    )
+    every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
+    salted_dim = dim.withColumn(
+        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0))))
+    )
+    return salted_rows.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 # Largest dimension broadcast on the strength of a row count alone.

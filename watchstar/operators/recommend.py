@@ -92,7 +92,7 @@ def rating_prediction(star: Star, shrink_user: float = 25.0, shrink_title: float
         F.col("rating").isNull() | (F.col("rating").between(1, 5) & (F.pmod("view_id", F.lit(10)) == 0))
     )
     raw = mean + F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("title_offset", F.lit(0.0))
-    hot = hot_keys(targets, ["user_id", "title_id"])
+    hot = hot_keys(star.fact_view, ["user_id", "title_id"])
     scored = skew_safe_join(targets, user_offset, "user_id", hot["user_id"], "left")
     scored = skew_safe_join(scored, title_offset, "title_id", hot["title_id"], "left")
     return (
