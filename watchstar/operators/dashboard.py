@@ -391,23 +391,15 @@ def snapshot_from_totals(totals: KeyTotals, star: Star) -> DataFrame:
     """The long table of every panel: panel, position, label, detail, metric, value."""
     parts = []
     for panel, label, detail, metrics in _PANELS:
-        rows = _ordered(panel, totals, star)
-        metric_rows = F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                    for m in metrics
-                ]
-            )
-        ).alias("m")
+        pairs = ", ".join(f"'{m}', CAST({m} AS DOUBLE)" for m in metrics)
         parts.append(
-            rows.select(
-                F.lit(panel).alias("panel"),
-                F.col("position"),
-                (F.col(label) if label else F.lit(None)).cast("string").alias("label"),
-                (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
-                metric_rows,
-            ).select("panel", "position", "label", "detail", "m.metric", "m.value")
+            _ordered(panel, totals, star).selectExpr(
+                f"'{panel}' AS panel",
+                "position",
+                f"CAST({label or 'NULL'} AS STRING) AS label",
+                f"CAST({detail or 'NULL'} AS STRING) AS detail",
+                f"stack({len(metrics)}, {pairs}) AS (metric, value)",
+            )
         )
     result = parts[0]
     for part in parts[1:]:

@@ -37,26 +37,31 @@ KINDS = ("filme", "serie")
 AGE_RATINGS = ("L", "10", "12", "14", "16", "18")
 
 
+def _in(column: str, values: tuple) -> str:
+    listed = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+    return f"{column} IN ({listed})"
+
+
+# Per table, rule name -> the predicate a row must not make false (NULL passes).
+DOMAIN_RULES: dict[str, dict[str, str]] = {
+    "dim_user": {"age_non_negative": "age >= 0", "plan_domain": _in("plan", PLANS)},
+    "dim_title": {
+        "kind_domain": _in("kind", KINDS),
+        "duration_positive": "duration_min > 0",
+        "age_rating_domain": _in("age_rating", AGE_RATINGS),
+    },
+    "dim_date": {"is_weekend_domain": _in("is_weekend", (0, 1))},
+    "fact_view": {
+        "minutes_non_negative": "minutes_watched >= 0",
+        "completed_domain": _in("completed", (0, 1)),
+        "rating_range": "rating BETWEEN 1 AND 5",
+    },
+}
+
+
 def domain_rules() -> dict[str, dict[str, Column]]:
-    """Per table, rule name -> the predicate a row must not make false (NULL passes)."""
-    c = F.col
-    return {
-        "dim_user": {
-            "age_non_negative": c("age") >= 0,
-            "plan_domain": c("plan").isin(*PLANS),
-        },
-        "dim_title": {
-            "kind_domain": c("kind").isin(*KINDS),
-            "duration_positive": c("duration_min") > 0,
-            "age_rating_domain": c("age_rating").isin(*AGE_RATINGS),
-        },
-        "dim_date": {"is_weekend_domain": c("is_weekend").isin(0, 1)},
-        "fact_view": {
-            "minutes_non_negative": c("minutes_watched") >= 0,
-            "completed_domain": c("completed").isin(0, 1),
-            "rating_range": c("rating").between(1, 5),
-        },
-    }
+    """Per table, rule name -> the predicate as a column."""
+    return {t: {r: F.expr(sql) for r, sql in rules.items()} for t, rules in DOMAIN_RULES.items()}
 
 
 # Columns whose non-NULL values must not repeat.
@@ -84,17 +89,18 @@ def _key_columns(table: str) -> tuple[str, ...]:
     return tuple(keys)
 
 
-def _rule_flags(table: str) -> dict[str, Column]:
-    flags = {f"not_null:{col}": F.col(col).isNull() for col in NOT_NULL_COLUMNS[table]}
-    flags.update({rule: ~pred for rule, pred in domain_rules().get(table, {}).items()})
+def _rule_flags(table: str) -> dict[str, str]:
+    """Rule name -> SQL that is true on a row breaking the rule."""
+    flags = {f"not_null:{col}": f"{col} IS NULL" for col in NOT_NULL_COLUMNS[table]}
+    flags.update({rule: f"NOT ({pred})" for rule, pred in DOMAIN_RULES.get(table, {}).items()})
     return flags
 
 
-def _as_long(df: DataFrame, column: str) -> Column:
+def _long_sql(df: DataFrame, column: str) -> str:
     """Key values as BIGINT, so every key of a table fits one column (dates as day numbers)."""
     if df.schema[column].dataType.typeName() == "date":
-        return F.unix_date(F.col(column)).cast("bigint")
-    return F.col(column).cast("bigint")
+        return f"CAST(unix_date({column}) AS BIGINT)"
+    return f"CAST({column} AS BIGINT)"
 
 
 def parent_keys(star: Star) -> DataFrame:
@@ -126,43 +132,43 @@ def table_summary(df: DataFrame, table: str, parents: DataFrame | None = None) -
     def mask(key: str) -> int:
         return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k != key)
 
-    prepared = df.select(
-        *[_as_long(df, k).alias(k) for k in keys],
-        *[flag.alias(name) for name, flag in flags.items()],
+    prepared = df.selectExpr(
+        *[f"{_long_sql(df, k)} AS {k}" for k in keys],
+        *[f"{sql} AS `{name}`" for name, sql in flags.items()],
     )
     counts = prepared.groupingSets([[k] for k in keys] + [[]], *keys).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(f"`{name}`")).alias(name) for name in flags],
+        *[F.expr(f"count_if(`{name}`)").alias(name) for name in flags],
     )
-    gid = F.col("gid")
-    key_name = F.lit(None).cast("string")
-    key_value = F.lit(None).cast("bigint")
-    key_present = F.lit(False)
-    for k in keys:
-        key_name = F.when(gid == mask(k), F.lit(k)).otherwise(key_name)
-        key_present = F.when(gid == mask(k), F.col(k).isNotNull()).otherwise(key_present)
-        if k in fks:
-            key_value = F.when(gid == mask(k), F.col(k)).otherwise(key_value)
-    level2 = counts.groupBy(key_name.alias("key_name"), key_value.alias("key_value")).agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.when(key_present, F.col("rows") - 1)).alias("surplus"),
-        *[F.sum(F.when(gid == everything, F.col(f"`{name}`"))).alias(name) for name in flags],
+    key_name = "CASE " + " ".join(f"WHEN gid = {mask(k)} THEN '{k}'" for k in keys) + " END AS key_name"
+    key_present = (
+        "CASE " + " ".join(f"WHEN gid = {mask(k)} THEN {k} IS NOT NULL" for k in keys) + " ELSE false END AS key_present"
+    )
+    if fks:
+        key_value = "CASE " + " ".join(f"WHEN gid = {mask(k)} THEN {k}" for k in fks) + " END AS key_value"
+    else:
+        key_value = "CAST(NULL AS BIGINT) AS key_value"
+    level2 = (
+        counts.selectExpr("gid", "rows", *[f"`{n}`" for n in flags], key_name, key_value, key_present)
+        .groupBy("key_name", "key_value")
+        .agg(
+            F.expr("sum(rows)").alias("rows"),
+            F.expr("sum(CASE WHEN key_present THEN rows - 1 END)").alias("surplus"),
+            *[F.expr(f"sum(CASE WHEN gid = {everything} THEN `{n}` END)").alias(n) for n in flags],
+        )
     )
     if fks:
         level2 = level2.join(parents, ["key_name", "key_value"], "left")
     else:
         level2 = level2.withColumn("has_parent", F.lit(None).cast("boolean"))
-    name = F.col("key_name")
-    totals = [F.sum(F.when(name.isNull(), F.col(f"`{r}`"))).alias(r) for r in flags]
-    totals += [F.sum(F.when(name == k, F.col("surplus"))).alias(f"unique:{k}") for k in UNIQUE_KEYS[table]]
+    totals = [f"sum(CASE WHEN key_name IS NULL THEN `{r}` END) AS `{r}`" for r in flags]
+    totals += [f"sum(CASE WHEN key_name = '{k}' THEN surplus END) AS `unique:{k}`" for k in UNIQUE_KEYS[table]]
     totals += [
-        F.sum(
-            F.when((name == k) & F.col("key_value").isNotNull() & F.col("has_parent").isNull(), F.col("rows"))
-        ).alias(f"fk:{k}")
+        f"sum(CASE WHEN key_name = '{k}' AND key_value IS NOT NULL AND has_parent IS NULL THEN rows END) AS `fk:{k}`"
         for k in fks
     ]
-    return level2.agg(*totals)
+    return level2.agg(*[F.expr(t) for t in totals])
 
 
 def _rule_names(table: str, with_fk: bool) -> list[str]:
@@ -174,18 +180,8 @@ def _rule_names(table: str, with_fk: bool) -> list[str]:
 
 def _rows(table: str, rules: list[str], summary: DataFrame) -> DataFrame:
     """Unpivot one summary row into (table_name, rule, violations), zeros included."""
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(r).alias("rule"),
-                    F.coalesce(F.col(f"`{r}`"), F.lit(0)).cast("bigint").alias("violations"),
-                )
-                for r in rules
-            ]
-        )
-    ).alias("r")
-    return summary.select(F.lit(table).alias("table_name"), stacked).select("table_name", "r.rule", "r.violations")
+    pairs = ", ".join(f"'{r}', CAST(coalesce(`{r}`, 0) AS BIGINT)" for r in rules)
+    return summary.selectExpr(f"'{table}' AS table_name", f"stack({len(rules)}, {pairs}) AS (rule, violations)")
 
 
 def quality_report(star: Star) -> DataFrame:
@@ -210,7 +206,7 @@ def check_not_null(star: Star) -> DataFrame:
 
 def check_domains(star: Star) -> DataFrame:
     """Rows breaking each of the nine value-domain rules; NULL passes."""
-    rules = sorted({r for table_rules in domain_rules().values() for r in table_rules})
+    rules = sorted({r for table_rules in DOMAIN_RULES.values() for r in table_rules})
     return quality_report(star).where(F.col("rule").isin(*rules))
 
 
