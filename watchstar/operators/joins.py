@@ -45,12 +45,20 @@ def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_SHARE) -> dict
 
 
 def skew_safe_join(
-    rows: DataFrame, dim: DataFrame, key: str, hot: list, how: str = "inner", salts: int | None = None
+    rows: DataFrame,
+    dim: DataFrame,
+    key: str,
+    hot: list,
+    how: str = "inner",
+    salts: int | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """``rows.join(dim, key, how)`` with the ``hot`` key values spread over ``salts`` tasks.
 
-    ``salts`` defaults to the session's shuffle partition count. ``dim`` should
-    have unique keys (as the star's dimensions do).
+    ``salts`` defaults to the session's shuffle partition count; the salt of a
+    row is a hash of its ``salt_by`` columns (all columns by default; a
+    near-unique id is enough and keeps the scan narrow). ``dim`` should have
+    unique keys (as the star's dimensions do).
     """
     if not hot:
         return rows.join(dim, key, how)
@@ -58,11 +66,14 @@ def skew_safe_join(
     buckets = max(2, buckets)
     is_hot = F.col(key).isin(hot)
     salted_rows = rows.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(buckets))).otherwise(0)
+        "_salt",
+        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or rows.columns)]), F.lit(buckets)))
+        .otherwise(0)
+        .cast("bigint"),
     )
-    every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
+    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
     salted_dim = dim.withColumn(
-        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0))))
+        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0).cast("bigint"))))
     )
     return salted_rows.join(salted_dim, [key, "_salt"], how).drop("_salt")
 

@@ -284,11 +284,12 @@ def with_missing_parents(rows: DataFrame, star: Star) -> DataFrame:
     third of all rows.
     """
     hot = hot_keys(rows, list(FOREIGN_KEYS))
+    salt_by = ["view_id"] if "view_id" in rows.columns else None
     out = rows
     for key, parent in FOREIGN_KEYS.items():
         present = getattr(star, parent).select(key).where(F.col(key).isNotNull()).distinct()
         present = present.withColumn(f"_has_{key}", F.lit(True))
-        out = skew_safe_join(out, present, key, hot[key], "left").withColumn(
+        out = skew_safe_join(out, present, key, hot[key], "left", salt_by=salt_by).withColumn(
             f"missing_{key}", F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
         ).drop(f"_has_{key}")
     return out

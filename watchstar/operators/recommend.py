@@ -93,8 +93,8 @@ def rating_prediction(star: Star, shrink_user: float = 25.0, shrink_title: float
     )
     raw = mean + F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("title_offset", F.lit(0.0))
     hot = hot_keys(star.fact_view, ["user_id", "title_id"])
-    scored = skew_safe_join(targets, user_offset, "user_id", hot["user_id"], "left")
-    scored = skew_safe_join(scored, title_offset, "title_id", hot["title_id"], "left")
+    scored = skew_safe_join(targets, user_offset, "user_id", hot["user_id"], "left", salt_by=["view_id"])
+    scored = skew_safe_join(scored, title_offset, "title_id", hot["title_id"], "left", salt_by=["view_id"])
     return (
         scored.select("view_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted_rating"))
     )

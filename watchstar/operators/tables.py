@@ -66,8 +66,8 @@ def enriched_views(star: Star) -> DataFrame:
     devices = star.dim_device.select("device_id", "device_type", "os")
     dates = star.dim_date.select("date_id", "date", "year", "month", "is_weekend")
     hot = hot_keys(fact, ["user_id", "title_id"])
-    joined = skew_safe_join(fact, users, "user_id", hot["user_id"])
-    joined = skew_safe_join(joined, titles, "title_id", hot["title_id"])
+    joined = skew_safe_join(fact, users, "user_id", hot["user_id"], salt_by=["view_id"])
+    joined = skew_safe_join(joined, titles, "title_id", hot["title_id"], salt_by=["view_id"])
     return (
         joined.join(bounded_broadcast(devices), "device_id")
         .join(bounded_broadcast(dates), "date_id")
