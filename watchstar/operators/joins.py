@@ -5,7 +5,7 @@ lands in one task. ``hot_keys`` finds, in one pass over the key columns with
 Spark's bounded-memory ``approx_top_k`` sketch, the keys that hold at least a
 given share of the rows; there can be no more than 1 / share of them.
 ``skew_safe_join`` then salts only those keys: each hot row gets one of S salt
-values from a hash of its contents and the hot dimension rows are repeated
+values at random and the hot dimension rows are repeated
 once per salt, so the join on (key, salt) spreads a hot key over S tasks. The
 rows are read once, nothing is dropped or duplicated, and the dimension grows
 by at most (number of hot keys) x S rows. When the planner broadcasts the
@@ -45,20 +45,14 @@ def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_SHARE) -> dict
 
 
 def skew_safe_join(
-    rows: DataFrame,
-    dim: DataFrame,
-    key: str,
-    hot: list,
-    how: str = "inner",
-    salts: int | None = None,
-    salt_by: list[str] | None = None,
+    rows: DataFrame, dim: DataFrame, key: str, hot: list, how: str = "inner", salts: int | None = None
 ) -> DataFrame:
     """``rows.join(dim, key, how)`` with the ``hot`` key values spread over ``salts`` tasks.
 
-    ``salts`` defaults to the session's shuffle partition count; the salt of a
-    row is a hash of its ``salt_by`` columns (all columns by default; a
-    near-unique id is enough and keeps the scan narrow). ``dim`` should have
-    unique keys (as the star's dimensions do).
+    ``salts`` defaults to the session's shuffle partition count. A hot row's
+    salt is drawn from a seeded per-task random stream, so even a hot group of
+    identical copies is spread, and a rerun task over the same input split draws
+    the same salts. ``dim`` should have unique keys (as the star's dimensions do).
     """
     if not hot:
         return rows.join(dim, key, how)
@@ -66,10 +60,7 @@ def skew_safe_join(
     buckets = max(2, buckets)
     is_hot = F.col(key).isin(hot)
     salted_rows = rows.withColumn(
-        "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or rows.columns)]), F.lit(buckets)))
-        .otherwise(0)
-        .cast("bigint"),
+        "_salt", F.when(is_hot, F.floor(F.rand(17) * buckets)).otherwise(0).cast("bigint")
     )
     every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
     salted_dim = dim.withColumn(

@@ -275,45 +275,64 @@ def view_rule_flags(rows: DataFrame) -> list[tuple[str, Column]]:
     return flags
 
 
-def with_missing_parents(rows: DataFrame, star: Star) -> DataFrame:
+def with_missing_parents(rows: DataFrame, star: Star, hot: dict[str, list] | None = None) -> DataFrame:
     """Add a boolean ``missing_<key>`` per foreign key: a non-NULL key without a parent row.
 
     Each parent contributes its distinct key list, so a repeated dimension key
     cannot multiply view rows. The lists are as large as the dimensions, not the
-    fact; the hottest view keys are looked up by broadcast so no task gets a
-    third of all rows.
+    fact; the hottest view keys are salted so no task gets a third of all rows.
     """
-    hot = hot_keys(rows, list(FOREIGN_KEYS))
-    salt_by = ["view_id"] if "view_id" in rows.columns else None
+    hot = hot if hot is not None else hot_keys(rows, list(FOREIGN_KEYS))
     out = rows
     for key, parent in FOREIGN_KEYS.items():
         present = getattr(star, parent).select(key).where(F.col(key).isNotNull()).distinct()
         present = present.withColumn(f"_has_{key}", F.lit(True))
-        out = skew_safe_join(out, present, key, hot[key], "left", salt_by=salt_by).withColumn(
+        out = skew_safe_join(out, present, key, hot.get(key, []), "left").withColumn(
             f"missing_{key}", F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
         ).drop(f"_has_{key}")
     return out
 
 
+def with_repeated_keys(
+    rows: DataFrame, keys: list[str], hot: dict[str, list], stored: DataFrame | None = None
+) -> DataFrame:
+    """Add a boolean ``repeated_<key>`` per key: its non-NULL value is on more than one row
+    of ``rows`` (or, given ``stored``, already in the stored table).
+
+    Repeats are found by a grouped count, which combines on the map side, and
+    joined back with hot values salted, so a group of copies holding a third of
+    all rows is spread over many tasks rather than landing in one window.
+    """
+    out = rows
+    for key in keys:
+        dup = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+        if stored is not None:
+            dup = dup.unionByName(stored.where(F.col(key).isNotNull()).select(key)).distinct()
+        dup = dup.withColumn(f"_dup_{key}", F.lit(True))
+        out = skew_safe_join(out, dup, key, hot.get(key, []), "left").withColumn(
+            f"repeated_{key}", F.col(f"_dup_{key}").isNotNull()
+        ).drop(f"_dup_{key}")
+    return out
+
+
 def enforce_view_constraints(star: Star, rows: DataFrame | None = None) -> DataFrame:
     """Every view row (copies included) with the sorted rules it breaks.
 
     Returns the input columns plus ``reasons`` and ``accepted``. A view_id on more
-    than one row breaks ``unique:view_id`` on every copy; that count comes from a
-    window over the id, which is near-unique, so no partition is hot.
+    than one row breaks ``unique:view_id`` on every copy. One pass over the key
+    columns finds the hot values of the id and of each foreign key; every lookup
+    after that is a join with those values salted.
     """
-    from pyspark.sql import Window
-
     rows = star.fact_view if rows is None else rows
-    counted = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("view_id")))
-    flagged = with_missing_parents(counted, star)
+    hot = hot_keys(rows, ["view_id", *FOREIGN_KEYS])
+    flagged = with_missing_parents(with_repeated_keys(rows, ["view_id"], hot), star, hot)
     flags = view_rule_flags(flagged)
-    flags.append(("unique:view_id", F.col("view_id").isNotNull() & (F.col("_copies") > 1)))
+    flags.append(("unique:view_id", F.col("repeated_view_id")))
     flags += [(f"fk:{key}", F.col(f"missing_{key}")) for key in FOREIGN_KEYS]
     return (
         flagged.withColumn("reasons", sorted_names(*flags))
         .withColumn("accepted", F.size("reasons") == 0)
-        .drop("_copies", *[f"missing_{k}" for k in FOREIGN_KEYS])
+        .drop("repeated_view_id", *[f"missing_{k}" for k in FOREIGN_KEYS])
     )
 
 
@@ -348,28 +367,21 @@ def check_rows(star: Star, table: str, rows: DataFrame, against_stored: bool = T
 
     Rules: required columns, value domains, unique keys (a key repeated within
     the rows, or, with ``against_stored``, already present in the stored table)
-    and, for views, foreign keys. Repeats are counted with a window over the key,
-    which is near-unique, and stored keys come in as a distinct key list.
+    and, for views, foreign keys.
     """
-    from pyspark.sql import Window
-
     c = F.col
-    flagged = rows
+    keys = list(UNIQUE_KEYS[table])
+    fks = list(FOREIGN_KEYS) if table == "fact_view" else []
+    hot = hot_keys(rows, keys + fks)
     flags = [(f"not_null:{col}", c(col).isNull()) for col in NOT_NULL_COLUMNS[table]]
     flags += [(rule, ~pred) for rule, pred in domain_rules().get(table, {}).items()]
-    stored_table = getattr(star, table)
-    for key in UNIQUE_KEYS[table]:
-        flagged = flagged.withColumn(f"_n_{key}", F.count(F.lit(1)).over(Window.partitionBy(key)))
-        repeated = c(key).isNotNull() & (c(f"_n_{key}") > 1)
-        if against_stored:
-            stored = stored_table.where(c(key).isNotNull()).select(key).distinct().withColumn(f"_s_{key}", F.lit(True))
-            flagged = flagged.join(stored, key, "left")
-            repeated = repeated | c(f"_s_{key}").isNotNull()
-        flags.append((f"unique:{key}", repeated))
-    if table == "fact_view":
-        flagged = with_missing_parents(flagged, star)
-        flags += [(f"fk:{key}", c(f"missing_{key}")) for key in FOREIGN_KEYS]
-    helpers = [col for col in flagged.columns if col.startswith(("_n_", "_s_", "missing_"))]
+    stored = getattr(star, table) if against_stored else None
+    flagged = with_repeated_keys(rows, keys, hot, stored)
+    flags += [(f"unique:{key}", c(f"repeated_{key}")) for key in keys]
+    if fks:
+        flagged = with_missing_parents(flagged, star, hot)
+        flags += [(f"fk:{key}", c(f"missing_{key}")) for key in fks]
+    helpers = [col for col in flagged.columns if col.startswith(("repeated_", "missing_"))]
     return flagged.withColumn("reasons", sorted_names(*flags)).drop(*helpers)
 
 
