@@ -34,6 +34,7 @@ def weighted_sample(
     n: int,
     seed: int = 42,
     weight_col: str = "weight",
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """draw_id 1..n and the drawn ``key``: independent draws with replacement, P proportional to weight.
 
@@ -43,18 +44,23 @@ def weighted_sample(
     on fixed-width buckets of the line (each interval listed under every bucket
     it touches) plus a range filter, so no nested loop and no hot key: a heavy
     key's interval spans many buckets and its draws spread over them. Keys with
-    a NULL or non-positive weight are never drawn.
+    a NULL or non-positive weight are never drawn. ``carry`` names further
+    columns of ``weights`` to return with each draw.
     """
+    extra = list(carry or [])
     units = F.floor(F.col(weight_col) * F.lit(WEIGHT_UNITS)).cast("bigint")
-    positive = weights.where(F.col(weight_col) > 0).select(key, units.alias("_units")).where("_units > 0")
+    positive = weights.where(F.col(weight_col) > 0).select(key, *extra, units.alias("_units")).where("_units > 0")
     laid = running_total(positive, "_units", "_end", [key]).withColumn("_start", F.col("_end") - F.col("_units"))
     stats = laid.agg(F.max("_end").alias("total"), F.count(F.lit(1)).alias("keys")).first()
     if not stats or not stats["total"]:
-        return spark.createDataFrame([], f"draw_id BIGINT, {key} {dict(weights.dtypes)[key].upper()}")
+        types = dict(weights.dtypes)
+        schema = ", ".join(f"{c} {types[c].upper()}" for c in ["draw_id", key, *extra] if c != "draw_id")
+        return spark.createDataFrame([], f"draw_id BIGINT, {schema}")
     total, keys = int(stats["total"]), int(stats["keys"])
     width = max(1, total // max(1, keys))
     buckets = laid.select(
         key,
+        *extra,
         "_start",
         "_end",
         F.explode(
@@ -65,7 +71,7 @@ def weighted_sample(
     draws = draws.withColumn("_point", _uniform_below(seed, "draw_id", F.lit(total)))
     draws = draws.withColumn("_bucket", F.floor(F.col("_point") / width).cast("bigint"))
     hit = draws.join(buckets, "_bucket").where((F.col("_point") >= F.col("_start")) & (F.col("_point") < F.col("_end")))
-    return hit.select("draw_id", key)
+    return hit.select("draw_id", key, *extra)
 
 
 def derive_watch_measures(views: DataFrame, fraction: F.Column, duration: str = "duration_min") -> DataFrame:

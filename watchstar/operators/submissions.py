@@ -20,6 +20,7 @@ from watchstar.functions.text import (
     sorted_names,
     strip_text,
 )
+from watchstar.operators.joins import hot_keys, skew_safe_join
 from watchstar.sources.star import Star
 
 ANSWERS = (
@@ -129,8 +130,8 @@ def resolve_references(clean: DataFrame, star: Star) -> DataFrame:
     """Add 'unknown_user', 'unknown_title' and 'unknown_device' errors and the title's duration.
 
     The account check applies to non-sign-ups only. Each dimension contributes
-    its distinct keys, so the lookups cannot multiply submissions; the planner
-    broadcasts the key lists that are under its size threshold.
+    its distinct keys, so the lookups cannot multiply submissions; a popular
+    title's submissions are salted over many tasks.
     """
     def keys(df: DataFrame, key: str, *extra: str) -> DataFrame:
         present = df.where(F.col(key).isNotNull()).groupBy(key)
@@ -141,11 +142,10 @@ def resolve_references(clean: DataFrame, star: Star) -> DataFrame:
     users = keys(star.dim_user, "user_id")
     titles = keys(star.dim_title, "title_id", "duration_min")
     devices = keys(star.dim_device, "device_id")
-    joined = (
-        clean.join(users, "user_id", "left")
-        .join(titles, "title_id", "left")
-        .join(devices, "device_id", "left")
-    )
+    hot = hot_keys(clean, ["user_id", "title_id", "device_id"])
+    joined = skew_safe_join(clean, users, "user_id", hot["user_id"], "left")
+    joined = skew_safe_join(joined, titles, "title_id", hot["title_id"], "left")
+    joined = skew_safe_join(joined, devices, "device_id", hot["device_id"], "left")
     c = F.col
     found = sorted_names(
         ("unknown_device", c("device_id").isNotNull() & c("_has_device_id").isNull()),

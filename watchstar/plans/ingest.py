@@ -41,9 +41,10 @@ class IngestResult:
 
 
 def plan_submissions(spark: SparkSession, star_dir: str, submissions: DataFrame) -> DataFrame:
-    """The outcome of every submission against the star as stored now (lazy)."""
+    """The outcome of every submission against the star as stored now."""
     star = read_star(spark, star_dir)
-    resolved = resolve_references(clean_submissions(submissions), star)
+    # The validated submissions feed several decisions; fix them once.
+    resolved = resolve_references(clean_submissions(submissions), star).checkpoint(eager=True)
     return ingest_plan(resolved, star)
 
 
