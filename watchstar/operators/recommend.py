@@ -23,8 +23,9 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
     user: within a genre the order is the popularity order, so a user's best
     unseen titles of genre g are among the first (per_user + titles of g they have
     seen) of that genre. Each (user, genre) asks for exactly that many ranks and
-    is joined to the ranked catalogue on (genre, rank), which spreads evenly
-    however popular a genre or a title is.
+    is joined to the ranked catalogue on one key encoding (genre, rank). The first
+    ranks of a popular genre are asked for by most users, so the hottest keys
+    are salted over the shuffle partitions.
     """
     views = star.fact_view
     titles = star.dim_title.select("title_id", "title", "genre")
@@ -33,28 +34,36 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
     seen = views.groupBy("user_id", "title_id").agg(F.count(F.lit(1)).alias("views"))
     seen = seen.join(users, "user_id").join(titles.select("title_id", "genre"), "title_id")
 
+    # Genres get dense numbers (NULL is a genre too) so (genre, rank) fits one key.
+    genre_ids = number_rows(titles.select("genre").distinct(), "genre_id", ["genre"])
+
+    def with_genre_id(df: DataFrame) -> DataFrame:
+        ids = genre_ids.select(F.col("genre").alias("_g"), "genre_id")
+        return df.join(ids, df["genre"].eqNullSafe(ids["_g"])).drop("_g")
+
     per_genre = seen.groupBy("user_id", "genre").agg(
         F.sum("views").alias("genre_views"), F.count(F.lit(1)).alias("seen_titles")
     )
     totals = per_genre.groupBy("user_id").agg(F.sum("genre_views").alias("all_views"))
-    affinity = per_genre.join(totals, "user_id").withColumn(
-        "share", F.col("genre_views") / F.col("all_views")
-    )
+    affinity = with_genre_id(
+        per_genre.join(totals, "user_id").withColumn("share", F.col("genre_views") / F.col("all_views"))
+    ).checkpoint(eager=True)
 
     popularity = views.groupBy("title_id").agg(F.count(F.lit(1)).alias("popularity"))
     catalogue = titles.join(popularity, "title_id", "left").fillna(0, ["popularity"])
     ranked = number_rows(catalogue, "genre_rank", [F.desc("popularity"), F.asc("title_id")], group_by=["genre"])
-
-    wanted = affinity.select(
-        "user_id", "genre", "share",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), (F.col("seen_titles") + per_user).cast("bigint"))).alias("genre_rank"),
+    ranked = with_genre_id(ranked).select(
+        (F.shiftleft(F.col("genre_id"), 32) + F.col("genre_rank")).alias("_slot"),
+        "title_id", "title", "genre", "popularity",
     )
-    ranked = ranked.select(
-        F.col("genre").alias("r_genre"), F.col("genre_rank").alias("r_rank"), "title_id", "title", "popularity"
+
+    ranks = F.sequence(F.lit(1).cast("bigint"), (F.col("seen_titles") + per_user).cast("bigint"))
+    wanted = affinity.select("user_id", "share", "genre_id", F.explode(ranks).alias("_rank")).select(
+        "user_id", "share", (F.shiftleft(F.col("genre_id"), 32) + F.col("_rank")).alias("_slot")
     )
-    candidates = wanted.join(
-        ranked, wanted["genre"].eqNullSafe(ranked["r_genre"]) & (wanted["genre_rank"] == ranked["r_rank"])
-    ).select("user_id", "share", "title_id", "title", "genre", "popularity")
+    partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    hot = hot_keys(wanted, ["_slot"], share=1.0 / max(1, partitions))["_slot"]
+    candidates = skew_safe_join(wanted, ranked, "_slot", hot).drop("_slot")
     unseen = candidates.join(seen.select("user_id", "title_id"), ["user_id", "title_id"], "left_anti")
     scored = unseen.withColumn("score", F.col("share") * F.col("popularity"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("title_id"))
