@@ -26,3 +26,18 @@ def test_bounded_broadcast_checks_size(spark):
     hinted = bounded_broadcast(small, max_rows=20)._jdf.queryExecution().logical().toString().lower()
     plain = bounded_broadcast(big, max_rows=20)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" in hinted and "broadcast" not in plain
+
+
+def test_dimension_join_salts_large_tables(spark, monkeypatch):
+    from watchstar.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 2)
+    # Made-up rows: key 1 is hot, key 7 has no partner, one key is NULL.
+    rows = spark.createDataFrame([(i, 1) for i in range(300)] + [(900, 2), (901, 7), (902, None)], "id BIGINT, k BIGINT")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k BIGINT, name STRING")
+    hot = joins.HotKeys(rows, ["k"], share=0.2)
+    for how in ("inner", "left"):
+        got = joins.dimension_join(rows, dim, "k", how, hot).select("id", "k", "name").collect()
+        want = rows.join(dim, "k", how).select("id", "k", "name").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    assert hot["k"] == [1]

@@ -24,7 +24,7 @@ from watchstar.operators.aggregates import (
     totals_per_device,
     views_per_title,
 )
-from watchstar.operators.joins import hot_keys, skew_safe_join
+from watchstar.operators.joins import dimension_join
 from watchstar.sources.star import Star
 
 
@@ -145,16 +145,16 @@ GROUP BY d.year, d.month ORDER BY d.year, d.month
 def genre_by_plan(star: Star) -> DataFrame:
     """plan, genre, views for every observed pair; NULL plan or genre is a group.
 
-    Each view is joined to its account's plan directly (broadcast when the
-    account table is under the planner's threshold, otherwise one shuffle of the
-    fact by user id, with the hottest accounts joined by broadcast) and then counted
+    Each view is joined to its account's plan directly (broadcast when a row
+    count shows the account table is small, otherwise one shuffle of the fact by
+    user id with the hottest accounts salted) and then counted
     per (plan, title) on the map side, which leaves a table no larger than
     plans x titles for the title join.
     """
     views = star.fact_view.select("user_id", "title_id")
     plans = star.dim_user.select("user_id", "plan")
     by_plan = (
-        skew_safe_join(views, plans, "user_id", hot_keys(views, ["user_id"])["user_id"])
+        dimension_join(views, plans, "user_id")
         .groupBy("plan", "title_id")
         .agg(F.count(F.lit(1)).alias("views"))
     )

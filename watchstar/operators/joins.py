@@ -81,3 +81,31 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     the planner's own choice instead of being shipped to every executor.
     """
     return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+
+
+class HotKeys:
+    """Hot values of several key columns of ``rows``, found in one pass when first asked for."""
+
+    def __init__(self, rows: DataFrame, keys: list[str], share: float = HOT_SHARE):
+        self._rows, self._keys, self._share = rows, list(keys), share
+        self._found: dict[str, list] | None = None
+
+    def __getitem__(self, key: str) -> list:
+        if self._found is None:
+            self._found = hot_keys(self._rows, self._keys, self._share)
+        return self._found.get(key, [])
+
+
+def dimension_join(
+    rows: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join many rows to a keyed table: broadcast when a row count proves it small, else salted.
+
+    Under ``BROADCAST_ROW_LIMIT`` rows the table is broadcast and no view row
+    moves. Above it, the hot key values of ``rows`` (from ``hot``, or one pass
+    over ``rows`` if not given) are salted across the shuffle.
+    """
+    if dim.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(dim), key, how)
+    hot_values = hot[key] if hot is not None else hot_keys(rows, [key])[key]
+    return skew_safe_join(rows, dim, key, hot_values, how)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstar.functions.text import sorted_names
-from watchstar.operators.joins import hot_keys, skew_safe_join
+from watchstar.operators.joins import HotKeys, dimension_join
 from watchstar.sources.star import STAR_TABLES, Star
 
 # Required columns per table (the rating and submission_id are optional).
@@ -275,33 +275,34 @@ def view_rule_flags(rows: DataFrame) -> list[tuple[str, Column]]:
     return flags
 
 
-def with_missing_parents(rows: DataFrame, star: Star, hot: dict[str, list] | None = None) -> DataFrame:
+def with_missing_parents(rows: DataFrame, star: Star, hot: HotKeys | None = None) -> DataFrame:
     """Add a boolean ``missing_<key>`` per foreign key: a non-NULL key without a parent row.
 
     Each parent contributes its distinct key list, so a repeated dimension key
     cannot multiply view rows. The lists are as large as the dimensions, not the
-    fact; the hottest view keys are salted so no task gets a third of all rows.
+    fact; small lists are broadcast after a row count, and for large ones the
+    hottest view keys are salted so no task gets a third of all rows.
     """
-    hot = hot if hot is not None else hot_keys(rows, list(FOREIGN_KEYS))
+    hot = hot if hot is not None else HotKeys(rows, list(FOREIGN_KEYS))
     out = rows
     for key, parent in FOREIGN_KEYS.items():
         present = getattr(star, parent).select(key).where(F.col(key).isNotNull()).distinct()
         present = present.withColumn(f"_has_{key}", F.lit(True))
-        out = skew_safe_join(out, present, key, hot.get(key, []), "left").withColumn(
+        out = dimension_join(out, present, key, "left", hot).withColumn(
             f"missing_{key}", F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
         ).drop(f"_has_{key}")
     return out
 
 
 def with_repeated_keys(
-    rows: DataFrame, keys: list[str], hot: dict[str, list], stored: DataFrame | None = None
+    rows: DataFrame, keys: list[str], hot: HotKeys, stored: DataFrame | None = None
 ) -> DataFrame:
     """Add a boolean ``repeated_<key>`` per key: its non-NULL value is on more than one row
     of ``rows`` (or, given ``stored``, already in the stored table).
 
     Repeats are found by a grouped count, which combines on the map side, and
-    joined back with hot values salted, so a group of copies holding a third of
-    all rows is spread over many tasks rather than landing in one window.
+    joined back by broadcast when few, else with hot values salted, so a group
+    of copies holding a third of all rows never lands in one task.
     """
     out = rows
     for key in keys:
@@ -309,7 +310,7 @@ def with_repeated_keys(
         if stored is not None:
             dup = dup.unionByName(stored.where(F.col(key).isNotNull()).select(key)).distinct()
         dup = dup.withColumn(f"_dup_{key}", F.lit(True))
-        out = skew_safe_join(out, dup, key, hot.get(key, []), "left").withColumn(
+        out = dimension_join(out, dup, key, "left", hot).withColumn(
             f"repeated_{key}", F.col(f"_dup_{key}").isNotNull()
         ).drop(f"_dup_{key}")
     return out
@@ -320,11 +321,11 @@ def enforce_view_constraints(star: Star, rows: DataFrame | None = None) -> DataF
 
     Returns the input columns plus ``reasons`` and ``accepted``. A view_id on more
     than one row breaks ``unique:view_id`` on every copy. One pass over the key
-    columns finds the hot values of the id and of each foreign key; every lookup
-    after that is a join with those values salted.
+    columns finds, if any lookup table is too large to broadcast, the hot values
+    of the id and of each foreign key, which are then salted.
     """
     rows = star.fact_view if rows is None else rows
-    hot = hot_keys(rows, ["view_id", *FOREIGN_KEYS])
+    hot = HotKeys(rows, ["view_id", *FOREIGN_KEYS])
     flagged = with_missing_parents(with_repeated_keys(rows, ["view_id"], hot), star, hot)
     flags = view_rule_flags(flagged)
     flags.append(("unique:view_id", F.col("repeated_view_id")))
@@ -372,7 +373,7 @@ def check_rows(star: Star, table: str, rows: DataFrame, against_stored: bool = T
     c = F.col
     keys = list(UNIQUE_KEYS[table])
     fks = list(FOREIGN_KEYS) if table == "fact_view" else []
-    hot = hot_keys(rows, keys + fks)
+    hot = HotKeys(rows, keys + fks)
     flags = [(f"not_null:{col}", c(col).isNull()) for col in NOT_NULL_COLUMNS[table]]
     flags += [(rule, ~pred) for rule, pred in domain_rules().get(table, {}).items()]
     stored = getattr(star, table) if against_stored else None

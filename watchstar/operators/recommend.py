@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchstar.operators.ids import number_rows
-from watchstar.operators.joins import hot_keys, skew_safe_join
+from watchstar.operators.joins import HotKeys, dimension_join
 from watchstar.sources.star import Star
 
 
@@ -23,9 +23,10 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
     user: within a genre the order is the popularity order, so a user's best
     unseen titles of genre g are among the first (per_user + titles of g they have
     seen) of that genre. Each (user, genre) asks for exactly that many ranks and
-    is joined to the ranked catalogue on one key encoding (genre, rank). The first
-    ranks of a popular genre are asked for by most users, so the hottest keys
-    are salted over the shuffle partitions.
+    is joined to the ranked catalogue on one key encoding (genre, rank): by
+    broadcast while the catalogue is small, otherwise by a shuffle in which the
+    busiest slots (the first ranks of popular genres, asked for by most users)
+    are salted.
     """
     views = star.fact_view
     titles = star.dim_title.select("title_id", "title", "genre")
@@ -62,8 +63,8 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
         "user_id", "share", (F.shiftleft(F.col("genre_id"), 32) + F.col("_rank")).alias("_slot")
     )
     partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    hot = hot_keys(wanted, ["_slot"], share=1.0 / max(1, partitions))["_slot"]
-    candidates = skew_safe_join(wanted, ranked, "_slot", hot).drop("_slot")
+    hot = HotKeys(wanted, ["_slot"], share=1.0 / max(1, partitions))
+    candidates = dimension_join(wanted, ranked, "_slot", hot=hot).drop("_slot")
     unseen = candidates.join(seen.select("user_id", "title_id"), ["user_id", "title_id"], "left_anti")
     scored = unseen.withColumn("score", F.col("share") * F.col("popularity"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("title_id"))
@@ -101,9 +102,9 @@ def rating_prediction(star: Star, shrink_user: float = 25.0, shrink_title: float
         F.col("rating").isNull() | (F.col("rating").between(1, 5) & (F.pmod("view_id", F.lit(10)) == 0))
     )
     raw = mean + F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("title_offset", F.lit(0.0))
-    hot = hot_keys(star.fact_view, ["user_id", "title_id"])
-    scored = skew_safe_join(targets, user_offset, "user_id", hot["user_id"], "left")
-    scored = skew_safe_join(scored, title_offset, "title_id", hot["title_id"], "left")
+    hot = HotKeys(star.fact_view, ["user_id", "title_id"])
+    scored = dimension_join(targets, user_offset, "user_id", "left", hot)
+    scored = dimension_join(scored, title_offset, "title_id", "left", hot)
     return (
         scored.select("view_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted_rating"))
     )

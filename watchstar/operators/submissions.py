@@ -20,7 +20,7 @@ from watchstar.functions.text import (
     sorted_names,
     strip_text,
 )
-from watchstar.operators.joins import hot_keys, skew_safe_join
+from watchstar.operators.joins import HotKeys, dimension_join
 from watchstar.sources.star import Star
 
 ANSWERS = (
@@ -142,10 +142,10 @@ def resolve_references(clean: DataFrame, star: Star) -> DataFrame:
     users = keys(star.dim_user, "user_id")
     titles = keys(star.dim_title, "title_id", "duration_min")
     devices = keys(star.dim_device, "device_id")
-    hot = hot_keys(clean, ["user_id", "title_id", "device_id"])
-    joined = skew_safe_join(clean, users, "user_id", hot["user_id"], "left")
-    joined = skew_safe_join(joined, titles, "title_id", hot["title_id"], "left")
-    joined = skew_safe_join(joined, devices, "device_id", hot["device_id"], "left")
+    hot = HotKeys(clean, ["user_id", "title_id", "device_id"])
+    joined = dimension_join(clean, users, "user_id", "left", hot)
+    joined = dimension_join(joined, titles, "title_id", "left", hot)
+    joined = dimension_join(joined, devices, "device_id", "left", hot)
     c = F.col
     found = sorted_names(
         ("unknown_device", c("device_id").isNotNull() & c("_has_device_id").isNull()),

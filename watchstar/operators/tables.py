@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstar.operators.joins import bounded_broadcast, hot_keys, skew_safe_join
+from watchstar.operators.joins import HotKeys, bounded_broadcast, dimension_join
 from watchstar.sources.star import Star
 
 
@@ -53,21 +53,20 @@ FROM fact_view
 def enriched_views(star: Star) -> DataFrame:
     """Every view that finds all four dimension rows, with their attributes.
 
-    Device and calendar are a few hundred rows and join by broadcast after a row
-    count confirms it.
-    Accounts and titles grow with the data: their hottest keys (each holding at
-    least 1% of the views, so at most 100 of them) join by broadcast, and the
-    rest by the planner's usual join, so a title with a third of all views is
-    spread over every task instead of one.
+    Every dimension is broadcast when a row count shows it is small. Accounts and
+    titles grow with the data; once too large to broadcast, their hottest keys
+    (each holding at least 1% of the views, so at most 100 of them) are salted
+    across the shuffle, so a title with a third of all views is spread over every
+    task instead of one.
     """
     fact = star.fact_view
     users = star.dim_user.select("user_id", "name", "plan", "country")
     titles = star.dim_title.select("title_id", "title", "kind", "genre")
     devices = star.dim_device.select("device_id", "device_type", "os")
     dates = star.dim_date.select("date_id", "date", "year", "month", "is_weekend")
-    hot = hot_keys(fact, ["user_id", "title_id"])
-    joined = skew_safe_join(fact, users, "user_id", hot["user_id"])
-    joined = skew_safe_join(joined, titles, "title_id", hot["title_id"])
+    hot = HotKeys(fact, ["user_id", "title_id"])
+    joined = dimension_join(fact, users, "user_id", hot=hot)
+    joined = dimension_join(joined, titles, "title_id", hot=hot)
     return (
         joined.join(bounded_broadcast(devices), "device_id")
         .join(bounded_broadcast(dates), "date_id")
