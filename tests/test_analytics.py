@@ -41,3 +41,12 @@ def test_query_matches_sql(spark, request, folder, name, sql, ordered):
 )
 def test_shared_aggregates(spark, odd_dir, fn, sql):
     assert_same(fn(read_star(spark, odd_dir).fact_view), odd_dir, sql)
+
+
+def test_queries_from_one_pass_totals_equal_standalone(spark, odd_dir):
+    star = read_star(spark, odd_dir)
+    totals = aggregates.key_totals_one_pass(star.fact_view)
+    for name, query in analytics.ANALYTICAL_QUERIES.items():
+        alone = [tuple(r) for r in query(star).collect()]
+        shared = [tuple(r) for r in query(star, totals=totals).collect()]
+        assert sorted(alone, key=str) == sorted(shared, key=str), name

@@ -1,7 +1,10 @@
 """The ten analytical queries over the viewing star.
 
 Every query aggregates the fact by dimension id first and joins the (much
-smaller) aggregate to the dimension afterwards. Dimension ids are unique, so this
+smaller) aggregate to the dimension afterwards. The per-key totals come from
+``key_totals`` (separate group-bys, each query running only what it uses) or,
+when several queries run together, from one grouping-sets pass over the fact
+(``key_totals_one_pass``) passed in as ``totals``. Dimension ids are unique, so this
 equals join-then-group, but the hot keys of a skewed fact never reach a join and
 the only shuffle of view rows is the partially aggregated one. Ties are broken by
 ascending id or group key so every result is deterministic.
@@ -17,27 +20,25 @@ from pyspark.sql import functions as F
 
 from watchstar.functions.calendar import day_type
 from watchstar.functions.rounding import round_ratio
-from watchstar.operators.aggregates import (
-    minutes_per_user,
-    rating_stats_per_title,
-    totals_per_date,
-    totals_per_device,
-    views_per_title,
-)
+from watchstar.operators.aggregates import KeyTotals, key_totals
 from watchstar.operators.joins import dimension_join
 from watchstar.sources.star import Star
 
 
-def _title_views(star: Star) -> DataFrame:
+def _totals(star: Star, totals: KeyTotals | None) -> KeyTotals:
+    return totals if totals is not None else key_totals(star.fact_view)
+
+
+def _title_views(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """title_id, views, title, genre for titles with a catalogue row."""
-    counts = views_per_title(star.fact_view).select("title_id", "views")
+    counts = _totals(star, totals).per_title.select("title_id", "views")
     return counts.join(star.dim_title.select("title_id", "title", "genre"), "title_id")
 
 
-def top_titles(star: Star, k: int = 5) -> DataFrame:
+def top_titles(star: Star, k: int = 5, totals: KeyTotals | None = None) -> DataFrame:
     """The k most-viewed titles: title, genre, views; ties to the lower title id."""
     return (
-        _title_views(star)
+        _title_views(star, totals)
         .orderBy(F.desc("views"), F.asc("title_id"))
         .limit(k)
         .select("title", "genre", "views")
@@ -52,13 +53,13 @@ ORDER BY v.views DESC, v.title_id LIMIT 5
 """
 
 
-def _user_totals(star: Star) -> DataFrame:
+def _user_totals(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """user_id, total_minutes, name, plan for accounts with a dimension row and a view."""
-    totals = minutes_per_user(star.fact_view).select("user_id", "total_minutes")
-    return totals.join(star.dim_user.select("user_id", "name", "plan"), "user_id")
+    per_user = _totals(star, totals).per_user.select("user_id", "total_minutes")
+    return per_user.join(star.dim_user.select("user_id", "name", "plan"), "user_id")
 
 
-def user_ranking(star: Star, k: int = 10) -> DataFrame:
+def user_ranking(star: Star, k: int = 10, totals: KeyTotals | None = None) -> DataFrame:
     """Top k users by minutes with a gapped rank: name, plan, total_minutes, rank.
 
     Only the first k rows are ranked: every user with a greater total precedes a
@@ -66,7 +67,7 @@ def user_ranking(star: Star, k: int = 10) -> DataFrame:
     window has to see every user in one partition.
     """
     order = [F.desc_nulls_last("total_minutes"), F.asc("user_id")]
-    top = _user_totals(star).orderBy(*order).limit(k)
+    top = _user_totals(star, totals).orderBy(*order).limit(k)
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("total_minutes")))
     return (
         top.withColumn("rank", rank.cast("bigint"))
@@ -89,8 +90,8 @@ FROM j ORDER BY rnk, user_id LIMIT 10
 """
 
 
-def _device_type_totals(star: Star) -> DataFrame:
-    per_device = totals_per_device(star.fact_view)
+def _device_type_totals(star: Star, totals: KeyTotals | None = None) -> DataFrame:
+    per_device = _totals(star, totals).per_device.select("device_id", "views", "completed_sum")
     return (
         per_device.join(star.dim_device.select("device_id", "device_type"), "device_id")
         .groupBy("device_type")
@@ -98,10 +99,10 @@ def _device_type_totals(star: Star) -> DataFrame:
     )
 
 
-def completion_by_device(star: Star) -> DataFrame:
+def completion_by_device(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """device_type, views, completion_pct (1 dp, halves away from zero)."""
     return (
-        _device_type_totals(star)
+        _device_type_totals(star, totals)
         .select(
             "device_type",
             "views",
@@ -121,8 +122,8 @@ ORDER BY completion_pct DESC, d.device_type
 """
 
 
-def _month_totals(star: Star) -> DataFrame:
-    per_date = totals_per_date(star.fact_view)
+def _month_totals(star: Star, totals: KeyTotals | None = None) -> DataFrame:
+    per_date = _totals(star, totals).per_date.select("date_id", "views", "total_minutes")
     return (
         per_date.join(star.dim_date.select("date_id", "year", "month"), "date_id")
         .groupBy("year", "month")
@@ -130,9 +131,9 @@ def _month_totals(star: Star) -> DataFrame:
     )
 
 
-def monthly_trend(star: Star) -> DataFrame:
+def monthly_trend(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """year, month, views, total_minutes per calendar month with views."""
-    return _month_totals(star).orderBy("year", "month").select("year", "month", "views", "total_minutes")
+    return _month_totals(star, totals).orderBy("year", "month").select("year", "month", "views", "total_minutes")
 
 
 MONTHLY_TREND_SQL = """
@@ -142,7 +143,7 @@ GROUP BY d.year, d.month ORDER BY d.year, d.month
 """
 
 
-def genre_by_plan(star: Star) -> DataFrame:
+def genre_by_plan(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """plan, genre, views for every observed pair; NULL plan or genre is a group.
 
     Each view is joined to its account's plan directly (broadcast when a row
@@ -174,7 +175,7 @@ GROUP BY u.plan, t.genre ORDER BY u.plan, views DESC, t.genre
 """
 
 
-def top_user_per_plan(star: Star) -> DataFrame:
+def top_user_per_plan(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """plan, name, total_minutes of the heaviest user per plan; ties to the lower id.
 
     A max over an ordered struct is an ordinary aggregate, so it combines on the
@@ -188,7 +189,7 @@ def top_user_per_plan(star: Star) -> DataFrame:
             F.col("name").alias("name"),
         )
     ).alias("best")
-    return _user_totals(star).groupBy("plan").agg(best).select(
+    return _user_totals(star, totals).groupBy("plan").agg(best).select(
         "plan", F.col("best.name").alias("name"), F.col("best.total_minutes").alias("total_minutes")
     )
 
@@ -206,17 +207,20 @@ SELECT plan, name, CAST(total_minutes AS BIGINT) AS total_minutes FROM r WHERE r
 """
 
 
-def _rated_titles(star: Star, min_ratings: int) -> DataFrame:
-    stats = rating_stats_per_title(star.fact_view).where(F.col("ratings") >= min_ratings)
+def _rated_titles(star: Star, min_ratings: int, totals: KeyTotals | None = None) -> DataFrame:
+    per_title = _totals(star, totals).per_title
+    stats = per_title.where((F.col("ratings") >= min_ratings) & (F.col("ratings") > 0)).select(
+        "title_id", "ratings", "rating_sum"
+    )
     return stats.join(star.dim_title.select("title_id", "title", "genre"), "title_id").withColumn(
         "avg_rating", round_ratio(F.col("rating_sum"), F.col("ratings"), 2)
     )
 
 
-def top_rated_titles(star: Star, min_ratings: int = 10, k: int = 5) -> DataFrame:
+def top_rated_titles(star: Star, min_ratings: int = 10, k: int = 5, totals: KeyTotals | None = None) -> DataFrame:
     """title, ratings, avg_rating (2 dp) of the best-rated titles with enough ratings."""
     return (
-        _rated_titles(star, min_ratings)
+        _rated_titles(star, min_ratings, totals)
         .orderBy(F.desc("avg_rating"), F.asc("title_id"))
         .limit(k)
         .select("title", "ratings", "avg_rating")
@@ -236,8 +240,8 @@ SELECT title, ratings, avg_rating FROM r ORDER BY avg_rating DESC, title_id LIMI
 """
 
 
-def _day_type_totals(star: Star) -> DataFrame:
-    per_date = totals_per_date(star.fact_view)
+def _day_type_totals(star: Star, totals: KeyTotals | None = None) -> DataFrame:
+    per_date = _totals(star, totals).per_date.select("date_id", "views", "total_minutes", "minute_rows")
     return (
         per_date.join(star.dim_date.select("date_id", "is_weekend"), "date_id")
         .groupBy(day_type(F.col("is_weekend")).alias("period"))
@@ -249,9 +253,9 @@ def _day_type_totals(star: Star) -> DataFrame:
     )
 
 
-def weekend_vs_weekday(star: Star) -> DataFrame:
+def weekend_vs_weekday(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """period, views, avg_minutes (1 dp) for weekend days and weekdays."""
-    return _day_type_totals(star).select(
+    return _day_type_totals(star, totals).select(
         "period",
         "views",
         round_ratio(F.col("total_minutes"), F.col("minute_rows"), 1).alias("avg_minutes"),
@@ -270,18 +274,16 @@ GROUP BY 1
 """
 
 
-def users_above_average(star: Star) -> DataFrame:
+def users_above_average(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """name, total_minutes of users strictly above the mean per-user total.
 
     The mean is taken over every user id of the fact (accounts missing from the
     dimension included) as an uncorrelated scalar subquery, computed once.
     """
-    # user_id is never NULL in the fact; stating it keeps both uses of the totals
-    # identical, so the planner computes them with one shuffle.
-    totals = minutes_per_user(star.fact_view.where(F.col("user_id").isNotNull())).select("user_id", "total_minutes")
-    threshold = totals.agg(F.avg("total_minutes")).scalar()
+    per_user = _totals(star, totals).per_user.where(F.col("user_id").isNotNull()).select("user_id", "total_minutes")
+    threshold = per_user.agg(F.avg("total_minutes")).scalar()
     return (
-        totals.where(F.col("total_minutes") > threshold)
+        per_user.where(F.col("total_minutes") > threshold)
         .join(star.dim_user.select("user_id", "name"), "user_id")
         .orderBy(F.desc("total_minutes"), F.asc("user_id"))
         .select("name", "total_minutes")
@@ -297,9 +299,9 @@ ORDER BY t.total_minutes DESC, t.user_id
 """
 
 
-def views_by_kind_and_age_rating(star: Star) -> DataFrame:
+def views_by_kind_and_age_rating(star: Star, totals: KeyTotals | None = None) -> DataFrame:
     """kind, age_rating, views for every observed pair, values as stored."""
-    counts = views_per_title(star.fact_view).select("title_id", "views")
+    counts = _totals(star, totals).per_title.select("title_id", "views")
     return (
         counts.join(star.dim_title.select("title_id", "kind", "age_rating"), "title_id")
         .groupBy("kind", "age_rating")

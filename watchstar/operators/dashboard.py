@@ -11,80 +11,14 @@ lists.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchstar.functions.calendar import day_type
 from watchstar.functions.rounding import minutes_to_tenths_of_hours, round_half_even_div, round_ratio
+from watchstar.operators.aggregates import KeyTotals, key_totals, key_totals_one_pass
 from watchstar.sources.star import Star
 
-_MEASURES = ("views", "total_minutes", "minute_rows", "completed_sum", "ratings", "rating_sum")
-
-
-def _measures() -> list:
-    return [
-        F.count(F.lit(1)).alias("views"),
-        F.sum("minutes_watched").alias("total_minutes"),
-        F.count("minutes_watched").alias("minute_rows"),
-        F.sum("completed").alias("completed_sum"),
-        F.count("rating").alias("ratings"),
-        F.sum("rating").alias("rating_sum"),
-    ]
-
-
-@dataclass(frozen=True)
-class KeyTotals:
-    """Fact totals per title, user, device and date key, and overall."""
-
-    per_title: DataFrame
-    per_user: DataFrame
-    per_device: DataFrame
-    per_date: DataFrame
-    overall: DataFrame
-
-
-def key_totals(fact_view: DataFrame) -> KeyTotals:
-    """Separate lazy group-bys; a query only runs the ones it uses."""
-    return KeyTotals(
-        per_title=fact_view.groupBy("title_id").agg(*_measures()),
-        per_user=fact_view.groupBy("user_id").agg(*_measures()),
-        per_device=fact_view.groupBy("device_id").agg(*_measures()),
-        per_date=fact_view.groupBy("date_id").agg(*_measures()),
-        overall=fact_view.agg(*_measures()),
-    )
-
-
-_KEYS = ("title_id", "user_id", "device_id", "date_id")
-
-
-def key_totals_one_pass(fact_view: DataFrame) -> KeyTotals:
-    """All five groupings from one scan of the fact, materialised once.
-
-    The result has one row per distinct key of each grouping plus one overall
-    row, so it is far smaller than the fact. It is checkpointed into the
-    session's checkpoint folder: the panels then read a fixed, fault-tolerant
-    copy instead of re-running the scan.
-    """
-    sets = [[k] for k in _KEYS] + [[]]
-    totals = fact_view.groupingSets(sets, *_KEYS).agg(F.grouping_id().alias("gid"), *_measures())
-    totals = totals.checkpoint(eager=True)
-
-    def grouped_by(key: str) -> DataFrame:
-        mask = sum(1 << (len(_KEYS) - 1 - i) for i, k in enumerate(_KEYS) if k != key)
-        return totals.where(F.col("gid") == mask).select(key, *_MEASURES)
-
-    overall = totals.where(F.col("gid") == (1 << len(_KEYS)) - 1).select(*_MEASURES)
-    return KeyTotals(
-        per_title=grouped_by("title_id"),
-        per_user=grouped_by("user_id"),
-        per_device=grouped_by("device_id"),
-        per_date=grouped_by("date_id"),
-        overall=overall,
-    )
-
-
 def kpi_totals_panel(totals: KeyTotals) -> DataFrame:
     return totals.overall.select(
         F.col("views").alias("total_views"),

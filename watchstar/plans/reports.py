@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchstar.operators import analytics, dashboard, quality, tables
+from watchstar.operators import aggregates, analytics, dashboard, quality, tables
 from watchstar.sources.schemas import DASHBOARD_SNAPSHOT, QUALITY
 from watchstar.sources.star import Star
 
@@ -50,13 +50,15 @@ def write_deduplicated_views(spark: SparkSession, star: Star, folder: str) -> Da
 def write_analytics_report(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     """Run the ten analytical queries and write each result set under ``folder/<query>``.
 
-    Returns one row per query: query, result folder and its row count. The per-key
-    totals every query starts from are cheap next to the fact scans, so each
-    query keeps its own plan.
+    Nine of the ten start from per-key totals of the fact; they are computed in
+    one grouping-sets pass and checkpointed, so the fact is scanned twice in all
+    (once for the totals, once for the plan-by-genre counts) instead of ten
+    times. Returns one row per query: query, result folder and row count.
     """
+    totals = aggregates.key_totals_one_pass(star.fact_view)
     written = []
     for name, query in analytics.ANALYTICAL_QUERIES.items():
         path = os.path.join(folder, name)
-        query(star).coalesce(1).write.mode("errorifexists").parquet(path)
+        query(star, totals=totals).coalesce(1).write.mode("errorifexists").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "query STRING, path STRING, row_count BIGINT")
