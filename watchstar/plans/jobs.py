@@ -238,9 +238,9 @@ def quality_report(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def enforce_view_constraints(spark: SparkSession, star_dir: str) -> DataFrame:
-    """view_id, accepted, reasons for every view row."""
-    checked = quality.enforce_view_constraints(read_star(spark, star_dir))
-    return checked.select("view_id", "accepted", "reasons")
+    """view_id, accepted, reasons for every view row; accepted and quarantined rows are written."""
+    folder = new_run_folder(spark, "enforce_view_constraints")
+    return reports.write_view_checks(spark, read_star(spark, star_dir), folder)
 
 
 def _resolved(spark: SparkSession, star_dir: str):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchstar.operators import aggregates, analytics, dashboard, quality, tables
 from watchstar.sources.schemas import DASHBOARD_SNAPSHOT, QUALITY
@@ -62,3 +63,27 @@ def write_analytics_report(spark: SparkSession, star: Star, folder: str) -> Data
         query(star, totals=totals).coalesce(1).write.mode("errorifexists").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "query STRING, path STRING, row_count BIGINT")
+
+
+def write_view_checks(spark: SparkSession, star: Star, folder: str, on_error: str = "quarantine") -> DataFrame:
+    """Check every view row; write accepted rows and quarantine rejected ones with their reasons.
+
+    ``folder/accepted`` gets the accepted rows with the fact schema and
+    ``folder/quarantine`` the rejected rows plus ``reasons``. With
+    ``on_error='raise'`` nothing is written when any row is rejected. Returns
+    view_id, accepted, reasons for every row, copies included.
+    """
+    checked = quality.enforce_view_constraints(star).checkpoint(eager=True)
+    rejected = checked.where(~F.col("accepted"))
+    if on_error == "raise":
+        bad = rejected.count()
+        if bad:
+            raise quality.ConstraintViolation(f"{bad} view rows break a table rule; nothing was written")
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'raise' or 'quarantine'")
+    fact_columns = star.fact_view.columns
+    checked.where(F.col("accepted")).select(*fact_columns).write.mode("errorifexists").parquet(
+        os.path.join(folder, "accepted")
+    )
+    rejected.select(*fact_columns, "reasons").write.mode("errorifexists").parquet(os.path.join(folder, "quarantine"))
+    return checked.select("view_id", "accepted", "reasons")
