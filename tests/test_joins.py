@@ -41,3 +41,16 @@ def test_dimension_join_salts_large_tables(spark, monkeypatch):
         want = rows.join(dim, "k", how).select("id", "k", "name").collect()
         assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
     assert hot["k"] == [1]
+
+
+def test_salted_paths_give_the_same_results_on_skewed_tables(spark, odd_dir, monkeypatch):
+    from tests.oracle import assert_same
+    from watchstar.operators import joins, quality, tables
+    from watchstar.sources.star import read_star
+
+    # Force the shuffle-and-salt path even for these small lookup tables.
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    star = read_star(spark, odd_dir)
+    assert_same(tables.enriched_views(star), odd_dir, tables.ENRICHED_VIEWS_SQL)
+    checked = quality.enforce_view_constraints(star).select("view_id", "accepted", "reasons")
+    assert_same(checked, odd_dir, quality.ENFORCE_VIEW_CONSTRAINTS_SQL)
