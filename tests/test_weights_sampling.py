@@ -159,3 +159,20 @@ def test_rating_prediction_beats_the_mean(spark, mid_dir):
         F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("mean"),
     ).first()
     assert errors.model <= 1.01 * errors["mean"]
+
+
+def test_rating_model_learns_a_real_title_effect(spark, small_dir):
+    base = read_star(spark, small_dir)
+    # Made-up ratings: title 1 is loved, title 2 disliked, by the same ten users.
+    rows = []
+    for i in range(1, 2001):
+        title = 1 if i % 2 else 2
+        rating = (5 if title == 1 else 1) if i % 7 else 3
+        rows.append((i, 1 + (i // 20) % 10, title, 1, 20250101, 10, 0, rating, None))
+    star = base.replace(fact_view=spark.createDataFrame(rows, base.fact_view.schema))
+    predicted = {r.view_id: r.predicted_rating for r in recommend.rating_prediction(star).collect()}
+    held = [(i, r[7]) for i, r in enumerate(rows, start=1) if i % 10 == 0]
+    model = math.sqrt(sum((predicted[i] - y) ** 2 for i, y in held) / len(held))
+    mean = sum(r[7] for i, r in enumerate(rows, start=1) if i % 10) / sum(1 for i in range(1, 2001) if i % 10)
+    baseline = math.sqrt(sum((mean - y) ** 2 for _, y in held) / len(held))
+    assert model < 0.6 * baseline

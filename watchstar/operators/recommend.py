@@ -75,36 +75,57 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
     )
 
 
-def rating_prediction(star: Star, shrink_user: float = 25.0, shrink_title: float = 25.0) -> DataFrame:
+def _shrunken_offsets(train: DataFrame, key: str, residual: F.Column, variance: float) -> DataFrame:
+    """key, offset: each group's mean residual shrunk toward 0 by its evidence.
+
+    offset = sum(residual) / (n + lam) with lam = noise variance / between-group
+    variance, the between-group variance estimated by moments from the groups'
+    mean residuals (empirical Bayes). With no real group effect lam grows without
+    bound and the offsets vanish, so the model never does worse than the mean.
+    """
+    groups = train.groupBy(key).agg(F.sum(residual).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    moments = groups.agg(
+        F.avg((F.col("_sum") / F.col("_n")) ** 2).alias("spread"),
+        F.avg(F.lit(1.0) / F.col("_n")).alias("inverse_n"),
+    ).first()
+    between = 0.0 if moments is None or moments.spread is None else moments.spread - variance * moments.inverse_n
+    if between <= 0.0:
+        return groups.select(key, F.lit(0.0).alias("offset"))
+    lam = variance / between
+    return groups.select(key, (F.col("_sum") / (F.col("_n") + F.lit(lam))).alias("offset"))
+
+
+def rating_prediction(star: Star) -> DataFrame:
     """view_id, predicted_rating in [1, 5] for unrated views and held-out labelled views.
 
     Labels are the 1-5 ratings of distinct view ids; ids ending in 0 are held out
     and never used to fit. The model is the classic baseline predictor: the mean
-    training rating plus a shrunken per-user offset plus a shrunken per-title
-    offset (each offset's sum divided by its count plus a shrinkage constant), so
-    sparse users and titles fall back to the mean. Fitting is three grouped
-    aggregates; scoring is two key joins, the hottest keys joined by broadcast.
+    training rating plus a per-user and then a per-title offset, each shrunk
+    toward zero as much as the data's own spread between groups warrants, so
+    sparse users and titles, or groups that do not really differ, fall back to
+    the mean. Fitting is grouped aggregates plus two one-row summaries; scoring
+    is two key joins.
     """
     views = star.fact_view.dropDuplicates(["view_id"]).select("view_id", "user_id", "title_id", "rating")
     labelled = views.where(F.col("rating").between(1, 5))
-    train = labelled.where(F.pmod("view_id", F.lit(10)) != 0)
-    mean = train.agg(F.avg("rating")).scalar()
+    train = labelled.where(F.pmod("view_id", F.lit(10)) != 0).checkpoint(eager=True)
+    stats = train.agg(F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")).first()
+    mean = stats["mean"] if stats and stats["mean"] is not None else 0.0
+    variance = stats["variance"] if stats and stats["variance"] is not None else 0.0
 
-    user_offset = train.groupBy("user_id").agg(
-        (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + shrink_user)).alias("user_offset")
+    user_offset = _shrunken_offsets(train, "user_id", F.col("rating") - mean, variance).withColumnRenamed(
+        "offset", "user_offset"
     )
     with_user = train.join(user_offset, "user_id")
-    title_offset = with_user.groupBy("title_id").agg(
-        (F.sum(F.col("rating") - mean - F.col("user_offset")) / (F.count(F.lit(1)) + shrink_title)).alias("title_offset")
-    )
+    title_offset = _shrunken_offsets(
+        with_user, "title_id", F.col("rating") - mean - F.col("user_offset"), variance
+    ).withColumnRenamed("offset", "title_offset")
 
     targets = views.where(
         F.col("rating").isNull() | (F.col("rating").between(1, 5) & (F.pmod("view_id", F.lit(10)) == 0))
     )
-    raw = mean + F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("title_offset", F.lit(0.0))
+    raw = F.lit(mean) + F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("title_offset", F.lit(0.0))
     hot = HotKeys(star.fact_view, ["user_id", "title_id"])
     scored = dimension_join(targets, user_offset, "user_id", "left", hot)
     scored = dimension_join(scored, title_offset, "title_id", "left", hot)
-    return (
-        scored.select("view_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted_rating"))
-    )
+    return scored.select("view_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted_rating"))
