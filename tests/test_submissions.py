@@ -1,4 +1,4 @@
-"""Submission validation and ingest decisions against DuckDB and a plain-Python reference."""
+"""Submission validation and ingest decisions against DuckDB and hand-made answers."""
 
 from __future__ import annotations
 

@@ -76,7 +76,7 @@ BROADCAST_ROW_LIMIT = 100_000
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``dim`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
 
-    Meant for small reference tables (device models, the calendar): the count is
+    Meant for small lookup tables (device models, the calendar): the count is
     a cheap job on them, and a table that has outgrown the limit falls back to
     the planner's own choice instead of being shipped to every executor.
     """
