@@ -16,17 +16,25 @@ from watchstar.operators.ids import assign_ids
 from watchstar.sources.star import Star
 
 
-def _ingested_ids(table: DataFrame) -> DataFrame:
-    return table.where(F.col("submission_id").isNotNull()).select("submission_id").distinct()
+# Inclusive (lowest, highest) submission id of a batch; lookups of stored rows by
+# submission id only read rows in that range, which Parquet statistics prune.
+IdRange = tuple[int, int] | None
 
 
-def valid_new(resolved: DataFrame, star: Star) -> DataFrame:
+def _ingested_ids(table: DataFrame, ids: IdRange = None) -> DataFrame:
+    stored = table.where(F.col("submission_id").isNotNull())
+    if ids is not None:
+        stored = stored.where(F.col("submission_id").between(ids[0], ids[1]))
+    return stored.select("submission_id").distinct()
+
+
+def valid_new(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
     """Resolved submissions with no errors whose id no stored view carries."""
     valid = resolved.where(F.size("errors") == 0)
-    return valid.join(_ingested_ids(star.fact_view), "submission_id", "left_anti")
+    return valid.join(_ingested_ids(star.fact_view, ids), "submission_id", "left_anti")
 
 
-def register_users(resolved: DataFrame, star: Star) -> DataFrame:
+def register_users(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
     """New dim_user rows for valid sign-ups not yet registered by an earlier run.
 
     Ids continue from the largest stored user id, in submission id order. Names
@@ -34,8 +42,8 @@ def register_users(resolved: DataFrame, star: Star) -> DataFrame:
     """
     signups = (
         resolved.where(F.col("is_signup") & (F.size("errors") == 0))
-        .join(_ingested_ids(star.fact_view), "submission_id", "left_anti")
-        .join(_ingested_ids(star.dim_user), "submission_id", "left_anti")
+        .join(_ingested_ids(star.fact_view, ids), "submission_id", "left_anti")
+        .join(_ingested_ids(star.dim_user, ids), "submission_id", "left_anti")
     )
     start = star.dim_user.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
     numbered = assign_ids(signups, "user_id", ["submission_id"], start_after=start)
@@ -50,12 +58,12 @@ def register_users(resolved: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def ensure_dates(resolved: DataFrame, star: Star) -> DataFrame:
+def ensure_dates(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
     """Calendar rows for entry days of valid new submissions that the calendar lacks.
 
     Only the missing days are added; gaps between them stay unfilled.
     """
-    days = valid_new(resolved, star).select(F.col("submitted_on").alias("date")).distinct()
+    days = valid_new(resolved, star, ids).select(F.col("submitted_on").alias("date")).distinct()
     missing = days.join(star.dim_date.select("date").distinct(), "date", "left_anti")
     return missing.select(*calendar_columns(F.col("date")))
 
@@ -70,14 +78,14 @@ def date_ids(days: DataFrame, star: Star, day_col: str = "submitted_on") -> Data
     )
 
 
-def assign_view_ids(resolved: DataFrame, star: Star) -> DataFrame:
+def assign_view_ids(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
     """submission_id, view_id for valid new submissions: consecutive after the largest view id."""
     start = star.fact_view.agg(F.coalesce(F.max("view_id"), F.lit(0))).scalar()
-    ids = valid_new(resolved, star).select("submission_id")
-    return assign_ids(ids, "view_id", ["submission_id"], start_after=start).select("submission_id", "view_id")
+    new = valid_new(resolved, star, ids).select("submission_id")
+    return assign_ids(new, "view_id", ["submission_id"], start_after=start).select("submission_id", "view_id")
 
 
-def ingest_plan(resolved: DataFrame, star: Star) -> DataFrame:
+def ingest_plan(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
     """Everything one ingest run decides, one row per submission.
 
     Columns: submission_id, status ('skipped', 'rejected' or 'accepted'), user_id,
@@ -86,16 +94,19 @@ def ingest_plan(resolved: DataFrame, star: Star) -> DataFrame:
     earlier run that stopped before its views are found by submission id and
     reused, so a rerun never adds an account twice.
     """
-    skipped_ids = _ingested_ids(star.fact_view).withColumn("_skipped", F.lit(True))
+    skipped_ids = _ingested_ids(star.fact_view, ids).withColumn("_skipped", F.lit(True))
+    accounts = star.dim_user.where(F.col("submission_id").isNotNull())
+    if ids is not None:
+        accounts = accounts.where(F.col("submission_id").between(ids[0], ids[1]))
     stored_accounts = (
-        star.dim_user.where(F.col("submission_id").isNotNull())
+        accounts
         .groupBy("submission_id")
         .agg(F.min("user_id").alias("_stored_user"))
     )
-    new_users = register_users(resolved, star).select(
+    new_users = register_users(resolved, star, ids).select(
         "submission_id", F.col("user_id").alias("_new_user")
     )
-    view_ids = assign_view_ids(resolved, star)
+    view_ids = assign_view_ids(resolved, star, ids)
     days = date_ids(resolved.where(F.size("errors") == 0), star)
     c = F.col
     joined = (

@@ -45,7 +45,11 @@ def plan_submissions(spark: SparkSession, star_dir: str, submissions: DataFrame)
     star = read_star(spark, star_dir)
     # The validated submissions feed several decisions; fix them once.
     resolved = resolve_references(clean_submissions(submissions), star).checkpoint(eager=True)
-    return ingest_plan(resolved, star)
+    # Stored rows are looked up by submission id only within the batch's id range,
+    # a filter Parquet statistics turn into skipped files and row groups.
+    bounds = resolved.agg(F.min("submission_id").alias("lo"), F.max("submission_id").alias("hi")).first()
+    ids = (bounds["lo"], bounds["hi"]) if bounds and bounds["lo"] is not None else None
+    return ingest_plan(resolved, star, ids)
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
