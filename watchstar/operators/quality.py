@@ -309,7 +309,8 @@ def with_repeated_keys(
         dup = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
         if stored is not None:
             dup = dup.unionByName(stored.where(F.col(key).isNotNull()).select(key)).distinct()
-        dup = dup.withColumn(f"_dup_{key}", F.lit(True))
+        # Materialise the repeats once: the size check and the join both read them.
+        dup = dup.withColumn(f"_dup_{key}", F.lit(True)).checkpoint(eager=True)
         out = dimension_join(out, dup, key, "left", hot).withColumn(
             f"repeated_{key}", F.col(f"_dup_{key}").isNotNull()
         ).drop(f"_dup_{key}")
