@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchstar.functions.rounding import int_div
 from watchstar.operators.ids import running_total
 
 # Weights become integers of this many units each, so interval ends are exact
@@ -63,13 +64,11 @@ def weighted_sample(
         *extra,
         "_start",
         "_end",
-        F.explode(
-            F.sequence(F.floor(F.col("_start") / width).cast("bigint"), F.floor((F.col("_end") - 1) / width).cast("bigint"))
-        ).alias("_bucket"),
+        F.explode(F.sequence(int_div(F.col("_start"), width), int_div(F.col("_end") - 1, width))).alias("_bucket"),
     )
     draws = spark.range(1, n + 1).withColumnRenamed("id", "draw_id")
     draws = draws.withColumn("_point", _uniform_below(seed, "draw_id", F.lit(total)))
-    draws = draws.withColumn("_bucket", F.floor(F.col("_point") / width).cast("bigint"))
+    draws = draws.withColumn("_bucket", int_div(F.col("_point"), width))
     hit = draws.join(buckets, "_bucket").where((F.col("_point") >= F.col("_start")) & (F.col("_point") < F.col("_end")))
     return hit.select("draw_id", key, *extra)
 
