@@ -110,3 +110,30 @@ def test_ingest_stream_matches_bulk_outcomes(spark, odd_dir, scratch):
     assert accepted.select("view_id").distinct().count() == accepted.count()
     facts = read_star(spark, stream_star).fact_view
     assert facts.join(accepted.select("submission_id"), "submission_id").count() == accepted.count()
+
+
+def test_clean_stream_takes_the_earliest_of_differing_copies(spark, scratch):
+    import datetime as dt
+
+    # Made-up deliveries of one submission whose copies disagree; the later one comes first in the file.
+    later = ["7", dt.datetime(2026, 11, 3, 9, 0)]
+    earlier = [None, dt.datetime(2026, 11, 3, 8, 0)]
+    rows = {name: [] for name in SUBMISSIONS.fieldNames()}
+    for user, received in (later, earlier):
+        values = dict(
+            submission_id=1, submitted_on=dt.date(2026, 11, 3), user_id=user, new_name="Ana", new_age="30",
+            new_country="Brasil", new_plan="1", title_id="1", device_id="1", minutes="10", completed="s",
+            rating="", received_at=received,
+        )
+        for name in rows:
+            rows[name].append(values[name])
+    landing = os.path.join(scratch, "landing")
+    table = spark.createDataFrame([tuple(rows[n][i] for n in rows) for i in range(2)], SUBMISSIONS)
+    table.coalesce(1).write.parquet(landing)
+    out = os.path.join(scratch, "out")
+    stream = file_stream(spark, landing, SUBMISSIONS)
+    stream_subs.clean_submissions_stream(
+        stream, out, os.path.join(scratch, "q"), os.path.join(scratch, "ckpt")
+    ).awaitTermination()
+    got = stream_subs.clean_submissions_result(spark, out).collect()
+    assert len(got) == 1 and got[0].is_signup and got[0].user_id is None

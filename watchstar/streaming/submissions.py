@@ -1,8 +1,8 @@
 """Entry-form submissions processed continuously as they arrive.
 
 Submissions land as Parquet files in arrival order. A submission id is handled
-once, from its first-arriving row: the streaming deduplication keeps every seen
-id in the checkpointed state store (RocksDB, on local disk), so a copy or a
+once, from its first-arriving row: a per-id flag in the checkpointed state store
+(RocksDB, on local disk) remembers every id already emitted, so a copy or a
 resend that arrives later, however late, is dropped, also after a restart.
 Nothing is dropped for lateness. Each micro-batch's output is written exactly
 once per batch id.
@@ -18,14 +18,40 @@ from pyspark.sql import functions as F
 
 from watchstar.operators.submissions import parse_submissions
 from watchstar.plans.ingest import REPORT_COLUMNS, apply_plan, plan_submissions, store_plan
-from watchstar.sources.schemas import CLEAN_SUBMISSIONS
+from watchstar.sources.schemas import CLEAN_SUBMISSIONS, SUBMISSIONS
 from watchstar.streaming.sinks import read_batches, use_rocksdb_state, write_batch_once
 
 
+def _earliest_unseen(key, batches, state):
+    """The earliest-received row of a submission id never emitted before, else nothing."""
+    if state.exists:
+        return
+    best = None
+    for rows in batches:
+        first = rows.sort_values("received_at", kind="stable").head(1)
+        if best is None or first["received_at"].iloc[0] < best["received_at"].iloc[0]:
+            best = first
+    state.update((True,))
+    if best is not None:
+        yield best
+
+
 def first_arrivals(submissions: DataFrame) -> DataFrame:
-    """The stream of submissions with every id after its first row removed."""
+    """The stream of submissions, each id once: its earliest-received row.
+
+    Spark's built-in streaming deduplication keeps an arbitrary row of a batch,
+    and copies of one id may differ, so the choice is made per id by a small
+    stateful function: it keeps one flag per id in the state store and, the
+    first time an id shows up, emits that batch's earliest row of it.
+    """
     use_rocksdb_state(submissions.sparkSession)
-    return submissions.dropDuplicates(["submission_id"])
+    return submissions.groupBy("submission_id").applyInPandasWithState(
+        _earliest_unseen,
+        outputStructType=SUBMISSIONS,
+        stateStructType="seen BOOLEAN",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
 
 
 def clean_submissions_stream(
