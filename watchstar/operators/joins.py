@@ -97,15 +97,23 @@ class HotKeys:
 
 
 def dimension_join(
-    rows: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a keyed table: broadcast when a row count proves it small, else salted.
 
     Under ``BROADCAST_ROW_LIMIT`` rows the table is broadcast and no view row
     moves. Above it, the hot key values of ``rows`` (from ``hot``, or one pass
-    over ``rows`` if not given) are salted across the shuffle.
+    over ``rows`` if not given) are salted across the shuffle. ``bound`` is a
+    table with at least as many rows as ``dim`` that is cheaper to count (the
+    stored dimension behind a derived key list, say).
     """
-    if dim.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+    sized = bound if bound is not None else dim
+    if sized.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
         return rows.join(F.broadcast(dim), key, how)
     hot_values = hot[key] if hot is not None else hot_keys(rows, [key])[key]
     return skew_safe_join(rows, dim, key, hot_values, how)

@@ -288,7 +288,7 @@ def with_missing_parents(rows: DataFrame, star: Star, hot: HotKeys | None = None
     for key, parent in FOREIGN_KEYS.items():
         present = getattr(star, parent).select(key).where(F.col(key).isNotNull()).distinct()
         present = present.withColumn(f"_has_{key}", F.lit(True))
-        out = dimension_join(out, present, key, "left", hot).withColumn(
+        out = dimension_join(out, present, key, "left", hot, bound=getattr(star, parent)).withColumn(
             f"missing_{key}", F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
         ).drop(f"_has_{key}")
     return out

@@ -143,9 +143,9 @@ def resolve_references(clean: DataFrame, star: Star) -> DataFrame:
     titles = keys(star.dim_title, "title_id", "duration_min")
     devices = keys(star.dim_device, "device_id")
     hot = HotKeys(clean, ["user_id", "title_id", "device_id"])
-    joined = dimension_join(clean, users, "user_id", "left", hot)
-    joined = dimension_join(joined, titles, "title_id", "left", hot)
-    joined = dimension_join(joined, devices, "device_id", "left", hot)
+    joined = dimension_join(clean, users, "user_id", "left", hot, bound=star.dim_user)
+    joined = dimension_join(joined, titles, "title_id", "left", hot, bound=star.dim_title)
+    joined = dimension_join(joined, devices, "device_id", "left", hot, bound=star.dim_device)
     c = F.col
     found = sorted_names(
         ("unknown_device", c("device_id").isNotNull() & c("_has_device_id").isNull()),
