@@ -4,11 +4,13 @@ Parquet stores whatever it is given, so the table rules (required columns,
 value domains, unique keys, references between tables) are checked here. Each
 result row is (table_name, rule, violations), zeros included.
 
-All four kinds of check come from one profile per table: a grouping-sets
+All four kinds of check come from one summary per table: a grouping-sets
 aggregate that, in a single scan, counts every row-level rule over the whole
 table and counts rows per value of each key column. Uniqueness and foreign keys
 then only look at the per-key counts, which are partially aggregated before the
-shuffle, so a key holding a third of all rows costs one row per task.
+shuffle, so a key holding a third of all rows costs one row per task. The
+per-row checks (``enforce_view_constraints``, ``check_rows``) flag each row with
+the rules it breaks, for quarantines and bulk loads.
 """
 
 from __future__ import annotations
@@ -188,7 +190,8 @@ def quality_report(star: Star) -> DataFrame:
     """All 49 rules in one table: not-null, domain, unique and foreign-key counts.
 
     Each table is summarised by one chain over a single read of it; the fact's
-    foreign keys are looked up in the distinct key lists of the dimensions.
+    foreign keys are looked up in the distinct key lists of the dimensions,
+    which read the dimension key columns a second time.
     """
     parents = parent_keys(star)
     parts = []
