@@ -83,7 +83,9 @@ def _shrunken_offsets(train: DataFrame, key: str, residual: F.Column, variance:
     mean residuals (empirical Bayes). With no real group effect lam grows without
     bound and the offsets vanish, so the model never does worse than the mean.
     """
+    # One row per group, read three times below (spread, offsets, size check): fix it once.
     groups = train.groupBy(key).agg(F.sum(residual).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    groups = groups.checkpoint(eager=True)
     moments = groups.agg(
         F.avg((F.col("_sum") / F.col("_n")) ** 2).alias("spread"),
         F.avg(F.lit(1.0) / F.col("_n")).alias("inverse_n"),
