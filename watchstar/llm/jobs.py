@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchstar.llm import exact_dedup, mixing, near_dedup, packing, quality
+from watchstar.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, quality, warc
+from watchstar.llm import licenses as license_scan
 
 HELD_OUT_EVERY = 5
 
@@ -63,3 +64,23 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return mixing.mix_report(table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences documents state."""
+    return license_scan.scan(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document reads like those labelled as good."""
+    return lm_scoring.score_domain(table(spark, folder, "documents"), table(spark, folder, "labels").where("quality = 1"))
+
+
+def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives, in order of URL and time."""
+    return warc.archived(table(spark, folder, "pages"))
