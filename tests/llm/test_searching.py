@@ -12,7 +12,7 @@ from watchstar.llm import chat, jobs, licenses, lm_scoring, neighbours, warc
 
 
 def test_licences_by_sentence_sequences(spark):
-    mit = "\n".join(["MIT License", "Copyright (c) 2020 A. Writer", *(licenses.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty"))])
+    mit = "\n\n".join(["MIT License", "Copyright (c) 2020 A. Writer", *(licenses.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty"))])
     wrapped = mit.replace(" to ", "\n * to ").replace("THE SOFTWARE IS", "the software\nis")
     bsd = " ".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"))
     rows = {

@@ -114,6 +114,7 @@ def scan(docs: DataFrame) -> DataFrame:
     sentences = parts.select("doc_id", "row", "reading", F.posexplode("parts").alias("place", "sentence"))
     found = sentences.withColumn("words", normalised(F.col("sentence"))).join(F.broadcast(known), "words")
     by_row = found.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("reading", "place", "name"))).alias("found"))
-    wrapped, lines = (F.transform(F.filter("found", lambda s, k=k: s["reading"] == k), lambda s: s["name"]) for k in (0, 1))
+    wrapped = F.transform(F.filter("found", lambda s: s["reading"] == 0), lambda s: s["name"])
+    lines = F.transform(F.filter("found", lambda s: s["reading"] == 1), lambda s: s["name"])
     chosen = by_row.select("doc_id", F.when(F.size(lines) > F.size(wrapped), lines).otherwise(wrapped).alias("sentences"))
     return chosen.select("doc_id", matched(F.col("sentences")).alias("licenses"), "sentences")
