@@ -104,9 +104,18 @@ def test_quality_checks(spark, odd_dir, fn, sql, n):
     assert_same(result, odd_dir, sql)
 
 
-def test_quality_report_scans_each_table_once(spark, odd_dir):
-    plan = quality.quality_report(read_star(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet fact_view") <= 1 or plan.count("fact_view.parquet]") <= 1
+def physical_plan(result):
+    return result._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_quality_report_scans_the_fact_once(spark, odd_dir):
+    plan = physical_plan(quality.quality_report(read_star(spark, odd_dir)))
+    assert plan.count("fact_view.parquet") == 1
+
+
+def test_counting_nulls_shuffles_no_rows(spark, odd_dir):
+    plan = physical_plan(quality.check_not_null(read_star(spark, odd_dir)))
+    assert "Expand" not in plan and "hashpartitioning" not in plan and plan.count("fact_view.parquet") == 1
 
 
 def test_enforce_view_constraints(spark, odd_dir):

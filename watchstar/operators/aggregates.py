@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchstar.sources.storage import fixed
+
 
 def views_per_title(fact_view: DataFrame) -> DataFrame:
     """title_id, views, total_minutes, ratings over all view rows, orphans included."""
@@ -62,23 +64,6 @@ FROM fact_view WHERE rating IS NOT NULL GROUP BY title_id
 """
 
 
-def totals_per_date(fact_view: DataFrame) -> DataFrame:
-    """date_id, views, total_minutes, minute_rows, completed_sum per calendar key."""
-    return fact_view.groupBy("date_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.sum("minutes_watched").alias("total_minutes"),
-        F.count("minutes_watched").alias("minute_rows"),
-    )
-
-
-def totals_per_device(fact_view: DataFrame) -> DataFrame:
-    """device_id, views, completed_sum per device key."""
-    return fact_view.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.sum("completed").alias("completed_sum"),
-    )
-
-
 _MEASURES = ("views", "total_minutes", "minute_rows", "completed_sum", "ratings", "rating_sum")
 
 
@@ -128,7 +113,7 @@ def key_totals_one_pass(fact_view: DataFrame) -> KeyTotals:
     """
     sets = [[k] for k in _KEYS] + [[]]
     totals = fact_view.groupingSets(sets, *_KEYS).agg(F.grouping_id().alias("gid"), *_measures())
-    totals = totals.checkpoint(eager=True)
+    totals = fixed(totals)
 
     def grouped_by(key: str) -> DataFrame:
         mask = sum(1 << (len(_KEYS) - 1 - i) for i, k in enumerate(_KEYS) if k != key)

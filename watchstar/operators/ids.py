@@ -16,18 +16,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchstar.sources.storage import fixed
+
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits
 # and the row's position within its partition in the lower 33 bits.
 _ROW_BITS = 33
 
 
 def _laid_out(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return (
+    return fixed(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
-        .checkpoint(eager=True)
     )
 
 

@@ -44,6 +44,18 @@ def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_SHARE) -> dict
     return found
 
 
+SPREAD = "_spread"
+
+
+def with_spread(rows: DataFrame) -> DataFrame:
+    """``rows`` with the random number that their salts are made of; drop ``SPREAD`` after the last join.
+
+    Chained joins need it drawn where the rows are scanned: after a shuffle their order, and with it a
+    number drawn there, can change when a task is repeated.
+    """
+    return rows.withColumn(SPREAD, F.rand(17))
+
+
 def skew_safe_join(
     rows: DataFrame, dim: DataFrame, key: str, hot: list, how: str = "inner", salts: int | None = None
 ) -> DataFrame:
@@ -59,9 +71,8 @@ def skew_safe_join(
     buckets = salts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     buckets = max(2, buckets)
     is_hot = F.col(key).isin(hot)
-    salted_rows = rows.withColumn(
-        "_salt", F.when(is_hot, F.floor(F.rand(17) * buckets)).otherwise(0).cast("bigint")
-    )
+    spread = F.col(SPREAD) if SPREAD in rows.columns else F.rand(17)
+    salted_rows = rows.withColumn("_salt", F.when(is_hot, F.floor(spread * buckets)).otherwise(0).cast("bigint"))
     every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
     salted_dim = dim.withColumn(
         "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0).cast("bigint"))))

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchstar.functions.text import sorted_names
-from watchstar.operators.joins import HotKeys, dimension_join
+from watchstar.operators.joins import SPREAD, HotKeys, dimension_join, with_spread
+from watchstar.sources.storage import fixed
 from watchstar.sources.star import STAR_TABLES, Star
 
 # Required columns per table (the rating and submission_id are optional).
@@ -202,25 +203,45 @@ def quality_report(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _row_rule_counts(star: Star, prefix: bool) -> DataFrame:
+    """Violations of the not-null rules (``prefix``) or the domain rules: one scan per table, one row per task."""
+    parts = []
+    for table in STAR_TABLES:
+        flags = {rule: sql for rule, sql in _rule_flags(table).items() if rule.startswith("not_null:") == prefix}
+        if flags:
+            counts = [F.expr(f"count_if({sql})").alias(rule) for rule, sql in flags.items()]
+            parts.append(_rows(table, list(flags), getattr(star, table).agg(*counts)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_not_null(star: Star) -> DataFrame:
     """NULL count of each of the 30 required columns."""
-    return quality_report(star).where(F.col("rule").startswith("not_null:"))
+    return _row_rule_counts(star, prefix=True)
 
 
 def check_domains(star: Star) -> DataFrame:
     """Rows breaking each of the nine value-domain rules; NULL passes."""
-    rules = sorted({r for table_rules in DOMAIN_RULES.values() for r in table_rules})
-    return quality_report(star).where(F.col("rule").isin(*rules))
+    return _row_rule_counts(star, prefix=False)
 
 
 def check_unique(star: Star) -> DataFrame:
     """Surplus rows of each key that must be unique (a value stored three times adds 2)."""
-    return quality_report(star).where(F.col("rule").startswith("unique:"))
+    parts = []
+    for table, keys in UNIQUE_KEYS.items():
+        for key in keys:
+            per_value = getattr(star, table).where(F.col(key).isNotNull()).groupBy(key).count()
+            parts.append(_rows(table, [f"unique:{key}"], per_value.agg(F.sum(F.col("count") - 1).alias(f"unique:{key}"))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
-    """Fact rows whose non-NULL key has no parent row, per key."""
-    return quality_report(star).where(F.col("rule").startswith("fk:"))
+    """Fact rows whose non-NULL key has no parent row, per key. Keys are counted before they are looked up."""
+    parts = []
+    for key, parent in FOREIGN_KEYS.items():
+        per_value = star.fact_view.where(F.col(key).isNotNull()).groupBy(key).count()
+        orphans = per_value.join(getattr(star, parent).select(key), key, "left_anti")
+        parts.append(_rows("fact_view", [f"fk:{key}"], orphans.agg(F.sum("count").alias(f"fk:{key}"))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 
@@ -287,14 +308,14 @@ def with_missing_parents(rows: DataFrame, star: Star, hot: HotKeys | None = None
     hottest view keys are salted so no task gets a third of all rows.
     """
     hot = hot if hot is not None else HotKeys(rows, list(FOREIGN_KEYS))
-    out = rows
+    out = rows if SPREAD in rows.columns else with_spread(rows)
     for key, parent in FOREIGN_KEYS.items():
         present = getattr(star, parent).select(key).where(F.col(key).isNotNull()).distinct()
         present = present.withColumn(f"_has_{key}", F.lit(True))
         out = dimension_join(out, present, key, "left", hot, bound=getattr(star, parent)).withColumn(
             f"missing_{key}", F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
         ).drop(f"_has_{key}")
-    return out
+    return out if SPREAD in rows.columns else out.drop(SPREAD)
 
 
 def with_repeated_keys(
@@ -313,7 +334,7 @@ def with_repeated_keys(
         if stored is not None:
             dup = dup.unionByName(stored.where(F.col(key).isNotNull()).select(key)).distinct()
         # Materialise the repeats once: the size check and the join both read them.
-        dup = dup.withColumn(f"_dup_{key}", F.lit(True)).checkpoint(eager=True)
+        dup = fixed(dup.withColumn(f"_dup_{key}", F.lit(True)))
         out = dimension_join(out, dup, key, "left", hot).withColumn(
             f"repeated_{key}", F.col(f"_dup_{key}").isNotNull()
         ).drop(f"_dup_{key}")
@@ -403,7 +424,7 @@ def enforce_constraints(
     so a caller writes nothing; ``'quarantine'`` returns both parts. The checked
     rows are checkpointed once so both parts and the count describe the same rows.
     """
-    checked = check_rows(star, table, rows).checkpoint(eager=True)
+    checked = fixed(check_rows(star, table, rows))
     rejected = checked.where(F.size("reasons") > 0)
     if on_error == "raise":
         bad = rejected.count()

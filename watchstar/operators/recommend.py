@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchstar.operators.ids import number_rows
-from watchstar.operators.joins import HotKeys, dimension_join
+from watchstar.operators.joins import HotKeys, dimension_join, with_spread
+from watchstar.sources.storage import fixed
 from watchstar.sources.star import Star
 
 
@@ -33,7 +34,9 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
     users = star.dim_user.select("user_id")
 
     seen = views.groupBy("user_id", "title_id").agg(F.count(F.lit(1)).alias("views"))
-    seen = seen.join(users, "user_id").join(titles.select("title_id", "genre"), "title_id")
+    seen = dimension_join(seen.join(users, "user_id"), titles.select("title_id", "genre"), "title_id")
+    # Read again below to leave out what a user has seen.
+    seen = fixed(seen)
 
     # Genres get dense numbers (NULL is a genre too) so (genre, rank) fits one key.
     genre_ids = number_rows(titles.select("genre").distinct(), "genre_id", ["genre"])
@@ -46,9 +49,8 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
         F.sum("views").alias("genre_views"), F.count(F.lit(1)).alias("seen_titles")
     )
     totals = per_genre.groupBy("user_id").agg(F.sum("genre_views").alias("all_views"))
-    affinity = with_genre_id(
-        per_genre.join(totals, "user_id").withColumn("share", F.col("genre_views") / F.col("all_views"))
-    ).checkpoint(eager=True)
+    shares = per_genre.join(totals, "user_id").withColumn("share", F.col("genre_views") / F.col("all_views"))
+    affinity = fixed(with_genre_id(shares))
 
     popularity = views.groupBy("title_id").agg(F.count(F.lit(1)).alias("popularity"))
     catalogue = titles.join(popularity, "title_id", "left").fillna(0, ["popularity"])
@@ -85,7 +87,7 @@ def _shrunken_offsets(train: DataFrame, key: str, residual: F.Column, variance:
     """
     # One row per group, read three times below (spread, offsets, size check): fix it once.
     groups = train.groupBy(key).agg(F.sum(residual).alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    groups = groups.checkpoint(eager=True)
+    groups = fixed(groups)
     moments = groups.agg(
         F.avg((F.col("_sum") / F.col("_n")) ** 2).alias("spread"),
         F.avg(F.lit(1.0) / F.col("_n")).alias("inverse_n"),
@@ -110,7 +112,7 @@ def rating_prediction(star: Star) -> DataFrame:
     """
     views = star.fact_view.dropDuplicates(["view_id"]).select("view_id", "user_id", "title_id", "rating")
     labelled = views.where(F.col("rating").between(1, 5))
-    train = labelled.where(F.pmod("view_id", F.lit(10)) != 0).checkpoint(eager=True)
+    train = fixed(labelled.where(F.pmod("view_id", F.lit(10)) != 0))
     stats = train.agg(F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")).first()
     mean = stats["mean"] if stats and stats["mean"] is not None else 0.0
     variance = stats["variance"] if stats and stats["variance"] is not None else 0.0
@@ -118,7 +120,7 @@ def rating_prediction(star: Star) -> DataFrame:
     user_offset = _shrunken_offsets(train, "user_id", F.col("rating") - mean, variance).withColumnRenamed(
         "offset", "user_offset"
     )
-    with_user = train.join(user_offset, "user_id")
+    with_user = dimension_join(train, user_offset, "user_id")
     title_offset = _shrunken_offsets(
         with_user, "title_id", F.col("rating") - mean - F.col("user_offset"), variance
     ).withColumnRenamed("offset", "title_offset")
@@ -128,6 +130,6 @@ def rating_prediction(star: Star) -> DataFrame:
     )
     raw = F.lit(mean) + F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("title_offset", F.lit(0.0))
     hot = HotKeys(star.fact_view, ["user_id", "title_id"])
-    scored = dimension_join(targets, user_offset, "user_id", "left", hot)
+    scored = dimension_join(with_spread(targets), user_offset, "user_id", "left", hot)
     scored = dimension_join(scored, title_offset, "title_id", "left", hot)
     return scored.select("view_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted_rating"))

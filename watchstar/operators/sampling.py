@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from watchstar.functions.rounding import int_div
 from watchstar.operators.ids import running_total
+from watchstar.operators.joins import dimension_join
 
-# Weights become integers of this many units each, so interval ends are exact
-# sums whatever order the partitions are added in.
-WEIGHT_UNITS = float(2**44)
+# Weights become integers, so interval ends are exact sums whatever order the
+# partitions are added in. All of them together stay below 2 to this power.
+TOTAL_BITS = 61
 
 
 def _uniform_below(seed: int, draw: str, bound) -> F.Column:
@@ -49,8 +50,13 @@ def weighted_sample(
     columns of ``weights`` to return with each draw.
     """
     extra = list(carry or [])
-    units = F.floor(F.col(weight_col) * F.lit(WEIGHT_UNITS)).cast("bigint")
-    positive = weights.where(F.col(weight_col) > 0).select(key, *extra, units.alias("_units")).where("_units > 0")
+    drawable = weights.where((F.col(weight_col) > 0) & (F.col(weight_col) < float("inf")))
+    size = drawable.agg(F.max(weight_col).cast("double").alias("largest"), F.count(F.lit(1)).alias("keys")).first()
+    # A power of two, so that scaling rounds no weight; the largest weight times the count bounds the sum.
+    power = TOTAL_BITS - math.frexp(size["largest"])[1] - size["keys"].bit_length() if size["keys"] else 0
+    # In two steps: for very small weights the whole factor may be too large for a double.
+    scaled = F.col(weight_col).cast("double") * F.lit(2.0 ** (power // 2)) * F.lit(2.0 ** (power - power // 2))
+    positive = drawable.select(key, *extra, F.greatest(F.floor(scaled), F.lit(1)).cast("bigint").alias("_units"))
     laid = running_total(positive, "_units", "_end", [key]).withColumn("_start", F.col("_end") - F.col("_units"))
     stats = laid.agg(F.max("_end").alias("total"), F.count(F.lit(1)).alias("keys")).first()
     if not stats or not stats["total"]:
@@ -88,7 +94,7 @@ def stand_in_watch_measures(fact_view: DataFrame, dim_title: DataFrame) -> DataF
     floor(duration * k / 1000) is computed on integers.
     """
     views = fact_view.dropDuplicates(["view_id"]).select("view_id", "title_id")
-    joined = views.join(dim_title.select("title_id", "duration_min"), "title_id")
+    joined = dimension_join(views, dim_title.select("title_id", "duration_min"), "title_id")
     thousandths = F.pmod(F.col("view_id"), F.lit(1001))
     exact_minutes = F.floor((F.col("duration_min") * thousandths) / F.lit(1000.0))
     return joined.select(
@@ -119,18 +125,18 @@ def sampled_kpi_totals(fact_view: DataFrame, n: int = 100_000, seed: int = 42) -
     whole table is used and the figures are exact.
     """
     total = fact_view.count()
+    # The key comes from the row itself, so the same rows and seed give the same sample however they are stored.
+    draw = F.pmod(F.xxhash64(F.lit(seed), *fact_view.columns), F.lit(2**53)) / F.lit(2.0**53)
     rows = fact_view.select(
-        F.coalesce("minutes_watched", F.lit(0)).alias("m"),
-        F.coalesce("completed", F.lit(0)).alias("c"),
+        F.coalesce("minutes_watched", F.lit(0)).alias("m"), F.coalesce("completed", F.lit(0)).alias("c"), draw.alias("_key")
     )
     if total <= n:
         sample, size = rows, total
     else:
-        keyed = rows.withColumn("_key", F.rand(seed))
         margin = 8.0 * math.sqrt(n) + 100.0
         threshold = min(1.0, (n + margin) / total)
         while True:
-            candidates = keyed.where(F.col("_key") < threshold)
+            candidates = rows.where(F.col("_key") < threshold)
             if threshold >= 1.0 or candidates.count() >= n:
                 break
             threshold = min(1.0, threshold * 2)
@@ -151,12 +157,17 @@ def approx_top_titles(fact_view: DataFrame, k: int = 10, eps: float = 0.001) ->
     Spark's built-in ``approx_top_k`` keeps a bounded map per task and merges the
     maps; with at least 4 / eps tracked items its estimates are within eps * N of
     the true counts, N being the number of rows. Memory does not grow with the
-    number of titles or rows.
+    number of titles or rows. The sketch leaves out titles that do not stand out;
+    if that makes it too short, the rest is filled up with counted titles.
     """
     tracked = max(10_000, math.ceil(4.0 / eps))
     top = fact_view.agg(
         F.call_function("approx_top_k", F.col("title_id"), F.lit(k), F.lit(tracked)).alias("top")
     )
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").cast("bigint").alias("title_id"), F.col("t.count").cast("bigint").alias("views_estimate")
-    )
+    items = [(int(t["item"]), int(t["count"])) for t in top.first()["top"] or [] if t["item"] is not None]
+    found = fact_view.sparkSession.createDataFrame(items, "title_id BIGINT, views_estimate BIGINT")
+    if len(items) == k:
+        return found
+    others = fact_view.where(F.col("title_id").isNotNull() & ~F.col("title_id").isin([t for t, _ in items]))
+    counted = others.groupBy("title_id").agg(F.count(F.lit(1)).alias("views_estimate"))
+    return found.unionByName(counted.orderBy(F.desc("views_estimate"), "title_id").limit(k - len(items)))

@@ -20,7 +20,7 @@ from watchstar.functions.text import (
     sorted_names,
     strip_text,
 )
-from watchstar.operators.joins import HotKeys, dimension_join
+from watchstar.operators.joins import SPREAD, HotKeys, dimension_join, with_spread
 from watchstar.sources.star import Star
 
 ANSWERS = (
@@ -143,7 +143,7 @@ def resolve_references(clean: DataFrame, star: Star) -> DataFrame:
     titles = keys(star.dim_title, "title_id", "duration_min")
     devices = keys(star.dim_device, "device_id")
     hot = HotKeys(clean, ["user_id", "title_id", "device_id"])
-    joined = dimension_join(clean, users, "user_id", "left", hot, bound=star.dim_user)
+    joined = dimension_join(with_spread(clean), users, "user_id", "left", hot, bound=star.dim_user)
     joined = dimension_join(joined, titles, "title_id", "left", hot, bound=star.dim_title)
     joined = dimension_join(joined, devices, "device_id", "left", hot, bound=star.dim_device)
     c = F.col
@@ -154,7 +154,7 @@ def resolve_references(clean: DataFrame, star: Star) -> DataFrame:
     )
     return joined.withColumn("errors", F.array_sort(F.array_union(c("errors"), found))).withColumn(
         "duration_min", F.when(c("_has_title_id"), c("duration_min"))
-    ).drop("_has_user_id", "_has_title_id", "_has_device_id")
+    ).drop("_has_user_id", "_has_title_id", "_has_device_id", SPREAD)
 
 
 def rejection_summary(resolved: DataFrame) -> DataFrame:

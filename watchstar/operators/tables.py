@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstar.operators.joins import HotKeys, bounded_broadcast, dimension_join
+from watchstar.operators.joins import HotKeys, bounded_broadcast, dimension_join, with_spread
 from watchstar.sources.star import Star
 
 
@@ -65,7 +65,7 @@ def enriched_views(star: Star) -> DataFrame:
     devices = star.dim_device.select("device_id", "device_type", "os")
     dates = star.dim_date.select("date_id", "date", "year", "month", "is_weekend")
     hot = HotKeys(fact, ["user_id", "title_id"])
-    joined = dimension_join(fact, users, "user_id", hot=hot)
+    joined = dimension_join(with_spread(fact), users, "user_id", hot=hot)
     joined = dimension_join(joined, titles, "title_id", hot=hot)
     return (
         joined.join(bounded_broadcast(devices), "device_id")

@@ -17,7 +17,6 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from watchstar.functions.calendar import calendar_columns
 from watchstar.operators.ingest import ingest_plan
 from watchstar.operators.submissions import clean_submissions, resolve_references
 from watchstar.sources.schemas import STAR_SCHEMAS
+from watchstar.sources.storage import fixed, write_once
 from watchstar.sources.star import read_star, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def plan_submissions(spark: SparkSession, star_dir: str, submissions: DataFrame)
     """The outcome of every submission against the star as stored now."""
     star = read_star(spark, star_dir)
     # The validated submissions feed several decisions; fix them once.
-    resolved = resolve_references(clean_submissions(submissions), star).checkpoint(eager=True)
+    resolved = fixed(resolve_references(clean_submissions(submissions), star))
     # Stored rows are looked up by submission id only within the batch's id range,
     # a filter Parquet statistics turn into skipped files and row groups.
     bounds = resolved.agg(F.min("submission_id").alias("lo"), F.max("submission_id").alias("hi")).first()
@@ -52,35 +52,24 @@ def plan_submissions(spark: SparkSession, star_dir: str, submissions: DataFrame)
     return ingest_plan(resolved, star, ids)
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a write into ``folder`` committed (Spark leaves ``_SUCCESS`` on commit)."""
-    try:
-        spark.read.text(os.path.join(folder, "_SUCCESS"))
-    except AnalysisException:
-        return False
-    return True
+def store_plan(spark: SparkSession, plan: DataFrame, plan_dir: str) -> DataFrame:
+    """Write the plan once; if a complete plan is already there, reuse it."""
+    return spark.read.parquet(write_once(plan, plan_dir))
 
 
-def store_plan(spark: SparkSession, plan: DataFrame, plan_dir: str) -> DataFrame:
-    """Write the plan once; if a complete plan is already there, reuse it.
+def append_missing(spark: SparkSession, rows: DataFrame, star_dir: str, table: str, key: str) -> DataFrame:
+    """Append one row for each ``key`` that the stored table lacks; return the appended rows.
 
-    An interrupted write leaves nothing visible (uncommitted task output stays in
-    a hidden staging folder), so appending into the folder is a fresh write.
+    Only stored keys in the range of the new ones are read, a filter that Parquet statistics
+    turn into skipped files.
     """
-    if not _exists(spark, plan_dir):
-        plan.write.mode("append").parquet(plan_dir)
-    return spark.read.parquet(plan_dir)
-
-
-def _append_missing(spark: SparkSession, rows: DataFrame, star_dir: str, table: str, key: str) -> int:
-    """Append the rows whose ``key`` the stored table lacks; return how many were added."""
-    stored = read_table(spark, star_dir, table).where(F.col(key).isNotNull()).select(key).distinct()
-    fresh = rows.join(stored, key, "left_anti").select(*STAR_SCHEMAS[table].fieldNames())
-    fresh = fresh.checkpoint(eager=True)
-    added = fresh.count()
-    if added:
+    bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    stored = read_table(spark, star_dir, table).where(F.col(key).between(bounds["lo"], bounds["hi"])).select(key).distinct()
+    fresh = rows.dropDuplicates([key]).join(stored, key, "left_anti").select(*STAR_SCHEMAS[table].fieldNames())
+    fresh = fixed(fresh)
+    if not fresh.isEmpty():
         fresh.write.mode("append").parquet(table_path(star_dir, table))
-    return added
+    return fresh
 
 
 def append_accounts(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
@@ -94,14 +83,14 @@ def append_accounts(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
         F.col("submitted_on").alias("signup_date"),
         "submission_id",
     )
-    return _append_missing(spark, users, star_dir, "dim_user", "submission_id")
+    return append_missing(spark, users, star_dir, "dim_user", "submission_id").count()
 
 
 def append_days(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
     """Append calendar rows for the accepted entry days the calendar lacks."""
     accepted = plan.where(F.col("status") == "accepted")
     days = accepted.select(F.col("submitted_on").alias("date")).distinct().select(*calendar_columns(F.col("date")))
-    return _append_missing(spark, days, star_dir, "dim_date", "date")
+    return append_missing(spark, days, star_dir, "dim_date", "date").count()
 
 
 def append_views(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
@@ -110,7 +99,7 @@ def append_views(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
         "view_id", "user_id", "title_id", "device_id", "date_id",
         "minutes_watched", "completed", "rating", "submission_id",
     )
-    return _append_missing(spark, views, star_dir, "fact_view", "submission_id")
+    return append_missing(spark, views, star_dir, "fact_view", "submission_id").count()
 
 
 def apply_plan(spark: SparkSession, plan: DataFrame, star_dir: str, quarantine_dir: str | None) -> IngestResult:
@@ -118,9 +107,8 @@ def apply_plan(spark: SparkSession, plan: DataFrame, star_dir: str, quarantine_d
     new_users = append_accounts(spark, plan, star_dir)
     new_dates = append_days(spark, plan, star_dir)
     new_views = append_views(spark, plan, star_dir)
-    if quarantine_dir is not None and not _exists(spark, quarantine_dir):
-        rejected = plan.where(F.col("status") == "rejected").select("submission_id", "reasons")
-        rejected.write.mode("append").parquet(quarantine_dir)
+    if quarantine_dir is not None:
+        write_once(plan.where(F.col("status") == "rejected").select("submission_id", "reasons"), quarantine_dir)
     log.info("ingest appended %d accounts, %d days, %d views", new_users, new_dates, new_views)
     return IngestResult(plan.select(*REPORT_COLUMNS), new_users, new_dates, new_views)
 

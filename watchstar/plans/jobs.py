@@ -17,7 +17,6 @@ from watchstar.operators import (
     aggregates,
     analytics,
     dashboard,
-    generate,
     ingest,
     lookups,
     quality,
@@ -29,7 +28,7 @@ from watchstar.operators import (
 )
 from watchstar.plans import load, reports
 from watchstar.sources.schemas import FACT_VIEW, SUBMISSIONS
-from watchstar.sources.star import read_star, read_submissions
+from watchstar.sources.star import read_star, read_submissions, table_path
 from watchstar.sources.storage import new_run_folder
 from watchstar.streaming import submissions as stream_submissions
 from watchstar.streaming import views as stream_views
@@ -296,7 +295,7 @@ def _stream_run(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 
 def _view_stream(spark: SparkSession, star_dir: str) -> DataFrame:
-    return file_stream(spark, star_dir, FACT_VIEW, file_glob="fact_view*.parquet")
+    return file_stream(spark, table_path(star_dir, "fact_view"), FACT_VIEW)
 
 
 def monthly_trend_stream(spark: SparkSession, star_dir: str) -> DataFrame:
@@ -334,7 +333,7 @@ def views_by_device_stream(spark: SparkSession, star_dir: str) -> DataFrame:
 def clean_submissions_stream(spark: SparkSession, star_dir: str) -> DataFrame:
     """Stream the submissions to the end; return each validated once."""
     run, out_dir, checkpoint_dir = _stream_run(spark, "clean_submissions_stream")
-    subs = file_stream(spark, star_dir, SUBMISSIONS, file_glob="submissions*.parquet")
+    subs = file_stream(spark, table_path(star_dir, "submissions"), SUBMISSIONS)
     quarantine = os.path.join(run, "quarantine")
     stream_submissions.clean_submissions_stream(subs, out_dir, quarantine, checkpoint_dir).awaitTermination()
     return stream_submissions.clean_submissions_result(spark, out_dir)
@@ -390,9 +389,3 @@ def title_recommendations(spark: SparkSession, star_dir: str) -> DataFrame:
 def rating_prediction(spark: SparkSession, star_dir: str) -> DataFrame:
     """Predicted ratings for unrated and held-out views."""
     return recommend.rating_prediction(read_star(spark, star_dir))
-
-
-def generate_views(spark: SparkSession, star_dir: str) -> DataFrame:
-    """A simulated view table as large as the stored one, drawn from its dimensions (seed 42)."""
-    star = read_star(spark, star_dir)
-    return generate.generate_views(spark, star, n=star.fact_view.count(), seed=42)

@@ -19,6 +19,7 @@ from watchstar.functions.text import sorted_names
 from watchstar.operators.ids import assign_ids
 from watchstar.operators.quality import FOREIGN_KEYS, enforce_constraints, with_missing_parents
 from watchstar.sources.schemas import FACT_VIEW, STAR_SCHEMAS
+from watchstar.sources.storage import fixed
 from watchstar.sources.star import Star, read_star, table_path
 
 # Columns a loaded view must have.
@@ -59,7 +60,7 @@ def load_views(
     on_error: str = "quarantine",
 ) -> LoadResult:
     """Write accepted rows with new ids 1, 2, ... to ``target_dir``; rejects to ``quarantine_dir``."""
-    checked = check_incoming(rows, star).checkpoint(eager=True)
+    checked = fixed(check_incoming(rows, star))
     rejected = checked.where(F.size("reasons") > 0)
     bad = rejected.count()
     if bad and on_error == "raise":
@@ -122,6 +123,8 @@ def load_table(
     any row breaks a rule, with ``'quarantine'`` the rejects go to
     ``quarantine_dir``. Returns the appended rows.
     """
+    if on_error == "quarantine" and quarantine_dir is None:
+        raise ValueError("a quarantine needs a folder: pass quarantine_dir")
     star = read_star(spark, star_dir)
     columns = STAR_SCHEMAS[table].fieldNames()
     key = TABLE_KEYS.get(table)
@@ -134,6 +137,6 @@ def load_table(
     accepted, rejected = enforce_constraints(star, table, incoming, on_error)
     if quarantine_dir is not None:
         rejected.write.mode("errorifexists").parquet(quarantine_dir)
-    accepted = accepted.checkpoint(eager=True)
+    accepted = fixed(accepted)
     accepted.write.mode("append").parquet(table_path(star_dir, table))
     return accepted

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from watchstar.operators import aggregates, analytics, dashboard, quality, tables
 from watchstar.sources.schemas import DASHBOARD_SNAPSHOT, QUALITY
+from watchstar.sources.storage import fixed
 from watchstar.sources.star import Star
 
 
 def write_dashboard_snapshot(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     """Write every dashboard panel as one long table to ``folder``; return it read back."""
     snapshot = dashboard.dashboard_snapshot(star)
-    snapshot.coalesce(1).write.mode("errorifexists").parquet(folder)
+    snapshot.repartition(1).write.mode("errorifexists").parquet(folder)
     return spark.read.schema(DASHBOARD_SNAPSHOT).parquet(folder)
 
 
@@ -30,14 +31,14 @@ def write_dashboard_panels_json(spark: SparkSession, star: Star, folder: str) ->
     snapshot_folder = os.path.join(folder, "snapshot")
     json_folder = os.path.join(folder, "panels")
     snapshot = write_dashboard_snapshot(spark, star, snapshot_folder)
-    dashboard.dashboard_panels(snapshot).coalesce(1).write.mode("errorifexists").json(json_folder)
+    dashboard.dashboard_panels(snapshot).repartition(1).write.mode("errorifexists").json(json_folder)
     schema = "panel STRING, metric STRING, labels ARRAY<STRING>, values ARRAY<DOUBLE>"
     return spark.read.schema(schema).json(json_folder)
 
 
 def write_quality_report(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     """Write the 49-rule quality table to ``folder``; return it read back."""
-    quality.quality_report(star).coalesce(1).write.mode("errorifexists").parquet(folder)
+    quality.quality_report(star).repartition(1).write.mode("errorifexists").parquet(folder)
     return spark.read.schema(QUALITY).parquet(folder)
 
 
@@ -60,7 +61,7 @@ def write_analytics_report(spark: SparkSession, star: Star, folder: str) -> Data
     written = []
     for name, query in analytics.ANALYTICAL_QUERIES.items():
         path = os.path.join(folder, name)
-        query(star, totals=totals).coalesce(1).write.mode("errorifexists").parquet(path)
+        query(star, totals=totals).write.mode("errorifexists").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "query STRING, path STRING, row_count BIGINT")
 
@@ -73,7 +74,7 @@ def write_view_checks(spark: SparkSession, star: Star, folder: str, on_error: st
     ``on_error='raise'`` nothing is written when any row is rejected. Returns
     view_id, accepted, reasons for every row, copies included.
     """
-    checked = quality.enforce_view_constraints(star).checkpoint(eager=True)
+    checked = fixed(quality.enforce_view_constraints(star))
     rejected = checked.where(~F.col("accepted"))
     if on_error == "raise":
         bad = rejected.count()

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +35,34 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     root = shared_root(spark)
     folder = os.path.join(root, "watchstar-runs", f"{job}-{uuid.uuid4().hex}")
     return folder
+
+
+def fixed(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and checkpointed in the shared folder."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders of the finished attempts under the folders that match ``pattern``, the first of each folder only."""
+    context = spark.sparkContext
+    marks = context._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "attempt-*", "_SUCCESS"))
+    found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks) or []
+    first: dict[str, str] = {}
+    for attempt in sorted(mark.getPath().getParent().toString() for mark in found):
+        first.setdefault(os.path.dirname(attempt), attempt)
+    return list(first.values())
+
+
+def write_once(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` under ``folder`` unless an earlier attempt finished; return the finished attempt's folder.
+
+    An attempt that stopped midway, even while its files were being published, is never read or
+    continued: the next one writes into a folder of its own.
+    """
+    done = finished_writes(rows.sparkSession, folder)
+    if done:
+        return done[0]
+    attempt = os.path.join(folder, f"attempt-{uuid.uuid4().hex}")
+    rows.write.parquet(attempt)
+    return attempt

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from watchstar.sources.storage import finished_writes, write_once
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,29 +43,18 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` finished (it leaves ``_SUCCESS``)."""
-    try:
-        spark.read.text(os.path.join(folder, "_SUCCESS"))
-    except AnalysisException:
-        return False
-    return True
-
-
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=<id>`` unless already committed."""
-    target = os.path.join(folder, f"batch_id={batch_id}")
-    if not committed(df.sparkSession, target):
-        df.write.mode("append").parquet(target)
+    write_once(df, os.path.join(folder, f"batch_id={batch_id}"))
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All committed batch outputs in ``folder``, with their ``batch_id``; empty if none yet."""
     with_batch = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
-    try:
-        return spark.read.schema(with_batch).parquet(folder)
-    except AnalysisException:
+    finished = finished_writes(spark, os.path.join(folder, "batch_id=*"))
+    if not finished:
         return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).option("basePath", folder).parquet(*finished)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:

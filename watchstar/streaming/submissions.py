@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstar.operators.submissions import parse_submissions
 from watchstar.plans.ingest import REPORT_COLUMNS, apply_plan, plan_submissions, store_plan
 from watchstar.sources.schemas import CLEAN_SUBMISSIONS, SUBMISSIONS
+from watchstar.sources.storage import finished_writes, fixed
 from watchstar.streaming.sinks import read_batches, use_rocksdb_state, write_batch_once
 
 
@@ -92,7 +92,7 @@ def ingest_submissions_stream(
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         # Fix the batch's rows once: the plan below reads them several times.
-        batch = batch.checkpoint(eager=True)
+        batch = fixed(batch)
         plan_dir = os.path.join(work_dir, "plans", f"batch_id={batch_id}")
         plan = store_plan(spark, plan_submissions(spark, star_dir, batch), plan_dir)
         quarantine = os.path.join(work_dir, "quarantine", f"batch_id={batch_id}")
@@ -106,9 +106,8 @@ def ingest_submissions_stream(
 
 def ingest_stream_report(spark: SparkSession, work_dir: str) -> DataFrame:
     """submission_id, status, user_id, view_id, reasons of every submission ingested so far."""
-    plans = os.path.join(work_dir, "plans")
-    try:
-        return spark.read.parquet(plans).select(*REPORT_COLUMNS)
-    except AnalysisException:
-        schema = "submission_id BIGINT, status STRING, user_id BIGINT, view_id BIGINT, reasons ARRAY<STRING>"
-        return spark.createDataFrame([], schema)
+    finished = finished_writes(spark, os.path.join(work_dir, "plans", "batch_id=*"))
+    if finished:
+        return spark.read.parquet(*finished).select(*REPORT_COLUMNS)
+    schema = "submission_id BIGINT, status STRING, user_id BIGINT, view_id BIGINT, reasons ARRAY<STRING>"
+    return spark.createDataFrame([], schema)
