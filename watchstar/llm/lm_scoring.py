@@ -75,7 +75,8 @@ def score_domain(docs: DataFrame, targets: DataFrame) -> DataFrame:
     nothing of the target, and the difference only reflects the background. Ids may repeat or be null.
     """
     chosen = targets.select(F.col("doc_id").alias("_id")).distinct().withColumn("is_target", F.lit(True))
-    marked = docs.join(chosen, docs["doc_id"] == chosen["_id"], "left").select(docs["text"], F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    # Targets grow with the corpus, so they are merged by id and not broadcast, at any size.
+    marked = docs.join(chosen.hint("merge"), docs["doc_id"] == chosen["_id"], "left").select(docs["text"], F.coalesce("is_target", F.lit(False)).alias("is_target"))
     counts = count_grams(marked).toArrow()
     gram = counts["gram"].to_numpy()
     target, background = counts["target"].to_numpy().astype(float), counts["background"].to_numpy().astype(float)
