@@ -3,7 +3,8 @@
 Each page becomes one record. Pages with equal payloads are stored once: the one
 with the smallest id as a response, the others as revisits that refer to it.
 Spark's text writer makes the archive files, with the record separator as its
-line end, so they go to any store that Spark can write.
+line end, so they go to any store that Spark can write. They are compressed as a
+whole; offsets in the index count uncompressed bytes.
 
 The index is built from the archives alone. Every archive gives runs of captures
 sorted by URL key and time. The key range is cut at quantiles taken from all
@@ -15,6 +16,7 @@ follow each other, so together they are one globally ordered capture history.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from bisect import bisect_left
@@ -94,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = "1970-01-01
             yield pa.RecordBatch.from_arrays([pa.array([record(page) for page in batch.to_pylist()], pa.string())], ["value"])
 
     records = rows.mapInArrow(write, "value string")
-    records.write.option("lineSep", END * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.write.option("lineSep", END * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
 
 
 def records_in(archive: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
@@ -171,7 +173,7 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(*batch.columns):
                 name = path.as_py().rpartition("/")[2]
-                run = sorted((capture(name, *found) for found in records_in(content.as_py())), key=order)
+                run = sorted((capture(name, *found) for found in records_in(gzip.decompress(content.as_py()))), key=order)
                 if run:
                     yield pa.RecordBatch.from_arrays([pa.array([run], pa.list_(kind))], ["run"])
 
