@@ -23,9 +23,10 @@ def in_parts(spark, source, folder):
     return folder
 
 
-def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+def test_streams_read_tables_stored_as_files_or_folders(spark, small_dir, scratch):
     folder = in_parts(spark, small_dir, scratch)
-    assert jobs.kpi_totals_stream(spark, folder).first() == jobs.kpi_totals(spark, small_dir).first()
+    for stored in (small_dir, folder):
+        assert jobs.kpi_totals_stream(spark, stored).first() == jobs.kpi_totals(spark, small_dir).first()
     assert jobs.clean_submissions_stream(spark, folder).count() == jobs.clean_submissions(spark, small_dir).count()
 
 

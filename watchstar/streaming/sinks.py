@@ -34,13 +34,15 @@ def file_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming read of the Parquet files landing in ``folder``, oldest file first."""
+    """A streaming read of the Parquet files landing in ``folder``, oldest file first; it may also be a single file."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder; as a pattern that matches only itself it may be a file too.
+    path = folder.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
