@@ -2,9 +2,8 @@
 
 These are the weights a load-test generator draws with: an account's weight
 falls as one over its position and rises with its plan, a title's weight is
-one over its position in a seeded shuffle of the catalogue (so the hit is not
-always the first title), and a day's weight grows over the calendar and is
-higher on weekends. Positions come from distributed numbering, never a
+one over its position in a seeded shuffle of the catalogue, and a day's weight
+grows over the calendar and is higher on weekends. Positions come from distributed numbering, never a
 single-partition window.
 """
 
