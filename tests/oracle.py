@@ -8,6 +8,7 @@ import os
 import duckdb
 
 TABLES = ("fact_view", "dim_user", "dim_title", "dim_device", "dim_date", "submissions")
+INCOMING = ("incoming_view", "incoming_user", "incoming_title", "incoming_device", "incoming_date")
 
 
 def duck_rows(folder: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:

@@ -332,7 +332,9 @@ def with_repeated_keys(
     for key in keys:
         dup = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
         if stored is not None:
-            dup = dup.unionByName(stored.where(F.col(key).isNotNull()).select(key)).distinct()
+            # Only stored keys that the rows bring, so this is never larger than the rows.
+            taken = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
+            dup = dup.unionByName(taken).distinct()
         # Materialise the repeats once: the size check and the join both read them.
         dup = fixed(dup.withColumn(f"_dup_{key}", F.lit(True)))
         out = dimension_join(out, dup, key, "left", hot).withColumn(
@@ -388,18 +390,29 @@ SELECT view_id, len(reasons) = 0 AS accepted, reasons FROM r
 """
 
 
-def check_rows(star: Star, table: str, rows: DataFrame, against_stored: bool = True) -> DataFrame:
+# The surrogate key of each star table.
+TABLE_KEYS = {
+    "dim_user": "user_id", "dim_title": "title_id", "dim_device": "device_id", "dim_date": "date_id", "fact_view": "view_id",
+}
+
+
+def check_rows(
+    star: Star, table: str, rows: DataFrame, against_stored: bool = True, new_keys: bool = False
+) -> DataFrame:
     """Incoming ``rows`` of ``table`` with ``reasons``: every table rule they break, sorted.
 
     Rules: required columns, value domains, unique keys (a key repeated within
     the rows, or, with ``against_stored``, already present in the stored table)
-    and, for views, foreign keys.
+    and, for views, foreign keys. With ``new_keys`` the rows are about to get new
+    surrogate keys, so the rules of that column do not apply and it may be missing.
     """
     c = F.col
-    keys = list(UNIQUE_KEYS[table])
+    replaced = TABLE_KEYS[table] if new_keys else None
+    keys = [key for key in UNIQUE_KEYS[table] if key != replaced]
     fks = list(FOREIGN_KEYS) if table == "fact_view" else []
     hot = HotKeys(rows, keys + fks)
-    flags = [(f"not_null:{col}", c(col).isNull()) for col in NOT_NULL_COLUMNS[table]]
+    rows = with_spread(rows)
+    flags = [(f"not_null:{col}", c(col).isNull()) for col in NOT_NULL_COLUMNS[table] if col != replaced]
     flags += [(rule, ~pred) for rule, pred in domain_rules().get(table, {}).items()]
     stored = getattr(star, table) if against_stored else None
     flagged = with_repeated_keys(rows, keys, hot, stored)
@@ -408,7 +421,43 @@ def check_rows(star: Star, table: str, rows: DataFrame, against_stored: bool = T
         flagged = with_missing_parents(flagged, star, hot)
         flags += [(f"fk:{key}", c(f"missing_{key}")) for key in fks]
     helpers = [col for col in flagged.columns if col.startswith(("repeated_", "missing_"))]
-    return flagged.withColumn("reasons", sorted_names(*flags)).drop(*helpers)
+    return flagged.withColumn("reasons", sorted_names(*flags)).drop(*helpers, SPREAD)
+
+
+def _row_check_sql(table: str, incoming: str, new_keys: bool = False) -> str:
+    """row_id and reasons of every row of ``incoming``, in DuckDB's SQL."""
+    replaced = TABLE_KEYS[table] if new_keys else None
+    flags = {rule: sql for rule, sql in _rule_flags(table).items() if rule != f"not_null:{replaced}"}
+    for key in UNIQUE_KEYS[table]:
+        if key != replaced:
+            stored = f"{key} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)"
+            flags[f"unique:{key}"] = f"{key} IS NOT NULL AND ({stored} OR count(*) OVER (PARTITION BY {key}) > 1)"
+    for key, parent in FOREIGN_KEYS.items() if table == "fact_view" else ():
+        flags[f"fk:{key}"] = f"{key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)"
+    cases = ", ".join(f"CASE WHEN {sql} THEN '{rule}' END" for rule, sql in flags.items())
+    return f"SELECT row_id, list_sort(list_filter([{cases}], lambda x: x IS NOT NULL)) AS reasons FROM {incoming}"
+
+
+# The batch of rows offered to each star table.
+INCOMING_TABLES = {
+    "dim_user": "incoming_user",
+    "dim_title": "incoming_title",
+    "dim_device": "incoming_device",
+    "dim_date": "incoming_date",
+    "fact_view": "incoming_view",
+}
+
+ENFORCE_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, row_id, len(reasons) = 0 AS accepted, reasons FROM ({_row_check_sql(table, incoming)})"
+    for table, incoming in INCOMING_TABLES.items()
+)
+
+LOAD_INCOMING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, row_id, CAST(row_number() OVER (ORDER BY row_id) "
+    f"+ (SELECT coalesce(max({TABLE_KEYS[table]}), 0) FROM {table}) AS BIGINT) AS new_id "
+    f"FROM ({_row_check_sql(table, incoming, new_keys=True)}) WHERE len(reasons) = 0"
+    for table, incoming in INCOMING_TABLES.items()
+)
 
 
 class ConstraintViolation(ValueError):
@@ -416,7 +465,7 @@ class ConstraintViolation(ValueError):
 
 
 def enforce_constraints(
-    star: Star, table: str, rows: DataFrame, on_error: str = "raise"
+    star: Star, table: str, rows: DataFrame, on_error: str = "raise", new_keys: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) incoming rows of ``table``; rejected rows carry ``reasons``.
 
@@ -424,7 +473,7 @@ def enforce_constraints(
     so a caller writes nothing; ``'quarantine'`` returns both parts. The checked
     rows are checkpointed once so both parts and the count describe the same rows.
     """
-    checked = fixed(check_rows(star, table, rows))
+    checked = fixed(check_rows(star, table, rows, new_keys=new_keys))
     rejected = checked.where(F.size("reasons") > 0)
     if on_error == "raise":
         bad = rejected.count()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchstar.operators import (
     aggregates,
     analytics,
+    audience,
     dashboard,
     ingest,
     lookups,
@@ -26,9 +27,9 @@ from watchstar.operators import (
     tables,
     weights,
 )
-from watchstar.plans import load, reports
+from watchstar.plans import load, repair, reports
 from watchstar.sources.schemas import FACT_VIEW, SUBMISSIONS
-from watchstar.sources.star import read_star, read_submissions, table_path
+from watchstar.sources.star import read_incoming, read_star, read_submissions, table_path
 from watchstar.sources.storage import new_run_folder
 from watchstar.streaming import submissions as stream_submissions
 from watchstar.streaming import views as stream_views
@@ -389,3 +390,34 @@ def title_recommendations(spark: SparkSession, star_dir: str) -> DataFrame:
 def rating_prediction(spark: SparkSession, star_dir: str) -> DataFrame:
     """Predicted ratings for unrated and held-out views."""
     return recommend.rating_prediction(read_star(spark, star_dir))
+
+
+def incoming_rows(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
+    """The batch of rows offered to each star table, by table."""
+    return {table: read_incoming(spark, star_dir, table, name) for table, name in quality.INCOMING_TABLES.items()}
+
+
+def enforce_constraints(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Which incoming rows break which table rules; accepted and quarantined rows are written."""
+    folder = new_run_folder(spark, "enforce_constraints")
+    return reports.write_incoming_checks(spark, read_star(spark, star_dir), incoming_rows(spark, star_dir), folder)
+
+
+def repair_star(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A repaired copy of the star that keeps every table rule, in a new folder; return its views."""
+    return repair.repair_star(spark, read_star(spark, star_dir), new_run_folder(spark, "repair_star"))
+
+
+def retention_cohorts(spark: SparkSession, star_dir: str) -> DataFrame:
+    """How many accounts of each sign-up month still watch months later."""
+    return audience.retention_cohorts(read_star(spark, star_dir))
+
+
+def churn_prediction(spark: SparkSession, star_dir: str) -> DataFrame:
+    """How likely each account is to watch nothing next month, with a backtest on the latest month."""
+    return audience.churn_prediction(read_star(spark, star_dir))
+
+
+def related_titles(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The ten titles whose audiences overlap most with each title's own."""
+    return audience.related_titles(read_star(spark, star_dir), k=10)

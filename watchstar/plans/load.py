@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstar.functions.text import sorted_names
 from watchstar.operators.ids import assign_ids
-from watchstar.operators.quality import FOREIGN_KEYS, enforce_constraints, with_missing_parents
+from watchstar.operators.quality import FOREIGN_KEYS, TABLE_KEYS, enforce_constraints, with_missing_parents
 from watchstar.sources.schemas import FACT_VIEW, STAR_SCHEMAS
 from watchstar.sources.storage import fixed
 from watchstar.sources.star import Star, read_star, table_path
@@ -103,10 +104,6 @@ def load_all_views(spark: SparkSession, star: Star, run_dir: str) -> DataFrame:
     return result.loaded
 
 
-# The surrogate key of each star table.
-TABLE_KEYS = {"dim_user": "user_id", "dim_title": "title_id", "dim_device": "device_id", "fact_view": "view_id"}
-
-
 def load_table(
     spark: SparkSession,
     star_dir: str,
@@ -114,29 +111,39 @@ def load_table(
     rows: DataFrame,
     on_error: str = "raise",
     quarantine_dir: str | None = None,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
-    """Bulk insert ``rows`` into ``star_dir/<table>``: new ids, every rule, then append.
+    """Bulk insert ``rows`` into ``star_dir/<table>``: check every rule, give new ids, append.
 
-    Ids continue after the largest stored id, in the order of the incoming
-    columns (the calendar keeps its own ``yyyymmdd`` keys). Rows are checked
-    against the stored tables; with ``on_error='raise'`` nothing is written if
-    any row breaks a rule, with ``'quarantine'`` the rejects go to
-    ``quarantine_dir``. Returns the appended rows.
+    Accepted rows get ids without gaps after the largest stored one, in the order of
+    ``order_by`` (by default that of the table's columns); a key that rows bring is
+    ignored. Rows are checked against the stored tables; with ``on_error='raise'``
+    nothing is written if any row breaks a rule, with ``'quarantine'`` the rejects go
+    to ``quarantine_dir``. Returns the appended rows, with any further columns they had.
     """
     if on_error == "quarantine" and quarantine_dir is None:
         raise ValueError("a quarantine needs a folder: pass quarantine_dir")
     star = read_star(spark, star_dir)
-    columns = STAR_SCHEMAS[table].fieldNames()
-    key = TABLE_KEYS.get(table)
-    incoming = rows
-    if key is not None:
-        start = getattr(star, table).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-        others = [c for c in columns if c != key and c in rows.columns]
-        incoming = assign_ids(rows.drop(key) if key in rows.columns else rows, key, others, start_after=start)
-    incoming = incoming.select(*columns)
-    accepted, rejected = enforce_constraints(star, table, incoming, on_error)
+    columns, key = STAR_SCHEMAS[table].fieldNames(), TABLE_KEYS[table]
+    accepted, rejected = enforce_constraints(star, table, rows.drop(key), on_error, new_keys=True)
     if quarantine_dir is not None:
         rejected.write.mode("errorifexists").parquet(quarantine_dir)
-    accepted = fixed(accepted)
-    accepted.write.mode("append").parquet(table_path(star_dir, table))
+    top = getattr(star, table).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    accepted = fixed(assign_ids(accepted, key, order_by or [c for c in columns if c != key], start_after=top))
+    accepted.select(*columns).write.mode("append").parquet(table_path(star_dir, table))
     return accepted
+
+
+def load_incoming(spark: SparkSession, star_dir: str, incoming: dict[str, DataFrame], quarantine_dir: str) -> DataFrame:
+    """Load the batches of ``incoming`` (row_id and the columns of each star table) into ``star_dir``.
+
+    Every batch is checked against the star as stored before any of them: views go
+    first, so they cannot refer to rows that are only arriving. Rejects go to
+    ``quarantine_dir/<table>``. Returns table_name, row_id, new_id of the loaded rows.
+    """
+    loaded = []
+    for table in sorted(incoming, key=lambda name: name != "fact_view"):
+        folder = os.path.join(quarantine_dir, table)
+        rows = load_table(spark, star_dir, table, incoming[table], "quarantine", folder, order_by=["row_id"])
+        loaded.append(rows.select(F.lit(table).alias("table_name"), "row_id", F.col(TABLE_KEYS[table]).alias("new_id")))
+    return reduce(DataFrame.unionByName, loaded)

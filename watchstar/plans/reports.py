@@ -9,6 +9,7 @@ to retry.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from watchstar.operators import aggregates, analytics, dashboard, quality, tables
 from watchstar.sources.schemas import DASHBOARD_SNAPSHOT, QUALITY
 from watchstar.sources.storage import fixed
-from watchstar.sources.star import Star
+from watchstar.sources.star import Star, table_path
 
 
 def write_dashboard_snapshot(spark: SparkSession, star: Star, folder: str) -> DataFrame:
@@ -88,3 +89,31 @@ def write_view_checks(spark: SparkSession, star: Star, folder: str, on_error: st
     )
     rejected.select(*fact_columns, "reasons").write.mode("errorifexists").parquet(os.path.join(folder, "quarantine"))
     return checked.select("view_id", "accepted", "reasons")
+
+
+def write_incoming_checks(
+    spark: SparkSession, star: Star, incoming: dict[str, DataFrame], folder: str, on_error: str = "quarantine"
+) -> DataFrame:
+    """Check the rows offered to each star table (row_id and its columns) by every table rule.
+
+    ``folder/<table>.parquet`` gets the rows with their ``reasons``, written once and split into
+    ``accepted=true`` and, as the quarantine, ``accepted=false``. With ``on_error='raise'``
+    nothing is written when any row is rejected. Returns table_name, row_id, accepted, reasons.
+    """
+    if on_error not in ("raise", "quarantine"):
+        raise ValueError("on_error must be 'raise' or 'quarantine'")
+    checked = {
+        table: quality.check_rows(star, table, rows).withColumn("accepted", F.size("reasons") == 0)
+        for table, rows in incoming.items()
+    }
+    if on_error == "raise":
+        broken = [table for table, rows in checked.items() if not rows.where(~F.col("accepted")).isEmpty()]
+        if broken:
+            raise quality.ConstraintViolation(f"rows for {', '.join(broken)} break a table rule; nothing was written")
+    results = []
+    for table, rows in checked.items():
+        path = table_path(folder, table)
+        rows.write.partitionBy("accepted").parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        results.append(stored.select(F.lit(table).alias("table_name"), "row_id", "accepted", "reasons"))
+    return reduce(DataFrame.unionByName, results)

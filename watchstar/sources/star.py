@@ -12,7 +12,8 @@ import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from watchstar.sources.schemas import ALL_SCHEMAS, STAR_SCHEMAS, SUBMISSIONS
 
@@ -60,6 +61,18 @@ def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "submissions", SUBMISSIONS)
 
 
+def read_incoming(spark: SparkSession, folder: str, table: str, name: str) -> DataFrame:
+    """The rows of ``folder/<name>`` offered to the star table ``table``: row_id and its columns.
+
+    They come from no entry form, so their submission_id is NULL.
+    """
+    columns = [field for field in STAR_SCHEMAS[table] if field.name != "submission_id"]
+    rows = read_table(spark, folder, name, StructType([StructField("row_id", LongType()), *columns]))
+    if "submission_id" in STAR_SCHEMAS[table].names:
+        rows = rows.withColumn("submission_id", F.lit(None).cast("bigint"))
+    return rows
+
+
 def write_table(df: DataFrame, folder: str, table: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as ``<folder>/<table>.parquet`` and return the path."""
     path = table_path(folder, table)
