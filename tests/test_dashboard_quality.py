@@ -126,10 +126,10 @@ def test_enforce_view_constraints(spark, odd_dir):
 def test_view_checks_quarantine_or_write_nothing(spark, odd_dir, scratch):
     star = read_star(spark, odd_dir)
     result = reports.write_view_checks(spark, star, os.path.join(scratch, "q"))
-    accepted = spark.read.parquet(os.path.join(scratch, "q", "accepted"))
-    quarantine = spark.read.parquet(os.path.join(scratch, "q", "quarantine"))
+    accepted = spark.read.parquet(os.path.join(scratch, "q", "accepted=true"))
+    quarantine = spark.read.parquet(os.path.join(scratch, "q", "accepted=false"))
     assert accepted.count() + quarantine.count() == star.fact_view.count() == result.count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     with pytest.raises(quality.ConstraintViolation):
         reports.write_view_checks(spark, star, os.path.join(scratch, "r"), on_error="raise")
-    assert not os.path.exists(os.path.join(scratch, "r", "accepted"))
+    assert not os.path.exists(os.path.join(scratch, "r"))

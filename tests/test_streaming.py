@@ -13,6 +13,7 @@ from watchstar.operators import submissions as subs_ops
 from watchstar.plans import ingest as ingest_job
 from watchstar.sources.schemas import FACT_VIEW, SUBMISSIONS
 from watchstar.sources.star import read_star, read_submissions
+from watchstar.streaming import sinks
 from watchstar.streaming import submissions as stream_subs
 from watchstar.streaming import views as stream_views
 from watchstar.streaming.sinks import file_stream
@@ -56,6 +57,18 @@ def test_view_streams_survive_restart(spark, odd_dir, scratch):
     _same(stream_views.views_by_device_result(spark, out("devices")), dashboard.views_by_device(star))
 
 
+def test_old_batches_are_not_needed_again(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "WHOLE_EVERY", 2)
+    landing, out, star = os.path.join(scratch, "landing"), os.path.join(scratch, "out"), read_star(spark, odd_dir)
+    _land(pq.read_table(os.path.join(odd_dir, "fact_view.parquet")), landing, 5, 0, 5)
+    stream = file_stream(spark, landing, FACT_VIEW, max_files_per_trigger=1)
+    stream_views.title_counts_stream(stream, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert len(os.listdir(out)) == 5
+    current = sinks.read_current(spark, out, stream_views.TITLE_COUNTS, ["title_id"])
+    _same(current, star.fact_view.groupBy("title_id").count())
+    assert not any("batch_id=3" in path for path in current.inputFiles())
+
+
 def test_empty_view_stream_reports_empty_totals(spark, scratch):
     landing = os.path.join(scratch, "empty")
     os.makedirs(landing)

@@ -61,18 +61,17 @@ def load_views(
     on_error: str = "quarantine",
 ) -> LoadResult:
     """Write accepted rows with new ids 1, 2, ... to ``target_dir``; rejects to ``quarantine_dir``."""
-    checked = fixed(check_incoming(rows, star))
+    checked = check_incoming(rows, star)
     rejected = checked.where(F.size("reasons") > 0)
-    bad = rejected.count()
-    if bad and on_error == "raise":
-        raise RejectedRows(f"{bad} incoming view rows break a table rule; nothing was written")
+    if on_error == "raise" and not rejected.isEmpty():
+        raise RejectedRows("incoming view rows break a table rule; nothing was written")
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
     renumbered = assign_ids(
         accepted.withColumnRenamed("view_id", "old_view_id"), "view_id", ["old_view_id", *_ORDER[1:]]
     )
     renumbered.select(*FACT_VIEW.fieldNames()).write.mode("errorifexists").parquet(target_dir)
     rejected.write.mode("errorifexists").parquet(quarantine_dir)
-    return LoadResult(spark.read.schema(FACT_VIEW).parquet(target_dir), bad)
+    return LoadResult(spark.read.schema(FACT_VIEW).parquet(target_dir), spark.read.parquet(quarantine_dir).count())
 
 
 LOAD_VIEWS_SQL = """

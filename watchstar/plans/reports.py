@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from watchstar.operators import aggregates, analytics, dashboard, quality, tables
 from watchstar.sources.schemas import DASHBOARD_SNAPSHOT, QUALITY
-from watchstar.sources.storage import fixed
 from watchstar.sources.star import Star, table_path
 
 
@@ -68,27 +67,20 @@ def write_analytics_report(spark: SparkSession, star: Star, folder: str) -> Data
 
 
 def write_view_checks(spark: SparkSession, star: Star, folder: str, on_error: str = "quarantine") -> DataFrame:
-    """Check every view row; write accepted rows and quarantine rejected ones with their reasons.
+    """Check every view row and write it once, with its ``reasons``.
 
-    ``folder/accepted`` gets the accepted rows with the fact schema and
-    ``folder/quarantine`` the rejected rows plus ``reasons``. With
-    ``on_error='raise'`` nothing is written when any row is rejected. Returns
-    view_id, accepted, reasons for every row, copies included.
+    ``folder/accepted=true`` gets the accepted rows and ``folder/accepted=false``, the quarantine,
+    the rejected ones. With ``on_error='raise'`` nothing is written when any row is rejected.
+    Returns view_id, accepted, reasons for every row, copies included.
     """
-    checked = fixed(quality.enforce_view_constraints(star))
-    rejected = checked.where(~F.col("accepted"))
+    checked = quality.enforce_view_constraints(star)
     if on_error == "raise":
-        bad = rejected.count()
-        if bad:
-            raise quality.ConstraintViolation(f"{bad} view rows break a table rule; nothing was written")
+        if not checked.where(~F.col("accepted")).isEmpty():
+            raise quality.ConstraintViolation("view rows break a table rule; nothing was written")
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'raise' or 'quarantine'")
-    fact_columns = star.fact_view.columns
-    checked.where(F.col("accepted")).select(*fact_columns).write.mode("errorifexists").parquet(
-        os.path.join(folder, "accepted")
-    )
-    rejected.select(*fact_columns, "reasons").write.mode("errorifexists").parquet(os.path.join(folder, "quarantine"))
-    return checked.select("view_id", "accepted", "reasons")
+    checked.write.partitionBy("accepted").parquet(folder)
+    return spark.read.schema(checked.schema).parquet(folder).select("view_id", "accepted", "reasons")
 
 
 def write_incoming_checks(

@@ -45,15 +45,19 @@ def file_stream(
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``folder/batch_id=<id>`` unless already committed."""
-    write_once(df, os.path.join(folder, f"batch_id={batch_id}"))
+def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write one micro-batch's rows under ``folder/batch_id=<id>`` unless already committed; return where they are."""
+    return write_once(df, os.path.join(folder, f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All committed batch outputs in ``folder``, with their ``batch_id``; empty if none yet."""
+def _batch_id(path: str) -> int:
+    return int(path.rpartition("batch_id=")[2].partition("/")[0])
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType, since: int = 0) -> DataFrame:
+    """All committed batch outputs in ``folder`` from batch ``since`` on, with their ``batch_id``; empty if none yet."""
     with_batch = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
-    finished = finished_writes(spark, os.path.join(folder, "batch_id=*"))
+    finished = [path for path in finished_writes(spark, os.path.join(folder, "batch_id=*")) if _batch_id(path) >= since]
     if not finished:
         return spark.createDataFrame([], with_batch)
     return spark.read.schema(with_batch).option("basePath", folder).parquet(*finished)
@@ -63,3 +67,22 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The most recent published row of each key (the one with the largest batch id)."""
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return changes.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch_id")
+
+
+# Every so-many-th batch publishes all groups, not only the changed ones, so readers need nothing older.
+WHOLE_EVERY = 20
+
+
+def publish_changes(batch: DataFrame, folder: str, batch_id: int, keys: list[str]) -> None:
+    """Write the groups that changed in a micro-batch; now and then, all groups as they are now."""
+    if batch_id and batch_id % WHOLE_EVERY == 0:
+        before = read_batches(batch.sparkSession, folder, batch.schema, since=batch_id - WHOLE_EVERY)
+        before = before.where(F.col("batch_id") < batch_id)
+        batch = latest_per_key(before.unionByName(batch.withColumn("batch_id", F.lit(batch_id))), keys)
+    write_batch_once(batch, folder, batch_id)
+
+
+def read_current(spark: SparkSession, folder: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Every group as last published by ``publish_changes``."""
+    newest = max(map(_batch_id, finished_writes(spark, os.path.join(folder, "batch_id=*"))), default=0)
+    return latest_per_key(read_batches(spark, folder, schema, since=newest - newest % WHOLE_EVERY), keys)

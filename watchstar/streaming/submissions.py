@@ -1,11 +1,10 @@
 """Entry-form submissions processed continuously as they arrive.
 
 Submissions land as Parquet files in arrival order. A submission id is handled
-once, from its first-arriving row: a per-id flag in the checkpointed state store
-(RocksDB, on local disk) remembers every id already emitted, so a copy or a
-resend that arrives later, however late, is dropped, also after a restart.
-Nothing is dropped for lateness. Each micro-batch's output is written exactly
-once per batch id.
+once, from its first-arriving row: ids that earlier batches published are left
+out, so a copy or a resend that arrives later, however late, is dropped, also
+after a restart. Nothing is dropped for lateness. Each micro-batch's output is
+written exactly once per batch id.
 """
 
 from __future__ import annotations
@@ -14,59 +13,42 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from watchstar.operators.submissions import parse_submissions
+from watchstar.operators.submissions import distinct_submissions, parse_submissions
 from watchstar.plans.ingest import REPORT_COLUMNS, apply_plan, plan_submissions, store_plan
 from watchstar.sources.schemas import CLEAN_SUBMISSIONS, SUBMISSIONS
 from watchstar.sources.storage import finished_writes, fixed
-from watchstar.streaming.sinks import read_batches, use_rocksdb_state, write_batch_once
-
-
-def _earliest_unseen(key, batches, state):
-    """The earliest-received row of a submission id never emitted before, else nothing."""
-    if state.exists:
-        return
-    best = None
-    for rows in batches:
-        first = rows.sort_values("received_at", kind="stable").head(1)
-        if best is None or first["received_at"].iloc[0] < best["received_at"].iloc[0]:
-            best = first
-    state.update((True,))
-    if best is not None:
-        yield best
-
-
-def first_arrivals(submissions: DataFrame) -> DataFrame:
-    """The stream of submissions, each id once: its earliest-received row.
-
-    Spark's built-in streaming deduplication keeps an arbitrary row of a batch,
-    and copies of one id may differ, so the choice is made per id by a small
-    stateful function: it keeps one flag per id in the state store and, the
-    first time an id shows up, emits that batch's earliest row of it.
+from watchstar.streaming.sinks import read_batches, write_batch_once
+
+
+def first_arrivals(batch: DataFrame, batch_id: int, published: str) -> DataFrame:
+    """The earliest-received row of each submission id of ``batch`` that no earlier batch published.
+
+    Spark's streaming deduplication keeps an arbitrary row of a batch, and copies of one id may
+    differ. So the choice is made here, and ids are looked up in what the earlier batches
+    wrote to ``published``, within the batch's own id range: Parquet statistics skip the rest.
     """
-    use_rocksdb_state(submissions.sparkSession)
-    return submissions.groupBy("submission_id").applyInPandasWithState(
-        _earliest_unseen,
-        outputStructType=SUBMISSIONS,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
+    firsts = distinct_submissions(batch).select(*batch.columns)
+    bounds = batch.agg(F.min("submission_id").alias("lo"), F.max("submission_id").alias("hi")).first()
+    ids = StructType([SUBMISSIONS["submission_id"]])
+    known = read_batches(batch.sparkSession, published, ids).where(F.col("batch_id") < batch_id)
+    known = known.where(F.col("submission_id").between(bounds["lo"], bounds["hi"]))
+    return firsts.join(known.select("submission_id"), "submission_id", "left_anti")
 
 
 def clean_submissions_stream(
     submissions: DataFrame, out_dir: str, quarantine_dir: str, checkpoint_dir: str, available_now: bool = True
 ):
     """Validate each new submission once; rows with errors also go to the quarantine."""
-    cleaned = parse_submissions(first_arrivals(submissions))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch_once(batch, out_dir, batch_id)
-        write_batch_once(batch.where(F.size("errors") > 0), quarantine_dir, batch_id)
-        batch.unpersist()
+        cleaned = parse_submissions(first_arrivals(batch, batch_id, out_dir))
+        written = write_batch_once(cleaned, out_dir, batch_id)
+        stored = batch.sparkSession.read.schema(CLEAN_SUBMISSIONS).parquet(written)
+        write_batch_once(stored.where(F.size("errors") > 0), quarantine_dir, batch_id)
 
-    writer = cleaned.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+    writer = submissions.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -88,17 +70,17 @@ def ingest_submissions_stream(
     and days are appended before the views that use them.
     """
     spark = submissions.sparkSession
-    firsts = first_arrivals(submissions)
+    plans = os.path.join(work_dir, "plans")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         # Fix the batch's rows once: the plan below reads them several times.
-        batch = fixed(batch)
-        plan_dir = os.path.join(work_dir, "plans", f"batch_id={batch_id}")
+        batch = fixed(first_arrivals(batch, batch_id, plans))
+        plan_dir = os.path.join(plans, f"batch_id={batch_id}")
         plan = store_plan(spark, plan_submissions(spark, star_dir, batch), plan_dir)
         quarantine = os.path.join(work_dir, "quarantine", f"batch_id={batch_id}")
         apply_plan(spark, plan, star_dir, quarantine)
 
-    writer = firsts.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest_batch)
+    writer = submissions.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
