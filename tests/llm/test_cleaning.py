@@ -102,6 +102,17 @@ def test_near_copies_match_all_pairs(docs, part_texts):
     assert ids_of(found, "doc_id", "class_size", "class_id") == sorted(expected, key=repr)
 
 
+def test_chains_of_near_copies_stay_whole_across_parts(spark):
+    # Made-up chains: windows over random words, of which only neighbours are 0.8 alike.
+    rng = random.Random(2)
+    rows = []
+    for chain in range(6):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(500)]
+        rows += [(100 * chain + k, " ".join(words[10 * k : 10 * k + 100])) for k in range(40)]
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), part_texts=4).collect()
+    assert {(r["doc_id"] // 100 * 100, r["class_id"], r["class_size"]) for r in found} == {(100 * c, 100 * c, 40) for c in range(6)}
+
+
 def test_near_copies_on_stored_documents(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
     labels = brute_classes([r["text"] for r in rows])

@@ -18,7 +18,7 @@ least 0.8. The steps:
    not reached yet; no list of all pairs is made. A large group is dealt out in
    parts of bounded size. The texts that reached others stand for their part,
    and all such leaders of the group are then compared with each other, again
-   in parts.
+   in parts. Last come texts that share a bucket with one of another class.
 """
 
 from __future__ import annotations
@@ -176,6 +176,21 @@ def compare(groups: DataFrame, by: list[str], words: int, similarity: float) ->
     return groups.groupBy(*by).applyInPandas(run, "node bigint, reached_from bigint")
 
 
+def compare_across(texts: DataFrame, words: int, similarity: float, part_texts: int) -> DataFrame:
+    """``compare`` for all ``texts`` (component, node, text) of each component, dealt into parts in which every two meet."""
+    held = texts.groupBy("component").agg(F.ceil(2 * F.count(F.lit(1)) / part_texts).alias("decks"))
+    deck = F.pmod(F.xxhash64("node", F.lit(1)), F.col("decks"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("decks") - 1))
+    dealt = texts.join(held, "component").withColumn("deck", deck).withColumn("other", other)
+    dealt = dealt.withColumn("one", F.least("deck", "other")).withColumn("two", F.greatest("deck", "other"))
+    return compare(dealt, ["component", "one", "two"], words, similarity)
+
+
+def link_buckets(links: DataFrame) -> DataFrame:
+    """Each link (node, reached_from) as a bucket of its two nodes, for ``connected``."""
+    return links.select(F.explode(F.array("node", "reached_from")).alias("node"), F.xxhash64("node", "reached_from").alias("bucket"))
+
+
 def near_copies(
     docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS, part_texts: int = PART_TEXTS
 ) -> DataFrame:
@@ -203,18 +218,22 @@ def near_copies(
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.join(chosen, F.col("id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.text_key")))
     texts = stored(texts.select("node", "component", "part", "parts", "text"), "near-texts")
-    inside = stored(compare(texts, ["component", "part"], words, similarity), "near-links")
+    inside = stored(compare(texts, ["component", "part"], words, similarity), "near-parts")
     leaders = inside.select(F.col("reached_from").alias("node")).distinct()
-    large = texts.where("parts > 1").join(leaders, "node")
-    held = large.groupBy("component").agg(F.ceil(2 * F.count(F.lit(1)) / part_texts).alias("decks"))
-    deck = F.pmod(F.xxhash64("node", F.lit(1)), F.col("decks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("decks") - 1))
-    dealt = large.join(held, "component").withColumn("deck", deck).withColumn("other", other)
-    dealt = dealt.withColumn("one", F.least("deck", "other")).withColumn("two", F.greatest("deck", "other"))
-    across = compare(dealt, ["component", "one", "two"], words, similarity)
-    links = inside.unionByName(across).where("node != reached_from")
-    edges = links.select(F.explode(F.array("node", "reached_from")).alias("node"), F.xxhash64("node", "reached_from").alias("bucket"))
-    classes = connected(stored(edges, "near-edges"), "near-classes").withColumnRenamed("node", "same")
+    large = texts.where("parts > 1").drop("part", "parts")
+    across = compare_across(large.join(leaders, "node"), words, similarity, part_texts)
+    links = stored(inside.unionByName(across).where("node != reached_from"), "near-links")
+
+    # Two texts can be linked though their leaders are not. Such texts share a bucket but not yet a class.
+    divided = member.join(candidates.where("parts > 1").select("node"), "node")
+    so_far = connected(stored(link_buckets(links.join(divided.select("node").distinct(), "node")), "near-edges"), "near-classes")
+    divided = divided.join(so_far, "node", "left").join(leaders.withColumn("leads", F.lit(True)), "node", "left")
+    class_so_far = F.coalesce("component", "node")
+    apart = divided.groupBy("bucket").agg(F.min(class_so_far).alias("one"), F.max(class_so_far).alias("two"), F.count("leads").alias("leaders"), F.count(F.lit(1)).alias("texts"))
+    # Leaders have met each other, so a bucket of leaders alone has nothing left to find.
+    apart = divided.join(apart.where("one != two AND leaders < texts"), "bucket").select("node").distinct()
+    missed = compare_across(large.join(apart, "node"), words, similarity, part_texts).where("node != reached_from")
+    classes = connected(stored(link_buckets(links.unionByName(missed)), "near-edges"), "near-classes").withColumnRenamed("node", "same")
 
     named = prints.select("doc_id", "text_key", "same").join(classes, "same", "left")
     named = named.withColumn("component", F.coalesce("component", "same")).drop("same")
