@@ -27,6 +27,15 @@ def test_licences_by_sentence_sequences(spark):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_wrapped_and_single_line_licences_in_one_text(spark):
+    wrapped = licenses.SENTENCES["apache-header"].replace("(the", "\n(the").replace("except", "\nexcept")
+    table = "name | size\nsome | 12\n"
+    texts = [f"{wrapped}\n{table}Released under the MIT License.\n", f"{table}Released under the MIT License.\n{wrapped}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = [(r["doc_id"], r["licenses"], r["sentences"]) for r in licenses.scan(docs).orderBy("doc_id").collect()]
+    assert found == [(0, ["Apache-2.0", "MIT"], ["apache-header", "mit-released"]), (1, ["MIT", "Apache-2.0"], ["mit-released", "apache-header"])]
+
+
 def test_every_stated_licence_is_found(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     line = r"(?m)(Licensed under CC BY-NC 4\.0\.|General Public License, version 3\.|Apache License, Version 2\.0\.|under the MIT License\.)$"

@@ -103,18 +103,19 @@ def scan(docs: DataFrame) -> DataFrame:
     """Licences of ``docs`` (doc_id, text), one row for each document with a known sentence: doc_id, licenses, sentences.
 
     ``sentences`` holds the identifiers in order and ``licenses`` what the rules make of them, which can be nothing.
-    A licence may be wrapped over lines, or stand on a line of its own after text without a full stop. So a text is read
-    in both ways, with line breaks as spaces and as ends, and the reading that knows more sentences counts. Null and empty
-    texts have no sentences. Rows that repeat an id are scanned one by one; other columns are ignored.
+    A licence may be wrapped over lines, or stand on a line of its own after text without a full stop. So a sentence that
+    is not known as a whole is read line by line, and what is known of both kinds stands in the order of the text. Null and
+    empty texts have no sentences. Rows that repeat an id are scanned one by one; other columns are ignored.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(list(SENTENCES.items()), "name string, full string").select("name", normalised(F.col("full")).alias("words"))
-    readings = F.array(F.split("text", SENTENCE_END), F.split("text", SENTENCE_END + r"|\n"))
-    parts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(readings).alias("reading", "parts"))
-    sentences = parts.select("doc_id", "row", "reading", F.posexplode("parts").alias("place", "sentence"))
-    found = sentences.withColumn("words", normalised(F.col("sentence"))).join(F.broadcast(known), "words")
-    by_row = found.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("reading", "place", "name"))).alias("found"))
-    wrapped = F.transform(F.filter("found", lambda s: s["reading"] == 0), lambda s: s["name"])
-    lines = F.transform(F.filter("found", lambda s: s["reading"] == 1), lambda s: s["name"])
-    chosen = by_row.select("doc_id", F.when(F.size(lines) > F.size(wrapped), lines).otherwise(wrapped).alias("sentences"))
-    return chosen.select("doc_id", matched(F.col("sentences")).alias("licenses"), "sentences")
+    is_known = normalised(F.col("sentence")).isin([normalised(F.lit(full)) for full in SENTENCES.values()])
+    # Rows are numbered before they are cut, so that all sentences of a text share its number.
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    sentences = numbered.select("doc_id", "row", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "sentence"))
+    lines = F.when(is_known, F.array("sentence")).otherwise(F.split("sentence", "\n"))
+    parts = sentences.select("doc_id", "row", "place", F.posexplode(lines).alias("line", "part"))
+    found = parts.withColumn("words", normalised(F.col("part"))).join(F.broadcast(known), "words")
+    by_row = found.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("place", "line", "name"))).alias("found"))
+    named = by_row.select("doc_id", F.col("found.name").alias("sentences"))
+    return named.select("doc_id", matched(F.col("sentences")).alias("licenses"), "sentences")
