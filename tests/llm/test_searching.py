@@ -36,6 +36,14 @@ def test_wrapped_and_single_line_licences_in_one_text(spark):
     assert found == [(0, ["Apache-2.0", "MIT"], ["apache-header", "mit-released"]), (1, ["MIT", "Apache-2.0"], ["mit-released", "apache-header"])]
 
 
+def test_every_known_sentence_is_recognised(spark):
+    wrapped = {name: full.replace(" ", "\n * ") for name, full in licenses.SENTENCES.items()}
+    rows = [(name, f"Some words. {text} More words.") for texts in (licenses.SENTENCES, wrapped) for name, text in texts.items() if name != "apache-copy"]
+    rows.append(("apache-copy", licenses.SENTENCES["apache-copy"]))
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["sentences"]) for r in found) == sorted((name, [name]) for name, _ in rows)
+
+
 def test_every_stated_licence_is_found(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     line = r"(?m)(Licensed under CC BY-NC 4\.0\.|General Public License, version 3\.|Apache License, Version 2\.0\.|under the MIT License\.)$"

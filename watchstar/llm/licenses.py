@@ -80,7 +80,8 @@ RULES = [
     ("all-rights-reserved", ["all-rights"]),
 ]
 
-SENTENCE_END = r"(?<=[.:?!])\s+|\n\s*\n"
+# A stop inside "v. 2.0" or "free software: you can" does not end a sentence.
+SENTENCE_END = r"(?i)(?<=[.:?!])(?!(?<=\bv\.)\W+\d|(?<=software:)\W+you\W+can\b)\s+|\n\s*\n"
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
 
