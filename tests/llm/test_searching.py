@@ -93,6 +93,19 @@ def test_nearest_vectors_with_odd_rows(spark, monkeypatch):
     assert neighbours.nearest(rows.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_scattered_vectors_among_clusters_reach_the_recall(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((20, 48))
+    clustered = centres[rng.integers(0, 20, 4800)] + 0.2 * rng.standard_normal((4800, 48))
+    vectors = np.concatenate((clustered, rng.standard_normal((1200, 48))))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    found = found_neighbours(neighbours.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 20 == 0))
+    for some in (range(0, 4800, 20), range(4800, 6000, 20)):
+        expected = exact_neighbours(rows, some)
+        assert all(len(found[q]) == 20 for q in some)
+        assert np.mean([len(set(found[q]) & set(expected[q])) / 20 for q in some]) >= 0.9
+
+
 def test_language_models_prefer_their_own_domain(spark):
     rng = random.Random(2)
     words = {0: ["gear", "valve", "pump", "bolt"], 1: ["psalm", "choir", "hymn", "chant"]}
