@@ -106,6 +106,14 @@ def test_scattered_vectors_among_clusters_reach_the_recall(spark):
         assert np.mean([len(set(found[q]) & set(expected[q])) / 20 for q in some]) >= 0.9
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.standard_normal(6).tolist()) for i in range(60)]
+    repeated = rows + [rows[k] for k in exact_neighbours(rows, [0])[0][:3] for _ in range(25)]
+    found = found_neighbours(neighbours.nearest(spark.createDataFrame(repeated, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0))
+    assert found == exact_neighbours(rows, [0])
+
+
 def test_language_models_prefer_their_own_domain(spark):
     rng = random.Random(2)
     words = {0: ["gear", "valve", "pump", "bolt"], 1: ["psalm", "choir", "hymn", "chant"]}

@@ -94,7 +94,7 @@ def nearest(vectors: DataFrame, is_query: Column, found: int = 20) -> DataFrame:
     once. Other columns are ignored. All vectors must have the same number of components.
     """
     spark = vectors.sparkSession
-    rows = stored(usable(vectors).where("vec_id IS NOT NULL"), "vectors")
+    rows = stored(usable(vectors).where("vec_id IS NOT NULL").distinct(), "vectors")
     hashing = fit(rows, found)
     if hashing is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
