@@ -187,6 +187,12 @@ def test_mixed_texts_hold_the_taken_words(spark, small_dir):
     assert list(mixed.columns) == stored.columns and (mixed.n_chars == mixed.text.str.len()).all()
 
 
+def test_mixed_texts_do_not_continue_across_gaps():
+    parts = [{"first_word": first, "words": 2, "times": times} for first, times in ((0, 1), (2, 2), (6, 2))]
+    assert mixing.taken_texts(" a b\nc d e f g h", parts) == ["a b\nc d", "g h", "c d", "g h"]
+    assert mixing.taken_texts(" a b ", parts[:1]) == [" a b "]
+
+
 def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = []

@@ -164,8 +164,8 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix as documents with the columns of ``docs``: each text's words that the mix takes.
 
-    A document appears once, twice or three times; the k-th row holds the blocks that the mix takes at least k times,
-    in their order and with their white space. Blocks left out leave a line break. n_chars, if there, is renewed.
+    Every unbroken run of taken blocks is a row of its own, with its white space, so no text goes on across a gap. Blocks
+    that the mix takes two or three times appear in as many rows. n_chars, if there, is renewed.
     Rows that repeat an id, source and text count as one document.
     """
     single = docs.withColumn("_key", text_key()).dropDuplicates(["doc_id", "source", "_key"])
@@ -189,7 +189,7 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
 
 
 def taken_texts(text: str, parts: list[dict]) -> list[str]:
-    """What the mix takes of ``text`` at least once, at least twice and so on; ``parts`` are in order."""
+    """The unbroken runs that the mix takes of ``text`` at least once, then at least twice and so on; ``parts`` are in order."""
     words = [found.span() for found in re.finditer(WORD, text)]
     texts = []
     for time in range(1, max(part["times"] for part in parts) + 1):
@@ -199,6 +199,5 @@ def taken_texts(text: str, parts: list[dict]) -> list[str]:
                 runs[-1][1] = stop
             else:
                 runs.append([first, stop])
-        whole = runs == [[0, len(words)]]
-        texts.append(text if whole else "\n".join(text[words[a][0] : words[b - 1][1]] for a, b in runs))
+        texts += [text if (a, b) == (0, len(words)) else text[words[a][0] : words[b - 1][1]] for a, b in runs]
     return texts
