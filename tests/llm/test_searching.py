@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -125,15 +127,33 @@ def test_language_models_prefer_their_own_domain(spark):
     assert lm_scoring.score_domain(docs.limit(0), docs).count() == 0
 
 
-def test_losses_are_those_of_a_plain_model():
-    texts = [b"abcab", b"", b"ab"]
-    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.array([0, 5, 5, 7])
-    expected = [tuple((b"\0\0" + t)[k : k + 3]) for t in texts for k in range(len(t))]
-    gram = lm_scoring.grams(data, offsets)
-    assert [(g >> 16, g >> 8 & 255, g & 255) for g in gram.tolist()] == expected
-    every = np.array([97 << 8 | b for b in range(256)])
-    chance = np.exp(-lm_scoring.losses(every, np.ones(256)))
-    assert chance.sum() == pytest.approx(1)
+def test_language_models_tell_word_orders_apart(spark):
+    # Made-up words that begin and end alike, so both orders have the same runs of three letters.
+    orders = ["aabaa aacaa aadaa " * 20, "aadaa aacaa aabaa " * 20]
+    docs = spark.createDataFrame([(i, orders[i % 2]) for i in range(40)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["difference"] for r in lm_scoring.score_domain(docs, docs.where("doc_id % 2 = 0 AND doc_id < 20")).collect()}
+    assert max(found[i] for i in range(20, 40, 2)) < -0.1 and min(found[i] for i in range(21, 40, 2)) > 0.1
+
+
+def test_losses_are_those_of_a_plain_model(spark):
+    texts = {1: "a b a\nb c", 2: "b a  b", 3: "c", 4: "日本 a日", 5: " ", 6: None}
+    tokens = {i: re.findall(r"[\u0800-\uffff]|[^\s\u0800-\uffff]+", text or "") for i, text in texts.items()}
+    vocabulary = {word for own in tokens.values() for word in own}
+    models, totals = [], [sum(len(tokens[i]) for i in ids) for ids in ((1, 4), texts)]
+    for ids, scale in (((1, 4), 1), (texts, totals[0] / totals[1])):
+        words, pairs = Counter(w for i in ids for w in tokens[i]), Counter(p for i in ids for p in zip(tokens[i], tokens[i][1:]))
+
+        def chance(before, word, words=words, pairs=pairs, scale=scale):
+            alone = (words[word] * scale + 1) / (totals[0] + len(vocabulary))
+            return alone if before is None else (alone + (pairs[before, word] * scale + 2 * alone) / (words[before] * scale + 2)) / 2
+
+        assert sum(chance(None, word) for word in vocabulary) == pytest.approx(1)
+        models.append(chance)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    for r in lm_scoring.score_domain(docs, docs.where("doc_id IN (1, 4)")).collect():
+        own = tokens[r["doc_id"]]
+        expected = [-np.mean([np.log(chance(b, w)) for b, w in zip([None, *own], own)]) if own else None for chance in models]
+        assert r["tokens"] == len(own) and [r["target_loss"], r["background_loss"]] == (pytest.approx(expected) if own else expected)
 
 
 def test_archives_round_trip(spark, small_dir, monkeypatch):

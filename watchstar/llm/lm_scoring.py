@@ -5,100 +5,129 @@ one from the target documents and one from all documents. A document's score is
 the mean over its tokens of its loss under the target model minus its loss under
 the background model; the lower, the more it reads like the target.
 
-Tokens are bytes, so the vocabulary (256 values) and the tables of three-byte
-contexts are bounded whatever the corpus size, every text in every language is
-covered, and no count is cut off. The models are matched: they have the same order
-and smoothing, and the background counts are scaled to the target's total, as if
-it had been counted on an equally large corpus.
+Tokens are words, and characters of three or more bytes stand alone, because many
+of their scripts have no spaces. The models know every word and every pair of
+adjacent words, so what they learn grows with the corpus, and no count is cut off.
+They are matched: they have the same vocabulary and smoothing, and the background
+counts are scaled to the target's total, as if it had been counted on an equally
+large corpus.
+
+Documents are dealt into chunks. A chunk counts each of its n-grams once, the
+counts of all chunks are added up in ranges of hashed n-grams, and each chunk gets
+back the sums of its own n-grams. So a frequent n-gram travels once for each chunk,
+however often it occurs, and no place holds the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchstar.llm.texts import text_blocks
+from watchstar.llm.texts import mixed, text_blocks, word_hashes
 
-ORDER = 3
+CHUNK_BYTES, RANGE_BYTES, LEAST_PARTS = 16_000_000, 32_000_000, 64
 SMOOTHING = 2.0
 
 
-def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte, it and the two before it in one number; before a text stand zero bytes."""
-    before = np.concatenate(([0, 0], data)).astype(np.int32)
-    first, second = before[:-2].copy(), before[1:-1].copy()
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    first[starts] = second[starts] = 0
-    first[starts[starts + 1 < len(data)] + 1] = 0
-    return (first << 16) | (second << 8) | before[2:]
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """Counts over all of ``docs`` (text, is_target): gram, target, background. One row for each gram and task is shuffled."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 256**ORDER), np.int64)
-        for batch in batches:
-            chosen = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-            for first, data, offsets in text_blocks(batch.column("text")):
-                found = grams(data, offsets)
-                is_target = np.repeat(chosen[first : first + len(offsets) - 1], np.diff(offsets))
-                np.add.at(total[0], found[is_target], 1)
-                np.add.at(total[1], found, 1)
-        seen = np.flatnonzero(total[1])
-        for some in np.array_split(seen, len(seen) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *map(pa.array, total[:, some])], ["gram", "target", "background"])
-
-    counts = docs.select("text", "is_target").mapInArrow(run, "gram int, target bigint, background bigint")
-    return counts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def losses(gram: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Negative log probability of the last byte of each gram after the others, smoothed with the shorter contexts."""
-    total = max(float(count.sum()), 1.0)
-    one = (np.bincount(gram & 0xFF, count, 256) + 1) / (total + 256)
-    pairs = np.bincount(gram & 0xFFFF, count, 256**2).reshape(256, 256)
-    two = (pairs + SMOOTHING * one) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING)
-    context = np.bincount(gram >> 8, count, 256**2)
-    return -np.log((count + SMOOTHING * two.ravel()[gram & 0xFFFF]) / (context[gram >> 8] + SMOOTHING))
+def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every token (odd) and of it with the one before (even, 0 for a text's first), and each text's tokens."""
+    words, pairs, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, data, offsets in text_blocks(texts):
+        wide = np.flatnonzero(data >= 0xE0)
+        cuts = np.unique(np.concatenate((offsets, wide, wide + np.where(data[wide] >= 0xF0, 4, 3))))
+        hashes, begin = word_hashes(data, cuts)
+        begin = begin[np.searchsorted(cuts, offsets)]
+        before = np.concatenate((np.zeros(1, np.uint64), hashes))[:-1]
+        pair = mixed(mixed(before) + hashes) & ~np.uint64(1)
+        pair[begin[:-1][np.diff(begin) > 0]] = 0
+        words.append(hashes | np.uint64(1))
+        pairs.append(pair)
+        sizes.append(np.diff(begin))
+    return np.concatenate(words), np.concatenate(pairs), np.concatenate(sizes)
+
+
+def distinct(words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams in order, and the place of each token's word and pair among them (-1 for no pair)."""
+    inside = pairs != 0
+    known, place = np.unique(np.concatenate((words, pairs[inside])), return_inverse=True)
+    pair = np.full(len(words), -1)
+    pair[inside] = place[len(words) :]
+    return known, place[: len(words)], pair
+
+
+def losses(count: np.ndarray, total: float, vocabulary: int, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Negative log probability of each token: half its chance after the one before, half its own frequency.
+
+    So the choice of words counts even where the word before already gives the domain away.
+    """
+    alone = (count[word] + 1) / (total + vocabulary)
+    context = np.concatenate(([0.0], count[word]))[:-1]
+    after = (count[pair] + SMOOTHING * alone) / (context + SMOOTHING)
+    return -np.log(np.where(pair < 0, alone, (alone + after) / 2))
 
 
 def score_domain(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): doc_id, tokens, target_loss, background_loss, difference.
 
-    ``targets`` (doc_id) names the documents of the target domain. Losses are means per byte, in nats.
-    A null or empty text has no tokens and null losses. Without any target document both models know
+    ``targets`` (doc_id) names the documents of the target domain. Losses are means per token, in nats.
+    A text without words has no tokens and null losses. Without any target document both models know
     nothing of the target, and the difference only reflects the background. Ids may repeat or be null.
     """
-    chosen = targets.select(F.col("doc_id").alias("_id")).distinct().withColumn("is_target", F.lit(True))
-    # Targets grow with the corpus, so they are merged by id and not broadcast, at any size.
-    marked = docs.join(chosen.hint("merge"), docs["doc_id"] == chosen["_id"], "left").select(docs["text"], F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counts = count_grams(marked).toArrow()
-    gram = counts["gram"].to_numpy()
-    target, background = counts["target"].to_numpy().astype(float), counts["background"].to_numpy().astype(float)
-    tables = [losses(gram, target), losses(gram, background * max(target.sum(), 1) / max(background.sum(), 1))]
-    order = np.argsort(gram)
-    gram, tables = gram[order], np.stack(tables)[:, order].astype(np.float32)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(256**ORDER, np.int32)
-        known[gram] = np.arange(len(gram))
-        for batch in batches:
-            for first, data, offsets in text_blocks(batch.column("text")):
-                place, sizes = known[grams(data, offsets)], np.diff(offsets)
-                means = []
-                for table in tables:
-                    sums = np.concatenate(([0.0], np.cumsum(table[place], dtype=np.float64)))
-                    mean = np.diff(sums[offsets]) / np.maximum(sizes, 1)
-                    means.append(pa.array(mean, mask=sizes == 0))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes), *means], ["doc_id", "tokens", "target_loss", "background_loss"]
-                )
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    scored = rows.mapInArrow(run, "doc_id bigint, tokens bigint, target_loss double, background_loss double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, ranges = (max(LEAST_PARTS, -(-size // part)) for part in (CHUNK_BYTES, RANGE_BYTES))
+    edges = np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.lit(True).alias("is_doc"))
+    named = targets.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.lit(None).cast("string").alias("text"), F.lit(False).alias("is_doc"))
+    chunk = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(chunks)).alias("chunk")
+    dealt = rows.unionByName(named).select("*", chunk).groupBy("chunk")
+
+    def count(rows: pa.Table) -> pa.Table:
+        own, named = rows.filter(rows["is_doc"]), rows.filter(pc.invert(rows["is_doc"]))
+        words, pairs, sizes = grams(own["text"].combine_chunks())
+        chosen = pc.is_in(own["doc_id"], value_set=named["doc_id"].combine_chunks()).to_numpy().astype(bool)
+        known, word, pair = distinct(words, pairs)
+        is_target = np.repeat(chosen, sizes)
+        target, background = (
+            np.bincount(np.concatenate((word[some], pair[some & (pair >= 0)])), minlength=len(known)).astype(np.uint32)
+            for some in (is_target, np.ones(len(word), bool))
+        )
+        ends = np.searchsorted(known, edges[1:])
+        parts = [pa.array([part.tobytes() for part in np.split(values, ends)], pa.binary()) for values in (known, target, background)]
+        number = pa.array(np.full(ranges, rows["chunk"][0].as_py(), np.int64))
+        return pa.table([number, pa.array(np.arange(ranges)), *parts], ["chunk", "range", "grams", "target", "background"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        held = [np.frombuffer(part, np.uint64) for part in rows["grams"].to_pylist()]
+        known, place = np.unique(np.concatenate(held), return_inverse=True)
+        ends, is_word = np.cumsum([len(part) for part in held])[:-1], known & np.uint64(1) == 1
+        columns = {"chunk": rows["chunk"], "range": rows["range"]}
+        for name in ("target", "background"):
+            sums = np.bincount(place, np.frombuffer(b"".join(rows[name].to_pylist()), np.uint32), len(known))
+            columns[name] = pa.array([part.tobytes() for part in np.split(sums.astype(np.float32)[place], ends)], pa.binary())
+            columns[f"{name}_words"] = pa.array(np.full(len(rows), sums[is_word].sum(), np.float64))
+        columns["vocabulary"] = pa.array(np.full(len(rows), is_word.sum(), np.int64))
+        return pa.table(columns)
+
+    def score(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        own, sums = rows.filter(rows["is_doc"]), sums.sort_by("range")
+        words, pairs, sizes = grams(own["text"].combine_chunks())
+        _, word, pair = distinct(words, pairs)
+        target_words, background_words, vocabulary = (pc.sum(sums[name]).as_py() for name in ("target_words", "background_words", "vocabulary"))
+        ends, means = np.concatenate(([0], np.cumsum(sizes))), []
+        for name, scale in (("target", 1.0), ("background", max(target_words, 1) / max(background_words, 1))):
+            counted = np.frombuffer(b"".join(sums[name].to_pylist()), np.float32) * np.float64(scale)
+            total = (target_words if name == "target" else background_words) * scale
+            reached = np.concatenate(([0.0], np.cumsum(losses(counted, total, vocabulary, word, pair)))) if len(word) else np.zeros(1)
+            means.append(pa.array(np.diff(reached[ends]) / np.maximum(sizes, 1), mask=sizes == 0))
+        return pa.table([own["doc_id"], pa.array(sizes), *means], ["doc_id", "tokens", "target_loss", "background_loss"])
+
+    counts = dealt.applyInArrow(count, "chunk bigint, range bigint, grams binary, target binary, background binary")
+    sums = counts.groupBy("range").applyInArrow(
+        add_up, "chunk bigint, range bigint, target binary, target_words double, background binary, background_words double, vocabulary bigint"
+    )
+    scored = dealt.cogroup(sums.groupBy("chunk")).applyInArrow(score, "doc_id bigint, tokens bigint, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
