@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchstar.llm import exact_dedup, lm_scoring, mixing, near_dedup, neighbours, packing, quality, warc
+from watchstar.llm import clustering, exact_dedup, html_text, lm_scoring, mixing, near_dedup, neighbours, packing, quality, warc, whitening
 from watchstar.llm import licenses as license_scan
 
 HELD_OUT_EVERY = 5
@@ -84,3 +84,18 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
 def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from web archives, in order of URL and time."""
     return warc.archived(table(spark, folder, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest components of every vector, uncorrelated and of equal spread."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every vector of 64 components."""
+    return clustering.cluster(table(spark, folder, "embeddings"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages"), ["page_id", "url"])
