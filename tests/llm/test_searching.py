@@ -135,25 +135,37 @@ def test_language_models_tell_word_orders_apart(spark):
     assert max(found[i] for i in range(20, 40, 2)) < -0.1 and min(found[i] for i in range(21, 40, 2)) > 0.1
 
 
-def test_losses_are_those_of_a_plain_model(spark):
-    texts = {1: "a b a\nb c", 2: "b a  b", 3: "c", 4: "日本 a日", 5: " ", 6: None}
+def test_losses_are_those_of_a_plain_model_of_all_other_documents(spark):
+    texts = {1: "a b a\nb c", 2: "b a  b", 3: "c", 4: "日本 a日", 5: " ", 6: None, 7: "a b"}
     tokens = {i: re.findall(r"[\u0800-\uffff]|[^\s\u0800-\uffff]+", text or "") for i, text in texts.items()}
     vocabulary = {word for own in tokens.values() for word in own}
-    models, totals = [], [sum(len(tokens[i]) for i in ids) for ids in ((1, 4), texts)]
-    for ids, scale in (((1, 4), 1), (texts, totals[0] / totals[1])):
-        words, pairs = Counter(w for i in ids for w in tokens[i]), Counter(p for i in ids for p in zip(tokens[i], tokens[i][1:]))
 
-        def chance(before, word, words=words, pairs=pairs, scale=scale):
-            alone = (words[word] * scale + 1) / (totals[0] + len(vocabulary))
-            return alone if before is None else (alone + (pairs[before, word] * scale + 2 * alone) / (words[before] * scale + 2)) / 2
+    def chance(ids, total, before, word):
+        own = sum(len(tokens[i]) for i in ids)
+        scale = max(total, 1) / max(own, 1)
+        words, pairs = Counter(w for i in ids for w in tokens[i]), Counter(p for i in ids for p in zip(tokens[i], tokens[i][1:]))
+        alone = (words[word] * scale + 1) / (own * scale + len(vocabulary))
+        return alone if before is None else (alone + (pairs[before, word] * scale + 2 * alone) / (words[before] * scale + 2)) / 2
 
-        assert sum(chance(None, word) for word in vocabulary) == pytest.approx(1)
-        models.append(chance)
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
-    for r in lm_scoring.score_domain(docs, docs.where("doc_id IN (1, 4)")).collect():
-        own = tokens[r["doc_id"]]
-        expected = [-np.mean([np.log(chance(b, w)) for b, w in zip([None, *own], own)]) if own else None for chance in models]
-        assert r["tokens"] == len(own) and [r["target_loss"], r["background_loss"]] == (pytest.approx(expected) if own else expected)
+    for targets in ((1, 4), (1,), ()):
+        for r in lm_scoring.score_domain(docs, docs.where(F.col("doc_id").isin(*targets))).collect():
+            own, models = tokens[r["doc_id"]], [[i for i in ids if i != r["doc_id"]] for ids in (targets, texts)]
+            total = sum(len(tokens[i]) for i in models[0])
+            expected = [
+                -np.mean([np.log(chance(ids, total if k else sum(len(tokens[i]) for i in ids), b, w)) for b, w in zip([None, *own], own)]) if own else None
+                for k, ids in enumerate(models)
+            ]
+            assert r["tokens"] == len(own) and [r["target_loss"], r["background_loss"]] == (pytest.approx(expected) if own else expected)
+
+
+def test_scores_do_not_tell_which_documents_were_counted(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words[:300] if i % 3 else words[200:], k=80))) for i in range(300)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["difference"] for r in lm_scoring.score_domain(docs, docs.where("doc_id % 3 > 0 AND doc_id % 2 = 0")).collect()}
+    counted, like, unlike = ([found[i] for i in found if chosen(i)] for chosen in (lambda i: i % 3 and i % 2 == 0, lambda i: i % 3 and i % 2, lambda i: i % 3 == 0))
+    assert abs(np.mean(counted) - np.mean(like)) < 0.05 and np.mean(unlike) > np.mean(like) + 0.3
 
 
 def test_archives_round_trip(spark, small_dir, monkeypatch):
