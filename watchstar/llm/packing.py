@@ -14,6 +14,7 @@ number within its length, and the number decides the sequence and the offset.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -36,11 +37,18 @@ SEQUENCE_TOKENS = 2048
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+def control_tokens(ranks_file: str) -> tuple[tuple[str, int], ...]:
+    """The control tokens and ids that the vocabulary's description, a JSON file of the same name, adds; none without one."""
+    described = Path(ranks_file).with_suffix(".json")
+    added = json.loads(described.read_text())["added_tokens"] if described.exists() else []
+    return tuple((token["content"], token["id"]) for token in added)
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, controls: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding(
-        "byte-level", pat_str=SPLIT_PATTERN, special_tokens={},
+        "byte-level", pat_str=SPLIT_PATTERN, special_tokens=dict(controls),
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
     )
 
@@ -58,17 +66,17 @@ def tokenised_pieces(
 
     ``ranks_file`` holds a byte-level vocabulary, one base64 token and its rank
     per line. It is read here and sent to the tasks. A null text is empty and
-    gives one piece with the end token. Control tokens written out in a text are
-    ordinary text. With ``keep_ids`` the ids follow as an array column.
+    gives one piece with the end token. A control token written out in a text gets
+    its own id. With ``keep_ids`` the ids follow as an array column.
     """
-    ranks = Path(ranks_file).read_bytes()
+    ranks, controls = Path(ranks_file).read_bytes(), control_tokens(ranks_file)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end = _encoding(ranks), np.array([end_id], "<u4")
+        encoding, end = _encoding(ranks, controls), np.array([end_id], "<u4")
         for batch in (part for whole in batches for part in _slices(whole)):
             rows, own = [], []
             for at, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.concatenate((np.array(encoding.encode_ordinary(text), "<u4"), end))
+                ids = np.concatenate((np.array(encoding.encode(text, allowed_special="all"), "<u4"), end))
                 for k, (start, length) in enumerate(cut(len(ids), size)):
                     piece = ids[start : start + length]
                     rows.append((at, k, start, length, zlib.crc32(piece.tobytes())))
