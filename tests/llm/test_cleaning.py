@@ -148,8 +148,36 @@ def test_quality_network_learns_and_scores_whole_texts(spark, mid_dir):
 def test_quality_without_both_labels_gives_the_share():
     for good, share in (([], 0.5), ([1, 1, 1], 0.875)):
         net = quality.fit(pa.array(["a"] * len(good), pa.string()), np.array(good))
-        chunks, repeats, first = quality.chunked(np.frombuffer(b"abc", np.uint8), np.array([0, 3]))
-        assert quality.probability(net, quality.pooled(quality.responses(net, chunks, repeats), first))[0] == pytest.approx(share, abs=1e-4)
+        assert score_plainly(net, b"abc") == pytest.approx(share, abs=1e-4)
+
+
+def score_plainly(net, text):
+    """One chunk after the other, one filter after the other."""
+    text += b" " * (max(0, quality.CHUNK - len(text)) or -(len(text) - quality.CHUNK) % quality.STRIDE)
+    chunks = [text[k : k + quality.CHUNK] for k in range(0, len(text) - quality.CHUNK + 1, quality.STRIDE)]
+    total = net.output[-1]
+    for number, weight in enumerate(net.output[:-1]):
+        filters = net.filters[:, number].reshape(quality.CHUNK, -1)
+        total += weight * max(0, *(sum(net.embedding[byte] @ filters[k] for k, byte in enumerate(chunk)) + net.bias[number] for chunk in chunks))
+    return 1 / (1 + np.exp(-total))
+
+
+def test_quality_scores_are_those_of_a_plain_forward_pass(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SCORED_CHUNKS", 7)  # Texts are pooled in parts.
+    rng = np.random.default_rng(6)
+    texts = [*PROSE, "é" * 300, "a", "", None, " ".join(PROSE), "x" * quality.CHUNK, "x" * (quality.CHUNK + 1)]
+    net = quality.fit(pa.array([text or "" for text in texts]), rng.integers(0, 2, len(texts)))
+    docs = spark.createDataFrame([(k, text, 0.5, "x") for k, text in enumerate(texts + texts[:2])], "doc_id int, text string, score double, source string")
+    found = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, net, ["doc_id"]).collect()}
+    assert found == {k: pytest.approx(score_plainly(net, (text or "").encode()), abs=1e-4) for k, text in enumerate(texts + texts[:2])}
+    assert quality.score_quality(docs.limit(0), net, ["doc_id"]).count() == 0
+
+
+def test_quality_is_learned_from_whole_texts(spark):
+    long = "fine words " * 2000 + "#####"
+    docs = spark.createDataFrame([(1, long), (2, None), (3, "unlabelled"), (None, "x")], "doc_id int, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (None, 1), (4, 1)], "doc_id int, quality int")
+    assert quality.training_texts(docs, labels).to_pylist() == [{"doc_id": 1, "text": long, "quality": 1}, {"doc_id": 2, "text": "", "quality": 0}]
 
 
 def test_targets_fill_up_to_three_times_a_source():
@@ -193,10 +221,13 @@ def test_mixed_texts_do_not_continue_across_gaps():
     assert mixing.taken_texts(" a b ", parts[:1]) == [" a b "]
 
 
-def test_packing_round_trip(docs):
+def test_packing_round_trip(spark, docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts that spell out the control token.
+    controls = [(95, "a <|endoftext|> b  <|endoftext|>\n"), (96, "<|endoftext|>" * 3000)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(controls, "doc_id bigint, text string"))
     expected = []
-    for doc_id, text in TEXTS:
+    for doc_id, text in TEXTS + controls:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for k, (start, length) in enumerate(packing.cut(len(ids), 2048)):
             expected.append((doc_id, k, start, length, zlib.crc32(ids[start : start + length].tobytes())))

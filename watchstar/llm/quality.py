@@ -2,10 +2,9 @@
 
 The network reads bytes, not words, so it needs no vocabulary and works for any
 language. A text is cut into overlapping chunks of bytes that cover all of it.
-Each chunk gets the same learned filters over the embeddings of its bytes, and
-over how often its bytes repeat at each distance from 1 to 32 (which shows
-repeated words, whatever they are). The strongest response of each filter
-anywhere in the text is kept, and these are combined into one probability.
+Each chunk gets the same learned filters over the embeddings of its bytes. The
+strongest response of each filter anywhere in the text is kept, and these are
+combined into one probability.
 """
 
 from __future__ import annotations
@@ -21,10 +20,9 @@ from pyspark.sql import functions as F
 from watchstar.llm.texts import text_blocks
 
 CHUNK, STRIDE = 32, 16
-LAGS = 32
-EMBEDDED, FILTERS = 6, 24
-#: Bounds of what the network is fitted on: labelled texts, and bytes of a passage from each.
-TRAIN_TEXTS, TRAIN_BYTES = 4000, 3000
+EMBEDDED, FILTERS = 6, 32
+#: The most labelled texts that the network is fitted on.
+TRAIN_TEXTS = 4000
 THRESHOLD = 0.3
 #: Bytes and chunks taken at a time when scoring.
 SCORED_BYTES, SCORED_CHUNKS = 1_000_000, 20_000
@@ -33,13 +31,12 @@ SCORED_BYTES, SCORED_CHUNKS = 1_000_000, 20_000
 class Network(NamedTuple):
     embedding: np.ndarray  # 256 x EMBEDDED
     filters: np.ndarray  # CHUNK * EMBEDDED x FILTERS
-    repeats: np.ndarray  # LAGS x FILTERS
     bias: np.ndarray  # FILTERS
     output: np.ndarray  # FILTERS + 1: for the strongest responses and a constant
 
 
 def chunked(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes of each chunk, share of repeats at each lag, first chunk of each text and the total).
+    """(padded bytes, where each chunk begins in them, first chunk of each text and the total).
 
     Every text is padded with spaces to a whole number of strides, one chunk at least.
     """
@@ -51,31 +48,41 @@ def chunked(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     room[np.repeat(begin - offsets[:-1], sizes) + np.arange(len(data))] = data
     first = np.concatenate(([0], np.cumsum(counts)))
     at = np.repeat(begin, counts) + (np.arange(first[-1]) - np.repeat(first[:-1], counts)) * STRIDE
-    repeats = np.empty((len(at), LAGS), np.float32)
-    sums = np.zeros(len(room) + 1, np.int32)
-    for lag in range(1, LAGS + 1):
-        np.cumsum(room[lag:] == room[:-lag], out=sums[1 : len(room) + 1 - lag])
-        sums[len(room) + 1 - lag :] = sums[len(room) - lag]
-        repeats[:, lag - 1] = (sums[at + CHUNK] - sums[at]) / CHUNK
-    return np.lib.stride_tricks.sliding_window_view(room, CHUNK)[at], repeats, first
+    return room, at, first
 
 
-def responses(net: Network, chunks: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-    seen = net.embedding[chunks].reshape(len(chunks), -1)
-    return np.maximum(seen @ net.filters + repeats @ net.repeats + net.bias, 0)
+def seen(net: Network, room: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the chunks that begin ``at``, and their embeddings side by side."""
+    chunks = np.lib.stride_tricks.sliding_window_view(room, CHUNK)[at]
+    return chunks, net.embedding[chunks].reshape(len(chunks), -1)
 
 
-def pooled(found: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Strongest response of each filter for each text, and a constant."""
-    strongest = np.maximum.reduceat(found, first[:-1])
-    return np.hstack((strongest, np.ones((len(strongest), 1), np.float32)))
+def strongest(net: Network, room: np.ndarray, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the strongest response of each filter (and a constant), and the chunks that give them.
+
+    Chunks are taken a part at a time, so a long text needs no more memory than a short one.
+    """
+    texts = len(first) - 1
+    best, where = np.full((texts, FILTERS), -np.inf, np.float32), np.zeros((texts, FILTERS), np.int64)
+    for begin in range(0, len(at), SCORED_CHUNKS):
+        end = min(begin + SCORED_CHUNKS, len(at))
+        found = seen(net, room, at[begin:end])[1] @ net.filters
+        low, high = np.searchsorted(first, begin, "right") - 1, np.searchsorted(first, end, "left")
+        cuts = np.maximum(first[low:high], begin) - begin
+        top = np.maximum.reduceat(found, cuts)
+        better = top > best[low:high]
+        best[low:high][better] = top[better]
+        text = np.repeat(np.arange(high - low), np.diff(np.append(cuts, end - begin)))
+        row, column = np.nonzero((found == top[text]) & better[text])
+        where[low + text[row[::-1]], column[::-1]] = begin + row[::-1]  # The first of equal ones.
+    return np.hstack((np.maximum(best + net.bias, 0), np.ones((texts, 1), np.float32))), where
 
 
 def probability(net: Network, features: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ net.output, -30, 30)))
 
 
-def fit(texts: pa.Array, good: np.ndarray, rounds: int = 8, seed: int = 7) -> Network:
+def fit(texts: pa.Array, good: np.ndarray, rounds: int = 12, seed: int = 7) -> Network:
     """Train on ``texts`` by stochastic gradient descent (Adam) on the log loss; ``good`` holds 0 or 1.
 
     With no text, or only one label, the network gives the share of good texts (one half if unknown).
@@ -85,8 +92,7 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 8, seed: int = 7) -> Ne
     draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
     output = np.append(draw(FILTERS, scale=0.1), np.log(share / (1 - share))).astype(np.float32)
     net = Network(
-        draw(256, EMBEDDED, scale=0.5), draw(CHUNK * EMBEDDED, FILTERS, scale=0.1), draw(LAGS, FILTERS, scale=0.3),
-        np.zeros(FILTERS, np.float32), output,
+        draw(256, EMBEDDED, scale=0.5), draw(CHUNK * EMBEDDED, FILTERS, scale=0.1), np.zeros(FILTERS, np.float32), output,
     )
     if len(set(good.tolist())) < 2:
         output[:-1] = 0
@@ -106,37 +112,33 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 8, seed: int = 7) -> Ne
 
 def _gradients(net: Network, texts: pa.Array, good: np.ndarray) -> list[np.ndarray]:
     (_, data, offsets), *_ = text_blocks(texts, max_bytes=2**40)
-    chunks, repeats, first = chunked(data, offsets)
-    found = responses(net, chunks, repeats)
-    features = pooled(found, first)
+    room, at, first = chunked(data, offsets)
+    features, where = strongest(net, room, at, first)
     error = ((probability(net, features) - good) / len(good)).astype(np.float32)
-    text = np.repeat(np.arange(len(good)), np.diff(first))
-    top = (found == features[text, :FILTERS]) & (found > 0)
-    slope = top * error[text, None] * net.output[:FILTERS]
-    seen = net.embedding[chunks].reshape(len(chunks), -1)
-    back = (slope @ net.filters.T).reshape(-1, EMBEDDED)
+    # Only the chunks that gave a strongest response take part.
+    slope = error[:, None] * net.output[:FILTERS] * (features[:, :FILTERS] > 0)
+    chunks, own = seen(net, room, at[where.ravel()])
+    filters = (own.reshape(len(good), FILTERS, -1) * slope[:, :, None]).sum(axis=0).T
+    back = (slope[:, :, None] * net.filters.T).reshape(-1, EMBEDDED)
     embedding = np.stack([np.bincount(chunks.ravel(), back[:, k], 256) for k in range(EMBEDDED)], axis=1)
     decay = 1e-4
-    slopes = [embedding, seen.T @ slope, repeats.T @ slope, slope.sum(0), error @ features]
-    return [own + decay * w for own, w in zip(slopes, net)]
+    return [own + decay * w for own, w in zip((embedding, filters, slope.sum(0), error @ features), net)]
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, most: int = TRAIN_TEXTS, size: int = TRAIN_BYTES) -> pa.Table:
+def training_texts(docs: DataFrame, labels: DataFrame, most: int = TRAIN_TEXTS) -> pa.Table:
     """A bounded sample of labelled texts for ``fit``: text, quality.
 
-    It takes the ``most`` labelled ids with the smallest hashes, and of each text a passage of
-    ``size`` characters from a place that depends on the id. Ids with differing labels count as good.
+    It takes the whole texts of the ``most`` labelled ids with the smallest hashes. Ids with differing
+    labels count as good.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    text = F.coalesce("text", F.lit(""))
-    spare = F.greatest(F.length(text) - size, F.lit(0)) + 1
-    passage = F.substring(text, F.pmod(F.xxhash64("doc_id"), spare).cast("int") + 1, F.lit(size))
-    return docs.select("doc_id", passage.alias("text")).join(F.broadcast(known), "doc_id").orderBy("doc_id", "text").limit(most).toArrow()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(known), "doc_id").orderBy("doc_id", "text").limit(most).toArrow()
 
 
-def score_quality(docs: DataFrame, net: Network, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and score, the probability (0 to 1) that the row's whole text is good.
+def score_quality(docs: DataFrame, net: Network, keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of ``docs`` and ``name``, the probability (0 to 1) that the row's whole text is good.
 
     A null text counts as empty and is scored like any other. Rows may repeat; no documents give no rows.
     """
@@ -144,13 +146,15 @@ def score_quality(docs: DataFrame, net: Network, keep: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("_text"), SCORED_BYTES):
-                chunks, repeats, starts = chunked(data, offsets)
-                parts = range(0, len(chunks), SCORED_CHUNKS)
-                found = [responses(net, chunks[k : k + SCORED_CHUNKS], repeats[k : k + SCORED_CHUNKS]) for k in parts]
-                score = probability(net, pooled(np.concatenate(found), starts)).astype(np.float64)
+                score = probability(net, strongest(net, *chunked(data, offsets))[0]).astype(np.float64)
                 own = [batch.column(name).slice(first, len(score)) for name in keep]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(score)], [*keep, "score"])
+                yield pa.RecordBatch.from_arrays([*own, pa.array(score)], [*keep, name])
 
     rows = docs.select(*keep, F.col("text").alias("_text"))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*keep).dtypes)
-    return rows.mapInArrow(run, f"{schema}, score double")
+    return rows.mapInArrow(run, f"{schema}, `{name}` double")
+
+
+def keep_good(docs: DataFrame, net: Network) -> DataFrame:
+    """The rows of ``docs`` that the network accepts, columns unchanged."""
+    return score_quality(docs, net, docs.columns, "_quality").where(F.col("_quality") >= THRESHOLD).drop("_quality")
