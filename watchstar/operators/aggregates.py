@@ -101,6 +101,7 @@ def key_totals(fact_view: DataFrame) -> KeyTotals:
 
 
 _KEYS = ("title_id", "user_id", "device_id", "date_id")
+_GROUPINGS = [[k] for k in _KEYS] + [[]]
 
 
 def key_totals_one_pass(fact_view: DataFrame) -> KeyTotals:
@@ -111,9 +112,12 @@ def key_totals_one_pass(fact_view: DataFrame) -> KeyTotals:
     session's checkpoint folder: the panels then read a fixed, fault-tolerant
     copy instead of re-running the scan.
     """
-    sets = [[k] for k in _KEYS] + [[]]
-    totals = fact_view.groupingSets(sets, *_KEYS).agg(F.grouping_id().alias("gid"), *_measures())
-    totals = fixed(totals)
+    totals = fact_view.groupingSets(_GROUPINGS, *_KEYS).agg(F.grouping_id().alias("gid"), *_measures())
+    return by_grouping(fixed(totals))
+
+
+def by_grouping(totals: DataFrame) -> KeyTotals:
+    """The five groupings of a table that holds them all, told apart by ``gid``."""
 
     def grouped_by(key: str) -> DataFrame:
         mask = sum(1 << (len(_KEYS) - 1 - i) for i, k in enumerate(_KEYS) if k != key)
@@ -127,3 +131,31 @@ def key_totals_one_pass(fact_view: DataFrame) -> KeyTotals:
         per_date=grouped_by("date_id"),
         overall=overall,
     )
+
+
+# What each sum of a measure is built from; its count tells whether there is any value at all.
+_SUMMED = {"total_minutes": ("minutes_watched", "minute_rows"), "completed_sum": ("completed", "completed_rows"), "rating_sum": ("rating", "ratings")}
+
+
+def changed_totals(changes: DataFrame) -> DataFrame:
+    """Totals of ``changes`` (view rows with ``times``: how often each was added, negative if removed), by every grouping.
+
+    They can be added to the totals of the views before the changes (``merge_totals``). A whole fact
+    table with ``times`` 1 gives the first totals.
+    """
+    sums = [F.sum("times").alias("views")]
+    for total, (column, rows) in _SUMMED.items():
+        sums += [
+            F.sum(F.col(column) * F.col("times")).alias(total),
+            F.sum(F.when(F.col(column).isNotNull(), F.col("times")).otherwise(0)).alias(rows),
+        ]
+    return changes.groupingSets(_GROUPINGS, *_KEYS).agg(F.grouping_id().alias("gid"), *sums)
+
+
+def merge_totals(totals: DataFrame, changed: DataFrame) -> DataFrame:
+    """``totals`` after the changes that ``changed`` sums up; keys without views are gone."""
+    keys = ["gid", *_KEYS]
+    merged = totals.unionByName(changed).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in totals.columns if name not in keys])
+    for total, (_, rows) in _SUMMED.items():
+        merged = merged.withColumn(total, F.when(F.col(rows) > 0, F.col(total)))
+    return merged.where("views > 0").select(*totals.columns)

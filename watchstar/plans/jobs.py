@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from watchstar.operators import (
+    accounts,
     aggregates,
     analytics,
     audience,
@@ -21,13 +22,14 @@ from watchstar.operators import (
     ingest,
     lookups,
     quality,
+    reach,
     recommend,
     sampling,
     submissions,
     tables,
     weights,
 )
-from watchstar.plans import load, repair, reports
+from watchstar.plans import load, refresh, repair, reports
 from watchstar.sources.schemas import FACT_VIEW, SUBMISSIONS
 from watchstar.sources.star import read_incoming, read_star, read_submissions, table_path
 from watchstar.sources.storage import new_run_folder
@@ -421,3 +423,26 @@ def churn_prediction(spark: SparkSession, star_dir: str) -> DataFrame:
 def related_titles(spark: SparkSession, star_dir: str) -> DataFrame:
     """The ten titles whose audiences overlap most with each title's own."""
     return audience.related_titles(read_star(spark, star_dir), k=10)
+
+
+def audience_reach(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Accounts that each genre reached in the day, week and month up to every day; stores the daily summaries they come from."""
+    star, folder = read_star(spark, star_dir), new_run_folder(spark, "audience_reach")
+    reach.add_days(star, folder)
+    return reach.audience_reach(spark.read.parquet(folder), star.dim_date)
+
+
+def viewing_streaks(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Each account's longest run of days with a view."""
+    return audience.viewing_streaks(read_star(spark, star_dir))
+
+
+def duplicate_accounts(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Accounts that probably belong to one person."""
+    return accounts.duplicate_accounts(read_star(spark, star_dir).dim_user)
+
+
+def dashboard_refresh(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The dashboard after the star was repaired and incoming views were loaded, brought up to date from the changed views."""
+    incoming = incoming_rows(spark, star_dir)["fact_view"]
+    return refresh.repair_and_load(spark, read_star(spark, star_dir), incoming, new_run_folder(spark, "dashboard_refresh"))

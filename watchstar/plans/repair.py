@@ -45,6 +45,34 @@ def _moved_days(star: Star) -> DataFrame:
     return sound.join(kept, "date").where("date_id != kept_id").select("date_id", "kept_id").distinct()
 
 
+def _judged_views(star: Star, sound: Star) -> DataFrame:
+    """Every view row with ``reasons`` to remove it, under its repaired date_id; the one it had is ``stored_date_id``."""
+    views = dimension_join(with_spread(star.fact_view), _moved_days(star), "date_id", "left", bound=star.dim_date)
+    views = views.withColumn("stored_date_id", F.col("date_id")).withColumn("date_id", F.coalesce("kept_id", "date_id")).drop("kept_id")
+    flagged = with_missing_parents(views, sound)
+    missing = [(f"fk:{key}", F.col(f"missing_{key}")) for key in FOREIGN_KEYS]
+    flagged = flagged.withColumn("reasons", sorted_names(*_row_flags("fact_view"), *missing))
+    return flagged.select(*star.fact_view.columns, "stored_date_id", "reasons")
+
+
+def repair_changes(spark: SparkSession, star: Star, folder: str) -> DataFrame:
+    """What ``repair_star`` into ``folder`` changed in the views of ``star``: view rows and ``times``.
+
+    A row that was removed, or merged with a copy, stands here as often as it is gone, with a negative
+    number. A view that moved to another date_id is removed under the old one and added under the new.
+    """
+    judged = _judged_views(star, read_star(spark, os.path.join(folder, "star")))
+    views = judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    stays = F.size("reasons") == 0
+    moved = stays & ~F.col("date_id").eqNullSafe(F.col("stored_date_id"))
+    columns = [c for c in star.fact_view.columns if c != "date_id"]
+    change = lambda day, times: F.struct(F.col(day).alias("date_id"), times.cast("bigint").alias("times"))
+    kept_once = F.when(stays & ~moved, F.col("copies") - 1).otherwise(F.col("copies"))
+    steps = F.array(change("stored_date_id", -kept_once), change("date_id", F.when(moved, 1).otherwise(0)))
+    changes = views.select(*columns, F.inline(steps)).where("times != 0")
+    return changes.select(*star.fact_view.columns, "times")
+
+
 def repair_star(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     """Write the repaired tables to ``folder/star`` and removed rows with ``reasons`` to ``folder/quarantine``.
 
@@ -57,13 +85,7 @@ def repair_star(spark: SparkSession, star: Star, folder: str) -> DataFrame:
         write_table(checked.where(F.size("reasons") > 0), quarantine, table)
 
     write_table(spark.createDataFrame([], star.fact_view.schema), repaired, "fact_view")
-    sound = read_star(spark, repaired)
-    views = dimension_join(with_spread(star.fact_view), _moved_days(star), "date_id", "left", bound=star.dim_date)
-    views = views.withColumn("date_id", F.coalesce("kept_id", "date_id")).drop("kept_id")
-    flagged = with_missing_parents(views, sound)
-    missing = [(f"fk:{key}", F.col(f"missing_{key}")) for key in FOREIGN_KEYS]
-    flagged = flagged.withColumn("reasons", sorted_names(*_row_flags("fact_view"), *missing))
-    flagged = flagged.select(*star.fact_view.columns, "reasons")
+    flagged = _judged_views(star, read_star(spark, repaired)).drop("stored_date_id")
     # Copies are alike, so rows can be judged before they are merged, and only what stays is shuffled.
     write_table(dedupe_views(flagged.where(F.size("reasons") == 0).drop("reasons")), repaired, "fact_view", "append")
     write_table(dedupe_views(flagged.where(F.size("reasons") > 0)), quarantine, "fact_view")
