@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -38,6 +39,32 @@ def test_wrapped_and_single_line_licences_in_one_text(spark):
     assert found == [(0, ["Apache-2.0", "MIT"], ["apache-header", "mit-released"]), (1, ["MIT", "Apache-2.0"], ["mit-released", "apache-header"])]
 
 
+def wrapped(text, prefix="", width=70):
+    return "\n".join(prefix + line for line in textwrap.wrap(text, width))
+
+
+def test_licences_of_real_files(spark):
+    known = licenses.SENTENCES
+    holder = known["bsd-endorse"].replace("the copyright holder", "Example Inc. (formerly Sample, Ltd.)")
+    # Made-up holders; other sentences stand in for the rest of long licence texts.
+    rest = "Everyone is permitted to copy and distribute verbatim copies of this license document."
+    texts = {
+        "BSD-3-Clause": "\n".join([
+            "Copyright (c) 2001-2020, Example Inc.", "All rights reserved", wrapped(known["bsd-grant"]), *(
+                wrapped(f"{k}. {text}", "   ") for k, text in enumerate([known["bsd-source"], known["bsd-binary"], holder], 1)
+            )
+        ]),
+        "MIT": "The MIT License (MIT)\nCopyright (c) 2014 J. Doe\nCopyright 2015 Others\n" + "\n".join(wrapped(known[k]) for k in ("mit-grant", "mit-notice", "mit-warranty")),
+    }
+    full = {"Apache-2.0": ("apache-text", "apache-header", "apache-copy"), "GPL-2.0": ("gpl2-text", "gpl2-or-later", "gpl-warranty"), "LGPL-3.0": ("lgpl3-text",),
+            "GPL-3.0": ("gpl3-text", "gpl3-or-later", "gpl-warranty"), "LGPL-2.1": ("lgpl21-text", "lgpl21-or-later", "lgpl-warranty"), "MPL-2.0": ("mpl2-text", "mpl2-header")}
+    for licence, names in full.items():
+        texts[licence] = "\n\n".join(part for name in names for part in (rest, wrapped("1.1. " + known[name], " * ")))
+    docs = spark.createDataFrame([(name, text) for name, text in texts.items() for _ in range(2)], "doc_id string, text string")
+    found = licenses.scan(docs).collect()
+    assert sorted((r["doc_id"], r["licenses"]) for r in found) == sorted((name, [name]) for name in texts for _ in range(2))
+
+
 def test_every_known_sentence_is_recognised(spark):
     wrapped = {name: full.replace(" ", "\n * ") for name, full in licenses.SENTENCES.items()}
     rows = [(name, f"Some words. {text} More words.") for texts in (licenses.SENTENCES, wrapped) for name, text in texts.items() if name != "apache-copy"]

@@ -2,7 +2,8 @@
 
 A text is cut into sentences, and each is reduced to lower-case words. Sentences
 that are known from licence texts become identifiers; all others, such as names
-and years, drop out. What is left of a document is a short sequence of
+and years, drop out. Some known sentences have a place for a name; whatever stands there
+is taken out first, so any holder fits. What is left of a document is a short sequence of
 identifiers, which is matched against the rules in order: a rule is the sequence
 of sentences that makes up a licence, and longer rules stand before the shorter
 ones they contain.
@@ -32,9 +33,19 @@ SENTENCES = {
     "apache-licensed": "Licensed under the Apache License, Version 2.0.",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
+    "apache-text": "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.",
+    "gpl2-text": "This License applies to any program or other work which contains a notice placed by the copyright holder saying it may be distributed under the terms of this General Public License.",
+    "gpl3-text": "\"This License\" refers to version 3 of the GNU General Public License.",
+    "agpl3-text": "\"This License\" refers to version 3 of the GNU Affero General Public License.",
+    "lgpl21-text": "This License Agreement applies to any software library or other program which contains a notice placed by the copyright holder or other authorized party saying it may be distributed under the terms of this Lesser General Public License (also called \"this License\").",
+    "lgpl3-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "mpl2-text": "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.",
     "gpl2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "lgpl3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl21-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-warranty": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "gpl2-work": "This work is licensed under the GNU General Public License, version 2.",
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3.",
@@ -44,6 +55,8 @@ SENTENCES = {
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-sa-4-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "all-rights": "All rights reserved.",
 }
@@ -57,20 +70,41 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-project"]),
     ("ISC", ["isc-grant"]),
+    # These texts begin with "All rights reserved", which adds nothing there.
+    ("BSD-3-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-2-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-header", "apache-copy"]),
     ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-licensed"]),
+    ("Apache-2.0", ["apache-text"]),
+    # A licence's whole text ends with the notice that it proposes for programs.
+    ("GPL-2.0", ["gpl2-text", "gpl2-or-later", "gpl-warranty"]),
+    ("GPL-2.0", ["gpl2-text"]),
+    ("GPL-3.0", ["gpl3-text", "gpl3-or-later", "gpl-warranty"]),
+    ("GPL-3.0", ["gpl3-text"]),
+    ("AGPL-3.0", ["agpl3-text", "agpl3-or-later", "gpl-warranty"]),
+    ("AGPL-3.0", ["agpl3-text"]),
+    ("LGPL-2.1", ["lgpl21-text", "lgpl21-or-later", "lgpl-warranty"]),
+    ("LGPL-2.1", ["lgpl21-text"]),
+    ("LGPL-3.0", ["lgpl3-text"]),
     ("GPL-2.0-or-later", ["gpl2-or-later", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl2-or-later"]),
     ("GPL-3.0-or-later", ["gpl3-or-later", "gpl-warranty"]),
     ("GPL-3.0-or-later", ["gpl3-or-later"]),
     ("LGPL-3.0-or-later", ["lgpl3-or-later", "gpl-warranty"]),
     ("LGPL-3.0-or-later", ["lgpl3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-or-later", "gpl-warranty"]),
+    ("AGPL-3.0-or-later", ["agpl3-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl21-or-later", "lgpl-warranty"]),
+    ("LGPL-2.1-or-later", ["lgpl21-or-later"]),
     ("GPL-2.0-only", ["gpl2-work"]),
     ("GPL-3.0-only", ["gpl3-work"]),
     ("MPL-2.0", ["mpl2-header"]),
+    ("MPL-2.0", ["mpl2-text"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-work"]),
@@ -82,6 +116,12 @@ RULES = [
 
 # A stop inside "v. 2.0" or "free software: you can" does not end a sentence.
 SENTENCE_END = r"(?i)(?<=[.:?!])(?!(?<=\bv\.)\W+\d|(?<=software:)\W+you\W+can\b)\s+|\n\s*\n"
+# Places for names in known sentences, and what the sentence says there. Names may hold stops, so they go before the text is cut.
+OPEN_PLACES = {
+    r"(?is)neither\s+the\s+names?\s+of\s.{1,300}?\snor\s+the\s+names?\s+of\s+(?:its|their|the|any)\s(?:\W*other\s)?\W*contributors": "Neither the name of the copyright holder nor the names of its contributors",
+}
+# A line that states who holds the copyright, and from when, or that all rights are reserved. It ends without a stop, so an empty line is put after it.
+HOLDER_LINE = r"(?im)^\W*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s*\d{4}|©|all\s+rights\s+reserved\W*$)[^\n]*\n"
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -112,7 +152,10 @@ def scan(docs: DataFrame) -> DataFrame:
     known = spark.createDataFrame(list(SENTENCES.items()), "name string, full string").select("name", normalised(F.col("full")).alias("words"))
     is_known = normalised(F.col("sentence")).isin([normalised(F.lit(full)) for full in SENTENCES.values()])
     # Rows are numbered before they are cut, so that all sentences of a text share its number.
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    text = F.regexp_replace("text", HOLDER_LINE, "$0\n")
+    for place, words in OPEN_PLACES.items():
+        text = F.regexp_replace(text, place, words)
+    numbered = docs.select("doc_id", text.alias("text"), F.monotonically_increasing_id().alias("row"))
     sentences = numbered.select("doc_id", "row", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "sentence"))
     lines = F.when(is_known, F.array("sentence")).otherwise(F.split("sentence", "\n"))
     parts = sentences.select("doc_id", "row", "place", F.posexplode(lines).alias("line", "part"))
