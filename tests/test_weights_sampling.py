@@ -92,6 +92,17 @@ def test_sampled_kpis(spark, mid_dir, small_dir):
     assert abs(whole.est_completion_pct - 100.0 * exact[2] / exact[0]) < 1e-9
 
 
+def test_copies_of_a_row_are_drawn_one_by_one(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES_AT_ONCE", 700)
+    fact = read_star(spark, mid_dir).fact_view
+    hot = fact.orderBy(F.desc("minutes_watched"), "view_id").limit(1).crossJoin(spark.range(fact.count() // 2)).drop("id")
+    rows = fact.union(hot).checkpoint()
+    true = rows.agg(F.sum("minutes_watched")).first()[0]
+    for seed in (1, 2, 3):
+        est = sampling.sampled_kpi_totals(rows, n=20_000, seed=seed).first()
+        assert abs(est.est_total_minutes - true) <= 0.02 * true
+
+
 def test_derive_watch_measures(spark, odd_dir):
     # The fractions 0.001, 0.9 and 0.91 of a 100-minute title.
     rows = spark.createDataFrame([(1, 100, 0.001), (2, 100, 0.9), (3, 100, 0.91)], "v BIGINT, duration_min BIGINT, f DOUBLE")

@@ -114,40 +114,48 @@ FROM v JOIN dim_title t ON t.title_id = v.title_id
 """
 
 
+#: Copies of a row that are drawn from in one step.
+COPIES_AT_ONCE = 10_000
+
+
 def sampled_kpi_totals(fact_view: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
     """total_views (exact), est_total_minutes and est_completion_pct from n rows drawn uniformly.
 
-    Rows get a seeded uniform key; a first pass keeps rows whose key falls below
-    a threshold chosen so that, with overwhelming probability, at least n rows
-    survive, and the n smallest keys among those are the sample. Only about
-    n + 8 * sqrt(n) rows ever reach the final top-n, so the cost is one scan to
-    count and one to filter, whatever the table size. With at most n rows the
-    whole table is used and the figures are exact.
+    A row's draw is a hash of its values, the seed and its number among equal rows. So the same rows
+    and seed give the same sample however they are stored, and copies are drawn one by one. Equal
+    rows are counted before they are shuffled. Draws below a threshold stay, chosen so that
+    at least n survive almost surely, and the n smallest of them are the sample; only about n + 8 * sqrt(n)
+    rows reach that step. With at most n rows the whole table is used and the figures are exact.
     """
+    minutes, completed = (F.coalesce(name, F.lit(0)).alias(short) for name, short in (("minutes_watched", "m"), ("completed", "c")))
+    rows = fact_view.select(minutes, completed, F.xxhash64(F.lit(seed), *fact_view.columns).alias("row"))
+    counted = rows.groupBy("row", "m", "c").agg(F.count(F.lit(1)).alias("copies"))
     total = fact_view.count()
-    # The key comes from the row itself, so the same rows and seed give the same sample however they are stored.
-    draw = F.pmod(F.xxhash64(F.lit(seed), *fact_view.columns), F.lit(2**53)) / F.lit(2.0**53)
-    rows = fact_view.select(
-        F.coalesce("minutes_watched", F.lit(0)).alias("m"), F.coalesce("completed", F.lit(0)).alias("c"), draw.alias("_key")
-    )
     if total <= n:
-        sample, size = rows, total
+        sample = counted
     else:
-        margin = 8.0 * math.sqrt(n) + 100.0
-        threshold = min(1.0, (n + margin) / total)
+        steps = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("copies") - 1) / COPIES_AT_ONCE))).alias("step")
+        few, many = counted.where(F.col("copies") <= COPIES_AT_ONCE), counted.where(F.col("copies") > COPIES_AT_ONCE)
+        # The steps of a row with very many copies are spread over all tasks.
+        parts = few.select("*", F.lit(0).cast("bigint").alias("step")).union(many.select("*", steps).repartition("row", "step"))
+        first = F.col("step") * COPIES_AT_ONCE
+        numbers = F.sequence(first, F.least("copies", first + COPIES_AT_ONCE) - 1)
+        draws = F.transform(numbers, lambda number: F.pmod(F.xxhash64("row", number), F.lit(2**53)) / F.lit(2.0**53))
+        threshold = min(1.0, (n + 8.0 * math.sqrt(n) + 100.0) / total)
         while True:
-            candidates = rows.where(F.col("_key") < threshold)
-            if threshold >= 1.0 or candidates.count() >= n:
+            drawn = parts.select("m", "c", F.explode(F.filter(draws, lambda draw: draw < threshold)).alias("draw"))
+            if threshold >= 1.0 or drawn.count() >= n:
                 break
             threshold = min(1.0, threshold * 2)
-        sample, size = candidates.orderBy("_key").limit(n), n
+        sample = drawn.orderBy("draw").limit(n).withColumn("copies", F.lit(1))
+    size = min(total, n)
     spark = fact_view.sparkSession
     if size == 0:
         return spark.createDataFrame([(0, None, None)], "total_views BIGINT, est_total_minutes DOUBLE, est_completion_pct DOUBLE")
     return sample.agg(
         F.lit(total).cast("bigint").alias("total_views"),
-        (F.sum("m").cast("double") * F.lit(float(total)) / F.lit(float(size))).alias("est_total_minutes"),
-        (F.lit(100.0) * F.avg("c")).alias("est_completion_pct"),
+        (F.sum(F.col("m") * F.col("copies")).cast("double") * F.lit(float(total)) / F.lit(float(size))).alias("est_total_minutes"),
+        (F.lit(100.0) * F.sum(F.col("c") * F.col("copies")) / F.lit(float(size))).alias("est_completion_pct"),
     )
 
 

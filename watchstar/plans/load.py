@@ -61,15 +61,13 @@ def load_views(
     on_error: str = "quarantine",
 ) -> LoadResult:
     """Write accepted rows with new ids 1, 2, ... to ``target_dir``; rejects to ``quarantine_dir``."""
-    checked = check_incoming(rows, star)
-    rejected = checked.where(F.size("reasons") > 0)
+    checked = check_incoming(rows, star).withColumnRenamed("view_id", "old_view_id").withColumn("is_rejected", F.size("reasons") > 0)
+    # Rejects are numbered last, so that one stored pass over the checked rows serves both writes.
+    numbered = assign_ids(checked, "view_id", ["is_rejected", "old_view_id", *_ORDER[1:]])
+    rejected = numbered.where("is_rejected").withColumn("view_id", F.col("old_view_id")).select(*rows.columns, "reasons")
     if on_error == "raise" and not rejected.isEmpty():
         raise RejectedRows("incoming view rows break a table rule; nothing was written")
-    accepted = checked.where(F.size("reasons") == 0).drop("reasons")
-    renumbered = assign_ids(
-        accepted.withColumnRenamed("view_id", "old_view_id"), "view_id", ["old_view_id", *_ORDER[1:]]
-    )
-    renumbered.select(*FACT_VIEW.fieldNames()).write.mode("errorifexists").parquet(target_dir)
+    numbered.where("NOT is_rejected").select(*FACT_VIEW.fieldNames()).write.mode("errorifexists").parquet(target_dir)
     rejected.write.mode("errorifexists").parquet(quarantine_dir)
     return LoadResult(spark.read.schema(FACT_VIEW).parquet(target_dir), spark.read.parquet(quarantine_dir).count())
 
