@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from watchstar.operators.ids import id_ranges, within
 from watchstar.plans import ingest as ingest_job
 from watchstar.sources.star import read_star, read_submissions
 
@@ -66,3 +67,23 @@ def test_restart_after_accounts_finishes_once(spark, odd_dir, scratch):
     # A new run sees the accounts and views of the finished one.
     fresh = ingest_job.ingest_submissions(spark, star_dir, subs, os.path.join(scratch, "later"))
     assert fresh.new_users == fresh.new_views == 0
+
+
+def test_old_ids_get_a_range_of_their_own(spark):
+    ids = spark.createDataFrame([(k,) for k in (3, 5, None, *range(10_000, 10_100))], "k bigint")
+    ranges = id_ranges(ids, "k")
+    assert ranges[0] == (3, 5) and ranges[-1] == (10_000, 10_099) and len(ranges) == 2
+    assert id_ranges(ids.limit(0), "k") == [] and spark.range(5).where(within("id", [])).count() == 0
+    assert [r[0] for r in spark.range(20).where(within("id", [(1, 2), (7, 8)])).collect()] == [1, 2, 7, 8]
+
+
+def test_later_batches_go_on_from_the_noted_view_id(spark, small_dir, scratch):
+    star_dir = _staged(spark, small_dir, scratch)
+    subs = read_submissions(spark, star_dir)
+    ids = []
+    for part in range(2):
+        some = subs.where(F.col("submission_id") % 2 == part)
+        report = ingest_job.ingest_submissions(spark, star_dir, some, os.path.join(scratch, f"run{part}")).report
+        ids += sorted(r["view_id"] for r in report.where("status = 'accepted'").collect())
+        assert ingest_job.reached_view_id(spark, star_dir) == ids[-1] == read_star(spark, star_dir).fact_view.agg(F.max("view_id")).first()[0]
+    assert ids == list(range(ids[0], ids[0] + len(ids)))

@@ -100,3 +100,25 @@ def running_total(rows: DataFrame, value_col: str, total_col: str, order_by: lis
         .withColumn(total_col, F.col("_before") + F.col("_local_total"))
         .drop("_part", "_local", "_local_total", "_before")
     )
+
+
+IdRanges = list[tuple[int, int]]
+
+
+def id_ranges(rows: DataFrame, key: str, most: int = 50) -> IdRanges:
+    """At most ``most`` + 1 ranges (lowest, highest) that hold every ``key`` of ``rows``, most of them close together.
+
+    A few old ids among new ones get a narrow range of their own, so a lookup in these ranges
+    does not read everything stored in between.
+    """
+    ends = rows.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+    if ends["low"] is None:
+        return []
+    width = max(1, -(-(ends["high"] - ends["low"]) // most))
+    parts = rows.where(F.col(key).isNotNull()).groupBy(F.floor((F.col(key) - ends["low"]) / width)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    return sorted((r["low"], r["high"]) for r in parts.collect())
+
+
+def within(key: str, ranges: IdRanges) -> Column:
+    """Whether ``key`` lies in one of ``ranges``; Parquet statistics turn this into skipped files and row groups."""
+    return reduce(lambda found, ends: found | F.col(key).between(*ends), ranges, F.lit(False))

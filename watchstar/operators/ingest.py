@@ -12,29 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstar.functions.calendar import calendar_columns, date_key
-from watchstar.operators.ids import assign_ids
+from watchstar.operators.ids import IdRanges, assign_ids, within
 from watchstar.sources.star import Star
 
 
-# Inclusive (lowest, highest) submission id of a batch; lookups of stored rows by
-# submission id only read rows in that range, which Parquet statistics prune.
-IdRange = tuple[int, int] | None
-
-
-def _ingested_ids(table: DataFrame, ids: IdRange = None) -> DataFrame:
+def _ingested_ids(table: DataFrame, ids: IdRanges | None = None) -> DataFrame:
     stored = table.where(F.col("submission_id").isNotNull())
     if ids is not None:
-        stored = stored.where(F.col("submission_id").between(ids[0], ids[1]))
+        stored = stored.where(within("submission_id", ids))
     return stored.select("submission_id").distinct()
 
 
-def valid_new(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
+def valid_new(resolved: DataFrame, star: Star, ids: IdRanges | None = None) -> DataFrame:
     """Resolved submissions with no errors whose id no stored view carries."""
     valid = resolved.where(F.size("errors") == 0)
     return valid.join(_ingested_ids(star.fact_view, ids), "submission_id", "left_anti")
 
 
-def register_users(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
+def register_users(resolved: DataFrame, star: Star, ids: IdRanges | None = None) -> DataFrame:
     """New dim_user rows for valid sign-ups not yet registered by an earlier run.
 
     Ids continue from the largest stored user id, in submission id order. Names
@@ -58,7 +53,7 @@ def register_users(resolved: DataFrame, star: Star, ids: IdRange = None) -> Data
     )
 
 
-def ensure_dates(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
+def ensure_dates(resolved: DataFrame, star: Star, ids: IdRanges | None = None) -> DataFrame:
     """Calendar rows for entry days of valid new submissions that the calendar lacks.
 
     Only the missing days are added; gaps between them stay unfilled.
@@ -78,14 +73,17 @@ def date_ids(days: DataFrame, star: Star, day_col: str = "submitted_on") -> Data
     )
 
 
-def assign_view_ids(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
-    """submission_id, view_id for valid new submissions: consecutive after the largest view id."""
-    start = star.fact_view.agg(F.coalesce(F.max("view_id"), F.lit(0))).scalar()
+def assign_view_ids(resolved: DataFrame, star: Star, ids: IdRanges | None = None, reached: int = 0) -> DataFrame:
+    """submission_id, view_id for valid new submissions: consecutive after the largest view id.
+
+    ``reached`` is an id that stored views are known to have come to; only later ones are looked at.
+    """
+    start = star.fact_view.where(F.col("view_id") > reached).agg(F.coalesce(F.max("view_id"), F.lit(reached))).scalar()
     new = valid_new(resolved, star, ids).select("submission_id")
     return assign_ids(new, "view_id", ["submission_id"], start_after=start).select("submission_id", "view_id")
 
 
-def ingest_plan(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFrame:
+def ingest_plan(resolved: DataFrame, star: Star, ids: IdRanges | None = None, reached: int = 0) -> DataFrame:
     """Everything one ingest run decides, one row per submission.
 
     Columns: submission_id, status ('skipped', 'rejected' or 'accepted'), user_id,
@@ -97,7 +95,7 @@ def ingest_plan(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFra
     skipped_ids = _ingested_ids(star.fact_view, ids).withColumn("_skipped", F.lit(True))
     accounts = star.dim_user.where(F.col("submission_id").isNotNull())
     if ids is not None:
-        accounts = accounts.where(F.col("submission_id").between(ids[0], ids[1]))
+        accounts = accounts.where(within("submission_id", ids))
     stored_accounts = (
         accounts
         .groupBy("submission_id")
@@ -106,7 +104,7 @@ def ingest_plan(resolved: DataFrame, star: Star, ids: IdRange = None) -> DataFra
     new_users = register_users(resolved, star, ids).select(
         "submission_id", F.col("user_id").alias("_new_user")
     )
-    view_ids = assign_view_ids(resolved, star, ids)
+    view_ids = assign_view_ids(resolved, star, ids, reached)
     days = date_ids(resolved.where(F.size("errors") == 0), star)
     c = F.col
     joined = (

@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchstar.functions.calendar import calendar_columns
+from watchstar.operators.ids import id_ranges, within
 from watchstar.operators.ingest import ingest_plan
 from watchstar.operators.submissions import clean_submissions, resolve_references
 from watchstar.sources.schemas import STAR_SCHEMAS
-from watchstar.sources.storage import fixed, write_once
+from watchstar.sources.storage import finished_writes, fixed, write_once
 from watchstar.sources.star import read_star, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+# Folder beside the star's tables where runs note the view ids that they came to.
+REACHED = "reached_view_id"
+
 REPORT_COLUMNS = ("submission_id", "status", "user_id", "view_id", "reasons")
 
 
@@ -45,11 +49,14 @@ def plan_submissions(spark: SparkSession, star_dir: str, submissions: DataFrame)
     star = read_star(spark, star_dir)
     # The validated submissions feed several decisions; fix them once.
     resolved = fixed(resolve_references(clean_submissions(submissions), star))
-    # Stored rows are looked up by submission id only within the batch's id range,
-    # a filter Parquet statistics turn into skipped files and row groups.
-    bounds = resolved.agg(F.min("submission_id").alias("lo"), F.max("submission_id").alias("hi")).first()
-    ids = (bounds["lo"], bounds["hi"]) if bounds and bounds["lo"] is not None else None
-    return ingest_plan(resolved, star, ids)
+    # Stored rows are looked up by submission id only near the batch's own ids.
+    return ingest_plan(resolved, star, id_ranges(resolved, "submission_id"), reached_view_id(spark, star_dir))
+
+
+def reached_view_id(spark: SparkSession, star_dir: str) -> int:
+    """The largest view id that earlier ingest runs noted, 0 if none did."""
+    noted = finished_writes(spark, os.path.join(star_dir, REACHED, "*"))
+    return spark.read.parquet(*noted).agg(F.max("view_id")).first()[0] or 0 if noted else 0
 
 
 def store_plan(spark: SparkSession, plan: DataFrame, plan_dir: str) -> DataFrame:
@@ -60,11 +67,12 @@ def store_plan(spark: SparkSession, plan: DataFrame, plan_dir: str) -> DataFrame
 def append_missing(spark: SparkSession, rows: DataFrame, star_dir: str, table: str, key: str) -> DataFrame:
     """Append one row for each ``key`` that the stored table lacks; return the appended rows.
 
-    Only stored keys in the range of the new ones are read, a filter that Parquet statistics
-    turn into skipped files.
+    Only stored keys near the new ones are read.
     """
-    bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    stored = read_table(spark, star_dir, table).where(F.col(key).between(bounds["lo"], bounds["hi"])).select(key).distinct()
+    stored = read_table(spark, star_dir, table)
+    if dict(rows.dtypes)[key] == "bigint":
+        stored = stored.where(within(key, id_ranges(rows, key)))
+    stored = stored.select(key).distinct()
     fresh = rows.dropDuplicates([key]).join(stored, key, "left_anti").select(*STAR_SCHEMAS[table].fieldNames())
     fresh = fixed(fresh)
     if not fresh.isEmpty():
@@ -99,7 +107,13 @@ def append_views(spark: SparkSession, plan: DataFrame, star_dir: str) -> int:
         "view_id", "user_id", "title_id", "device_id", "date_id",
         "minutes_watched", "completed", "rating", "submission_id",
     )
-    return append_missing(spark, views, star_dir, "fact_view", "submission_id").count()
+    added = append_missing(spark, views, star_dir, "fact_view", "submission_id")
+    facts = added.agg(F.count(F.lit(1)).alias("views"), F.max("view_id").alias("view_id"))
+    count, last = facts.first()
+    if count:
+        # The next run looks for the largest id only beyond this one.
+        write_once(spark.range(1, numPartitions=1).select(F.lit(last).alias("view_id")), os.path.join(star_dir, REACHED, str(last)))
+    return count
 
 
 def apply_plan(spark: SparkSession, plan: DataFrame, star_dir: str, quarantine_dir: str | None) -> IngestResult:

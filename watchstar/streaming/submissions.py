@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchstar.operators.ids import id_ranges, within
 from watchstar.operators.submissions import distinct_submissions, parse_submissions
 from watchstar.plans.ingest import REPORT_COLUMNS, apply_plan, plan_submissions, store_plan
 from watchstar.sources.schemas import CLEAN_SUBMISSIONS, SUBMISSIONS
@@ -27,13 +28,12 @@ def first_arrivals(batch: DataFrame, batch_id: int, published: str) -> DataFrame
 
     Spark's streaming deduplication keeps an arbitrary row of a batch, and copies of one id may
     differ. So the choice is made here, and ids are looked up in what the earlier batches
-    wrote to ``published``, within the batch's own id range: Parquet statistics skip the rest.
+    wrote to ``published``, near the batch's own ids: Parquet statistics skip the rest.
     """
     firsts = distinct_submissions(batch).select(*batch.columns)
-    bounds = batch.agg(F.min("submission_id").alias("lo"), F.max("submission_id").alias("hi")).first()
     ids = StructType([SUBMISSIONS["submission_id"]])
     known = read_batches(batch.sparkSession, published, ids).where(F.col("batch_id") < batch_id)
-    known = known.where(F.col("submission_id").between(bounds["lo"], bounds["hi"]))
+    known = known.where(within("submission_id", id_ranges(batch, "submission_id")))
     return firsts.join(known.select("submission_id"), "submission_id", "left_anti")
 
 
