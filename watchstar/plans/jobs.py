@@ -27,6 +27,7 @@ from watchstar.operators import (
     sampling,
     submissions,
     tables,
+    trends,
     weights,
 )
 from watchstar.plans import load, refresh, repair, reports
@@ -446,3 +447,13 @@ def dashboard_refresh(spark: SparkSession, star_dir: str) -> DataFrame:
     """The dashboard after the star was repaired and incoming views were loaded, brought up to date from the changed views."""
     incoming = incoming_rows(spark, star_dir)["fact_view"]
     return refresh.repair_and_load(spark, read_star(spark, star_dir), incoming, new_run_folder(spark, "dashboard_refresh"))
+
+
+def viewing_shifts(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Days on which a title's share of all viewing changed for good."""
+    return trends.viewing_shifts(read_star(spark, star_dir))
+
+
+def views_forecast(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Next month's daily views of each genre, with a backtest on the latest month."""
+    return trends.views_forecast(read_star(spark, star_dir))
