@@ -12,6 +12,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from watchstar.llm import exact_dedup, jobs, mixing, near_dedup, packing, quality
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint, address string, sequence_id string"
@@ -45,7 +47,10 @@ def ids_of(rows, *names):
     return sorted((tuple(r[n] for n in names) for r in rows), key=repr)
 
 
-def test_exact_copies_match_plain_grouping(docs):
+@pytest.mark.parametrize("colliding", [False, True])
+def test_exact_copies_match_plain_grouping(docs, monkeypatch, colliding):
+    if colliding:  # Texts share three addresses, so only their bytes tell them apart.
+        monkeypatch.setattr(exact_dedup, "address_of", lambda bare: F.xxhash64(F.length(bare) % 3))
     groups = defaultdict(list)
     for doc_id, text in TEXTS:
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id))

@@ -5,9 +5,12 @@ The index has one entry per distinct text. An entry's address is a 64-bit hash
 of the text; the leading bits of the address pick its bucket. A directory maps
 those bits to buckets: it starts with one bucket and doubles, splitting each
 bucket that holds more than its capacity, until none is overfull. Texts that
-share an address stay apart, as a chain in one bucket, because entries are
-grouped by the text itself, byte for byte. Copies are combined before anything
-is shuffled, so a text that makes up a third of the corpus costs one row per task.
+share an address stay apart, as a chain in one bucket.
+
+The directory is built from the addresses alone. Then every text goes to the task that owns
+its range of addresses, and that task compares the texts with one address byte for byte. Each task that
+reads documents first combines its own copies, so a text that makes up a third of the
+corpus costs its owner one row for each of them.
 
 Everything is built-in DataFrame functions.
 """
@@ -17,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchstar.llm.texts import only_kept
+from watchstar.llm.texts import only_kept, stored
+from watchstar.operators.joins import HOT_SHARE, skew_safe_join
 from watchstar.sources.storage import new_run_folder
 
 BUCKET_ENTRIES = 4096
@@ -56,34 +60,31 @@ def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple
     return found.withColumn("bucket", first), bits
 
 
+def address_of(bare: Column) -> Column:
+    return F.xxhash64(bare)
+
+
 def build_index(docs: DataFrame, folder: str, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """Write the index of ``docs`` (doc_id, text) to ``folder`` and return it.
 
     One row per distinct text: bucket, address, text_sha256, keep_id, group_size. ``keep_id`` is the
     document with the most characters, white space included, then the smallest id. Each
-    file holds a range of buckets, in order of address, so a lookup reads only its own ranges.
+    file holds whole slots, in order of bucket and address.
     """
-    text = without_spaces(F.col("text"))
-    best = F.min(F.struct((-F.length(F.coalesce("text", F.lit("")))).alias("shorter"), F.col("doc_id").alias("id")))
-    texts = (
-        docs.select("doc_id", "text", F.xxhash64(text).alias("address"), text.alias("bare"))
-        .groupBy("address", "bare")
-        .agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-        .select("address", F.sha2("bare", 256).alias("text_sha256"), F.col("best.id").alias("keep_id"), "group_size")
-    )
-    spark = docs.sparkSession
-    texts.write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
-    slots, bits = directory(entries, bucket_entries)
+    bare = without_spaces(F.col("text"))
+    slots, bits = directory(stored(docs.select(address_of(bare).alias("address")).distinct(), "text-addresses"), bucket_entries)
+    best = F.struct((-F.length(F.coalesce("text", F.lit("")))).alias("shorter"), F.col("doc_id").alias("id")).alias("best")
+    rows = docs.select(address_of(bare).alias("address"), bare.alias("bare"), best, F.spark_partition_id().alias("task"))
+    combined = rows.groupBy("task", "address", "bare").agg(F.min("best").alias("best"), F.count(F.lit(1)).alias("copies"))
+    # A slot is a range of addresses. What follows stays in the task that owns it.
+    owned = combined.withColumn("slot", _slot(bits)).repartition("slot").join(slots, "slot")
+    chained = owned.groupBy("slot", "bucket", "address", "bare").agg(F.min("best").alias("best"), F.sum("copies").alias("group_size"))
     (
-        entries.withColumn("slot", _slot(bits))
-        .join(slots, "slot")
-        .select("bucket", "address", "text_sha256", "keep_id", "group_size")
-        .repartitionByRange("bucket", "address")
+        chained.select("bucket", "address", F.sha2("bare", 256).alias("text_sha256"), F.col("best.id").alias("keep_id"), "group_size")
         .sortWithinPartitions("bucket", "address")
         .write.parquet(f"{folder}/buckets")
     )
-    return spark.read.parquet(f"{folder}/buckets")
+    return docs.sparkSession.read.parquet(f"{folder}/buckets")
 
 
 def exact_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -95,10 +96,12 @@ def exact_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     """
     index = build_index(docs, new_run_folder(docs.sparkSession, "text-index"), bucket_entries)
     bare = without_spaces(F.col("text"))
-    rows = docs.select("doc_id", F.xxhash64(bare).alias("address"), F.sha2(bare, 256).alias("text_sha256"))
-    return rows.join(index, ["address", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    rows = docs.select("doc_id", address_of(bare).alias("address"), F.sha2(bare, 256).alias("digest"))
+    # No more than 1 / HOT_SHARE texts can be that frequent.
+    total = index.agg(F.sum("group_size")).first()[0] or 0
+    hot = [r["address"] for r in index.where(F.col("group_size") >= max(HOT_SHARE * total, 1000)).select("address").distinct().collect()]
+    found = skew_safe_join(rows, index, "address", hot).where("digest = text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
