@@ -83,7 +83,7 @@ def probability(net: Network, features: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: pa.Array, good: np.ndarray, rounds: int = 12, seed: int = 7) -> Network:
-    """Train on ``texts`` by stochastic gradient descent (Adam) on the log loss; ``good`` holds 0 or 1.
+    """Train on ``texts`` by stochastic gradient descent (Adam, with falling steps) on the log loss; ``good`` holds 0 or 1.
 
     With no text, or only one label, the network gives the share of good texts (one half if unknown).
     """
@@ -98,7 +98,7 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 12, seed: int = 7) -> N
         output[:-1] = 0
         return net
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net]
-    step = 0
+    step, steps = 0, rounds * max(1, len(good) // 32)
     for _ in range(rounds):
         order = rng.permutation(len(good))
         for some in np.array_split(order, max(1, len(order) // 32)):
@@ -106,7 +106,7 @@ def fit(texts: pa.Array, good: np.ndarray, rounds: int = 12, seed: int = 7) -> N
             for w, slope, (m, v) in zip(net, _gradients(net, texts.take(pa.array(some)), good[some]), moments):
                 m += 0.1 * (slope - m)
                 v += 0.001 * (slope * slope - v)
-                w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+                w -= 0.02 * (1 - (step - 1) / steps) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return net
 
 
