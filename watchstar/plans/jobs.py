@@ -18,6 +18,8 @@ from watchstar.operators import (
     aggregates,
     analytics,
     audience,
+    audit,
+    cube,
     dashboard,
     ingest,
     lookups,
@@ -457,3 +459,15 @@ def viewing_shifts(spark: SparkSession, star_dir: str) -> DataFrame:
 def views_forecast(spark: SparkSession, star_dir: str) -> DataFrame:
     """Next month's daily views of each genre, with a backtest on the latest month."""
     return trends.views_forecast(read_star(spark, star_dir))
+
+
+def viewing_cube(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Views, minutes and accounts for every combination of month, plan, genre and device type; writes the cube."""
+    folder = new_run_folder(spark, "viewing_cube")
+    cube.viewing_cube(read_star(spark, star_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def ingest_audit(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Whether every submission agrees with the account and view stored for it."""
+    return audit.ingest_audit(read_star(spark, star_dir), read_submissions(spark, star_dir))
