@@ -29,6 +29,7 @@ from watchstar.operators import (
     sampling,
     submissions,
     tables,
+    title_sets,
     trends,
     weights,
 )
@@ -471,3 +472,8 @@ def viewing_cube(spark: SparkSession, star_dir: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, star_dir: str) -> DataFrame:
     """Whether every submission agrees with the account and view stored for it."""
     return audit.ingest_audit(read_star(spark, star_dir), read_submissions(spark, star_dir))
+
+
+def frequent_title_sets(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Sets of three or more titles that at least ten accounts, and a tenth of their joint audience, watched."""
+    return title_sets.frequent_title_sets(read_star(spark, star_dir), min_accounts=10, min_share=0.1)
