@@ -213,13 +213,23 @@ def test_mix_takes_what_the_targets_say(spark, docs, mid_dir):
 def test_mixed_texts_hold_the_taken_words(spark, small_dir):
     stored = spark.read.parquet(f"{small_dir}/documents.parquet")
     single = stored.dropDuplicates(["doc_id"])
-    mixed = mixing.mixed_texts(single).toPandas()
+    mixed = mixing.mixed_texts(single, mixing.BLOCK_WORDS).toPandas()
     words = mixed.text.str.findall(mixing.WORD).str.len().groupby(mixed.doc_id).sum()
     taken = mixing.mix_report(single).toPandas().set_index("doc_id").taken
     assert words.to_dict() == taken[taken > 0].to_dict()
     assert list(mixed.columns) == stored.columns and (mixed.n_chars == mixed.text.str.len()).all()
 
 
+def test_most_mixed_texts_are_whole_documents(spark, mid_dir):
+    stored = spark.read.parquet(f"{mid_dir}/documents.parquet").dropDuplicates(["doc_id"])
+    mixed, texts = mixing.mixed_texts(stored).toPandas(), {r["doc_id"]: r["text"] for r in stored.collect()}
+    whole = [text == texts[doc_id] for doc_id, text in zip(mixed.doc_id, mixed.text)]
+    assert sum(whole) >= 0.7 * len(whole)
+    words = mixed.text.str.findall(mixing.WORD).str.len().groupby(mixed.source).sum()
+    targets = mixing.mix_report(stored).toPandas().groupby("source").target.first()
+    assert (abs(words.reindex(targets.index, fill_value=0) - targets) <= 2 * mixing.SEQUENCE_WORDS).all()
+
+
 def test_mixed_texts_do_not_continue_across_gaps():
     parts = [{"first_word": first, "words": 2, "times": times} for first, times in ((0, 1), (2, 2), (6, 2))]
     assert mixing.taken_texts(" a b\nc d e f g h", parts) == ["a b\nc d", "g h", "c d", "g h"]

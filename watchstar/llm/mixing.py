@@ -29,7 +29,9 @@ from watchstar.operators.ids import running_total
 from watchstar.sources.storage import shared_root
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 64
+# Words of a block: few, so that a report's sources come close to their targets, or about as many as fill a
+# training sequence of 2048 tokens, so that a mix of texts cuts few of them.
+BLOCK_WORDS, SEQUENCE_WORDS = 64, 1500
 SHARDS = 64
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -161,15 +163,16 @@ def mix_report(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
-def mixed_texts(docs: DataFrame) -> DataFrame:
+def mixed_texts(docs: DataFrame, block_words: int = SEQUENCE_WORDS) -> DataFrame:
     """The mix as documents with the columns of ``docs``: each text's words that the mix takes.
 
+    A block holds several short texts or a part of a long one; only texts at its ends are cut.
     Every unbroken run of taken blocks is a row of its own, with its white space, so no text goes on across a gap. Blocks
     that the mix takes two or three times appear in as many rows. n_chars, if there, is renewed.
     Rows that repeat an id, source and text count as one document.
     """
     single = docs.withColumn("_key", text_key()).dropDuplicates(["doc_id", "source", "_key"])
-    parts = Mix(single).used().groupBy(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "text_key")))
+    parts = Mix(single, block_words).used().groupBy(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "text_key")))
     parts = parts.agg(F.sort_array(F.collect_list(F.struct("first_word", "words", "times"))).alias("_parts"))
     same = single["doc_id"].eqNullSafe(parts["_doc_id"]) & single["source"].eqNullSafe(parts["_source"])
     rows = single.join(parts, same & (single["_key"] == parts["_text_key"])).select(*docs.columns, "_parts")
