@@ -118,15 +118,18 @@ class Mix:
         """shard, slot, source_number, block: every place of the mix and the block that fills it."""
         shard_ends, source_ends = np.cumsum(counts.sum(axis=1)), np.cumsum(counts, axis=1)
         used = np.cumsum(counts, axis=0) - counts
+        # Where each source of each shard ends in the whole mix; these numbers never fall.
+        ends = (source_ends + (shard_ends - source_ends[:, -1])[:, None]).ravel()
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 place = batch["id"].to_numpy()
                 shard = np.searchsorted(shard_ends, place, "right")
                 sizes = source_ends[shard, -1]
-                slot = place - shard_ends[shard] + sizes
+                begins = shard_ends[shard] - sizes
+                slot = place - begins
                 drawn = permuted(slot, sizes, shard + seed)
-                source = (source_ends[shard] <= drawn[:, None]).sum(axis=1)
+                source = np.searchsorted(ends, begins + drawn, "right") - shard * counts.shape[1]
                 number = used[shard, source] + drawn - source_ends[shard, source] + counts[shard, source]
                 held = blocks[source]
                 block = permuted(number % held, held, source + seed * 1_000_003)
