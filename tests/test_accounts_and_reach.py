@@ -99,3 +99,11 @@ def test_same_as_reference_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)
     assert_same(jobs.viewing_streaks(spark, folder), folder, audience.VIEWING_STREAKS_SQL)
     assert_same(jobs.duplicate_accounts(spark, folder), folder, accounts.DUPLICATE_ACCOUNTS_SQL)
+
+
+def test_names_with_one_slip_are_never_sent_to_every_task(spark):
+    # Made-up names. The planner sees the size of the names, not that of all their shortened forms.
+    names = spark.createDataFrame([("x", "anna"), ("x", "ana"), ("x", "otto")], "country string, name string")
+    similar = accounts.similar_names(names)
+    assert {(r["name"], r["other"]) for r in similar.collect()} == {("anna", "ana"), ("ana", "anna")}
+    assert "Broadcast" not in similar._jdf.queryExecution().executedPlan().toString()

@@ -48,7 +48,8 @@ def similar_names(names: DataFrame) -> DataFrame:
     """country, name, other: all pairs of ``names`` (country, name) in one country that differ by one character, both ways."""
     forms = names.select("country", "name", F.explode(shortened(F.col("name"))).alias("form"))
     others = forms.select("country", F.col("name").alias("other"), "form")
-    met = forms.join(others, ["country", "form"]).where("name != other").select("country", "name", "other")
+    # Planners judge this table by its size before the explode, so they would send all forms to every task.
+    met = forms.hint("merge").join(others.hint("merge"), ["country", "form"]).where("name != other").select("country", "name", "other")
     return met.where(F.levenshtein("name", "other", 1) == 1).distinct()
 
 
@@ -63,13 +64,15 @@ def duplicate_accounts(dim_user: DataFrame) -> DataFrame:
     people = fixed(people.withColumn("who", F.to_json(F.struct("name", "country", "born"))))
     # Accounts that agree in all three are one node, however many there are.
     nodes = fixed(people.groupBy("who", "name", "country", "born").agg(F.min("user_id").alias("node"), F.count(F.lit(1)).alias("accounts")))
+    # There can be as many nodes as accounts: too many to send to every task.
+    nodes = nodes.hint("merge")
     names = nodes.select("country", "name").distinct()
     pairs = similar_names(names).union(names.select("country", "name", "name"))
     near_years = F.explode(F.array(*[F.col("born") + k for k in (-1, 0, 1)])).alias("born")
-    asked = nodes.join(pairs, ["country", "name"]).select("country", F.col("other").alias("name"), near_years, F.col("node").alias("other_node"))
+    asked = nodes.join(pairs.hint("merge"), ["country", "name"]).select("country", F.col("other").alias("name"), near_years, F.col("node").alias("other_node"))
     matches = asked.join(nodes, ["country", "name", "born"]).where("node != other_node").select("node", "other_node")
     groups = connected_groups(matches).withColumnRenamed("key", "node")
-    found = nodes.join(groups, "node", "left").where("accounts > 1 OR group_key IS NOT NULL")
+    found = nodes.join(groups.hint("merge"), "node", "left").where("accounts > 1 OR group_key IS NOT NULL")
     found = found.select("who", F.coalesce("group_key", "node").alias("person_id"))
     return dimension_join(people, found, "who", bound=nodes).select("user_id", "person_id")
 
