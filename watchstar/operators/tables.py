@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchstar.operators.joins import HotKeys, bounded_broadcast, dimension_join, with_spread
+from watchstar.operators.spread import combined
 from watchstar.sources.star import Star
 
 
@@ -33,14 +34,15 @@ ORDER BY table_name
 """
 
 
-def dedupe_views(fact_view: DataFrame) -> DataFrame:
+def dedupe_views(fact_view: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """One row per distinct view_id, every column kept as stored.
 
-    Rows that share a view_id are copies of one view, so any of them serves. The
-    deduplication aggregates on the map side before the shuffle, so only one copy
-    per id and task crosses the network; ids are near-unique, so no key is hot.
+    Rows that share a view_id are copies of one view, so any of them serves. Ids are
+    near-unique, so rows are shuffled first and a task only holds the ids of its own part; an id
+    with very many copies is reduced before the shuffle. ``bound`` is the stored table that
+    ``fact_view`` was derived from, if it was.
     """
-    return fact_view.dropDuplicates(["view_id"])
+    return combined(fact_view, "view_id", lambda rows: rows.dropDuplicates(["view_id"]), bound)
 
 
 DEDUPE_VIEWS_SQL = """
