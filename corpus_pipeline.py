@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document's token pieces and their places in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, jobs.byte_vocabulary())
+    """The training sequences of 2048 tokens: every document's token ids in pieces, and each piece's place."""
+    return packing.pack_documents(docs, jobs.byte_vocabulary(), keep_ids=True)
 
 
 STAGES = [

@@ -1,9 +1,13 @@
 """The stages from raw documents to packed sequences, one after the other, over small and odd tables."""
 
+import zlib
 from collections import Counter
+from pathlib import Path
+
+import numpy as np
 
 import corpus_pipeline
-from watchstar.llm import jobs
+from watchstar.llm import jobs, packing
 
 
 def folder_with(spark, scratch, small_dir, docs):
@@ -31,6 +35,15 @@ def test_all_stages_with_nulls_copies_and_clashing_columns(spark, scratch, small
             assert name == "exact_copies" or len(ids & {10**6, 10**6 + 1, *(r["doc_id"] for r in stored.where(stored["text"] == texts[0]).collect())}) == 1
     packed = corpus_pipeline.pack(spark, seen, folder)
     assert packed.count() >= seen.count() and packed.selectExpr("max(offset + length) AS most").first()["most"] <= 2048
+    # The sequences hold the texts themselves, not only where they lie.
+    encoding = packing._encoding(Path(jobs.byte_vocabulary()).read_bytes(), packing.control_tokens(jobs.byte_vocabulary()))
+    texts = Counter(r["text"] or "" for r in seen.collect())
+    documents, whole = Counter(), packed.where("piece = 0 AND length < 2048").collect()
+    for row in whole:
+        assert len(row["ids"]) == row["length"] and zlib.crc32(np.array(row["ids"], "<u4").tobytes()) == row["ids_crc32"]
+        documents[encoding.decode(row["ids"][:-1])] += row["ids"][-1] == 0
+    short = {text for text in texts if len(text.encode()) < 2047}
+    assert short and all(documents[text] == texts[text] for text in short)
 
 
 def test_no_documents_give_no_sequences(spark, scratch, small_dir):

@@ -119,7 +119,7 @@ class Mix:
         shard_ends, source_ends = np.cumsum(counts.sum(axis=1)), np.cumsum(counts, axis=1)
         used = np.cumsum(counts, axis=0) - counts
         # Where each source of each shard ends in the whole mix; these numbers never fall.
-        ends = (source_ends + (shard_ends - source_ends[:, -1])[:, None]).ravel()
+        ends = (source_ends + (shard_ends - counts.sum(axis=1))[:, None]).ravel()
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -171,11 +171,21 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return numbered.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, size: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, ranks_file: str, size: int = SEQUENCE_TOKENS, end_id: int = 0, keep_ids: bool = False
+) -> DataFrame:
     """Tokenise ``docs`` and pack them into as few sequences of ``size`` tokens as best-two-fit finds.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     Null and empty texts take one token; repeated rows and null ids are packed
-    like any others; other columns are ignored; no documents give no rows.
+    like any others; other columns are ignored; no documents give no rows. With
+    ``keep_ids`` the token ids follow as an array column: the pieces of a sequence, in order of
+    offset, are its content.
     """
-    return pack_pieces(stored(tokenised_pieces(docs, ranks_file, size, end_id), "token-pieces"), size)
+    pieces = tokenised_pieces(docs, ranks_file, size, end_id, keep_ids)
+    if not keep_ids:
+        return pack_pieces(stored(pieces, "token-pieces"), size)
+    # Places are found without the ids, which then move once.
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    places = pack_pieces(pieces.drop("ids"), size).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").select(*[c for c in pieces.columns if c not in ("_row", "ids")], "sequence_id", "offset", "ids")
