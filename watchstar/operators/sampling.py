@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from watchstar.functions.rounding import int_div
 from watchstar.operators.ids import running_total
 from watchstar.operators.joins import dimension_join
+from watchstar.operators.tables import dedupe_views
 
 # Weights become integers, so interval ends are exact sums whatever order the
 # partitions are added in. All of them together stay below 2 to this power.
@@ -93,7 +94,7 @@ def stand_in_watch_measures(fact_view: DataFrame, dim_title: DataFrame) -> DataF
     The thousandths are kept as an integer so the minutes are exact:
     floor(duration * k / 1000) is computed on integers.
     """
-    views = fact_view.dropDuplicates(["view_id"]).select("view_id", "title_id")
+    views = dedupe_views(fact_view.select("view_id", "title_id"))
     joined = dimension_join(views, dim_title.select("title_id", "duration_min"), "title_id")
     thousandths = F.pmod(F.col("view_id"), F.lit(1001))
     exact_minutes = F.floor((F.col("duration_min") * thousandths) / F.lit(1000.0))
