@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from watchstar.functions.rounding import int_div
 from watchstar.operators.ids import running_total
 from watchstar.operators.joins import dimension_join
+from watchstar.operators.spread import combined
 from watchstar.operators.tables import dedupe_views
 
 # Weights become integers, so interval ends are exact sums whatever order the
@@ -130,7 +131,7 @@ def sampled_kpi_totals(fact_view: DataFrame, n: int = 100_000, seed: int = 42) -
     """
     minutes, completed = (F.coalesce(name, F.lit(0)).alias(short) for name, short in (("minutes_watched", "m"), ("completed", "c")))
     rows = fact_view.select(minutes, completed, F.xxhash64(F.lit(seed), *fact_view.columns).alias("row"))
-    counted = rows.groupBy("row", "m", "c").agg(F.count(F.lit(1)).alias("copies"))
+    counted = combined(rows, "row", lambda some: some.groupBy("row", "m", "c").agg(F.count(F.lit(1)).alias("copies")))
     total = fact_view.count()
     if total <= n:
         sample = counted
