@@ -27,7 +27,7 @@ def dated_views(star: Star, column: str) -> DataFrame:
 
     Views of unknown titles or days do not count.
     """
-    views = dedupe_views(star.fact_view).select("title_id", "date_id")
+    views = dedupe_views(star.fact_view.select("view_id", "title_id", "date_id"))
     days = star.dim_date.select("date_id", "date").where("date IS NOT NULL")
     views = dimension_join(views, days, "date_id", bound=star.dim_date).groupBy("title_id", "date").agg(F.count(F.lit(1)).alias("views"))
     titles = views.join(star.dim_title.select("title_id", "genre"), "title_id")
