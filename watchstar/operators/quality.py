@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from watchstar.functions.text import sorted_names
 from watchstar.operators.joins import SPREAD, HotKeys, dimension_join, with_spread
+from watchstar.operators.spread import combined
 from watchstar.sources.storage import fixed
 from watchstar.sources.star import STAR_TABLES, Star
 
@@ -324,13 +325,14 @@ def with_repeated_keys(
     """Add a boolean ``repeated_<key>`` per key: its non-NULL value is on more than one row
     of ``rows`` (or, given ``stored``, already in the stored table).
 
-    Repeats are found by a grouped count, which combines on the map side, and
+    Repeats are found by a grouped count, in which frequent values combine on the map side, and
     joined back by broadcast when few, else with hot values salted, so a group
     of copies holding a third of all rows never lands in one task.
     """
     out = rows
     for key in keys:
-        dup = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+        named = rows.select(key).where(F.col(key).isNotNull())
+        dup = combined(named, key, lambda some: some.groupBy(key).count()).where("count > 1").select(key)
         if stored is not None:
             # Only stored keys that the rows bring, so this is never larger than the rows.
             taken = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
