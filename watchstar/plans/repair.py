@@ -87,8 +87,8 @@ def repair_star(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     write_table(spark.createDataFrame([], star.fact_view.schema), repaired, "fact_view")
     flagged = _judged_views(star, read_star(spark, repaired)).drop("stored_date_id")
     # Copies are alike, so rows can be judged before they are merged, and only what stays is shuffled.
-    write_table(dedupe_views(flagged.where(F.size("reasons") == 0).drop("reasons")), repaired, "fact_view", "append")
-    write_table(dedupe_views(flagged.where(F.size("reasons") > 0)), quarantine, "fact_view")
+    write_table(dedupe_views(flagged.where(F.size("reasons") == 0).drop("reasons"), star.fact_view), repaired, "fact_view", "append")
+    write_table(dedupe_views(flagged.where(F.size("reasons") > 0), star.fact_view), quarantine, "fact_view")
     return read_star(spark, repaired).fact_view
 
 
