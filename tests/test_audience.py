@@ -78,3 +78,15 @@ def test_same_as_reference_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)
     assert_same(jobs.retention_cohorts(spark, folder), folder, audience.RETENTION_COHORTS_SQL)
     assert_same(jobs.related_titles(spark, folder), folder, audience.RELATED_TITLES_SQL)
+
+
+def test_a_title_keeps_its_most_similar_others_only(spark):
+    # Made-up audiences: accounts 0 to 9 watched titles 10 to 10 + account.
+    seen = spark.range(10).selectExpr("id AS user_id", "explode(sequence(0, CAST(id AS INT))) AS number").selectExpr("*", "CAST(number + 10 AS BIGINT) AS title_id")
+    every = {(r["title_id"], r["other_id"]): (r["shared_accounts"], r["similarity"]) for r in audience.shared_audiences(seen).collect()}
+    assert every == {(a + 10, b + 10): (10 - max(a, b), (10 - max(a, b)) / (10 - min(a, b))) for a in range(10) for b in range(10) if a != b}
+    nearest = audience.shared_audiences(seen, most=2).collect()
+    expected = {(a, b) for a, _ in every for b in sorted((b for c, b in every if c == a), key=lambda b: (-every[a, b][1], b))[:2]}
+    assert len(nearest) == 20 and {(r["title_id"], r["other_id"]) for r in nearest} == expected
+    close = audience.shared_audiences(seen, min_accounts=3, min_similarity=0.5).collect()
+    assert {(r["title_id"], r["other_id"]) for r in close} == {pair for pair, (shared, share) in every.items() if shared >= 3 and share >= 0.5}
