@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.oracle import assert_same
-from watchstar.operators import audience
+from watchstar.operators import audience, recommend
 from watchstar.plans import jobs
 from watchstar.sources.schemas import STAR_SCHEMAS
 from watchstar.sources.star import Star
@@ -90,3 +90,9 @@ def test_a_title_keeps_its_most_similar_others_only(spark):
     assert len(nearest) == 20 and {(r["title_id"], r["other_id"]) for r in nearest} == expected
     close = audience.shared_audiences(seen, min_accounts=3, min_similarity=0.5).collect()
     assert {(r["title_id"], r["other_id"]) for r in close} == {pair for pair, (shared, share) in every.items() if shared >= 3 and share >= 0.5}
+
+
+def test_recommendations_beyond_the_first_ranks(spark, small_dir, monkeypatch):
+    expected = sorted(map(str, jobs.title_recommendations(spark, small_dir).collect()))
+    monkeypatch.setattr(recommend, "BROADCAST_ROW_LIMIT", 20)
+    assert expected and sorted(map(str, jobs.title_recommendations(spark, small_dir).collect())) == expected

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchstar.operators.ids import number_rows
-from watchstar.operators.joins import HotKeys, dimension_join, with_spread
+from watchstar.operators.joins import BROADCAST_ROW_LIMIT, HotKeys, dimension_join, with_spread
+from watchstar.operators.spread import dealt
+from watchstar.operators.tables import dedupe_views
 from watchstar.sources.storage import fixed
 from watchstar.sources.star import Star
 
@@ -22,53 +24,39 @@ def title_recommendations(star: Star, per_user: int = 10) -> DataFrame:
     so a user is offered the most popular titles of the genres they watch, never
     a title they have already seen. Exact without scoring every title for every
     user: within a genre the order is the popularity order, so a user's best
-    unseen titles of genre g are among the first (per_user + titles of g they have
-    seen) of that genre. Each (user, genre) asks for exactly that many ranks and
-    is joined to the ranked catalogue on one key encoding (genre, rank): by
-    broadcast while the catalogue is small, otherwise by a shuffle in which the
-    busiest slots (the first ranks of popular genres, asked for by most users)
-    are salted.
+    titles are among the first ``per_user`` unseen ones of each genre. These are known
+    from the ranks of the titles they have seen, and only they are looked up in the ranked
+    catalogue, on one key encoding (genre, rank): the first ranks of every genre,
+    which most users ask for, by broadcast, the others by a join with the rest.
     """
     views = star.fact_view
     titles = star.dim_title.select("title_id", "title", "genre")
-    users = star.dim_user.select("user_id")
-
-    seen = views.groupBy("user_id", "title_id").agg(F.count(F.lit(1)).alias("views"))
-    seen = dimension_join(seen.join(users, "user_id"), titles.select("title_id", "genre"), "title_id")
-    # Read again below to leave out what a user has seen.
-    seen = fixed(seen)
 
     # Genres get dense numbers (NULL is a genre too) so (genre, rank) fits one key.
     genre_ids = number_rows(titles.select("genre").distinct(), "genre_id", ["genre"])
-
-    def with_genre_id(df: DataFrame) -> DataFrame:
-        ids = genre_ids.select(F.col("genre").alias("_g"), "genre_id")
-        return df.join(ids, df["genre"].eqNullSafe(ids["_g"])).drop("_g")
-
-    per_genre = seen.groupBy("user_id", "genre").agg(
-        F.sum("views").alias("genre_views"), F.count(F.lit(1)).alias("seen_titles")
-    )
-    totals = per_genre.groupBy("user_id").agg(F.sum("genre_views").alias("all_views"))
-    shares = per_genre.join(totals, "user_id").withColumn("share", F.col("genre_views") / F.col("all_views"))
-    affinity = fixed(with_genre_id(shares))
-
     popularity = views.groupBy("title_id").agg(F.count(F.lit(1)).alias("popularity"))
     catalogue = titles.join(popularity, "title_id", "left").fillna(0, ["popularity"])
     ranked = number_rows(catalogue, "genre_rank", [F.desc("popularity"), F.asc("title_id")], group_by=["genre"])
-    ranked = with_genre_id(ranked).select(
-        (F.shiftleft(F.col("genre_id"), 32) + F.col("genre_rank")).alias("_slot"),
-        "title_id", "title", "genre", "popularity",
-    )
+    ids = genre_ids.select(F.col("genre").alias("_g"), "genre_id")
+    ranked = fixed(ranked.join(ids, ranked["genre"].eqNullSafe(ids["_g"])).drop("_g"))
 
-    ranks = F.sequence(F.lit(1).cast("bigint"), (F.col("seen_titles") + per_user).cast("bigint"))
-    wanted = affinity.select("user_id", "share", "genre_id", F.explode(ranks).alias("_rank")).select(
-        "user_id", "share", (F.shiftleft(F.col("genre_id"), 32) + F.col("_rank")).alias("_slot")
+    seen = views.groupBy("user_id", "title_id").agg(F.count(F.lit(1)).alias("views"))
+    seen = dimension_join(seen.join(star.dim_user.select("user_id"), "user_id"), ranked.select("title_id", "genre_id", "genre_rank"), "title_id")
+    per_genre = dealt(seen, "user_id", bound=views).groupBy("user_id", "genre_id").agg(
+        F.sum("views").alias("genre_views"), F.collect_set("genre_rank").alias("seen_ranks")
     )
-    partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    hot = HotKeys(wanted, ["_slot"], share=1.0 / max(1, partitions))
-    candidates = dimension_join(wanted, ranked, "_slot", hot=hot).drop("_slot")
-    unseen = candidates.join(seen.select("user_id", "title_id"), ["user_id", "title_id"], "left_anti")
-    scored = unseen.withColumn("score", F.col("share") * F.col("popularity"))
+    share = F.col("genre_views") / F.sum("genre_views").over(Window.partitionBy("user_id"))
+    ranks = F.sequence(F.lit(1).cast("bigint"), (F.size("seen_ranks") + per_user).cast("bigint"))
+    unseen = F.slice(F.array_except(ranks, "seen_ranks"), 1, per_user)
+    affinity = fixed(per_genre.select("user_id", share.alias("share"), "genre_id", unseen.alias("unseen")))
+
+    wanted = affinity.select("user_id", "share", "genre_id", F.explode("unseen").alias("genre_rank"))
+    slot = (F.shiftleft(F.col("genre_id"), 32) + F.col("genre_rank")).alias("_slot")
+    first = F.col("genre_rank") <= BROADCAST_ROW_LIMIT // max(1, genre_ids.count())
+    asked, offered = ["user_id", "share", slot], [slot, "title_id", "title", "genre", "popularity"]
+    often = wanted.where(first).select(*asked).join(F.broadcast(ranked.where(first).select(*offered)), "_slot")
+    seldom = dimension_join(wanted.where(~first).select(*asked), ranked.where(~first).select(*offered), "_slot")
+    scored = often.unionByName(seldom).withColumn("score", F.col("share") * F.col("popularity"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("title_id"))
     return (
         scored.withColumn("rank", F.row_number().over(order).cast("bigint"))
@@ -110,7 +98,7 @@ def rating_prediction(star: Star) -> DataFrame:
     the mean. Fitting is grouped aggregates plus two one-row summaries; scoring
     is two key joins.
     """
-    views = star.fact_view.dropDuplicates(["view_id"]).select("view_id", "user_id", "title_id", "rating")
+    views = dedupe_views(star.fact_view.select("view_id", "user_id", "title_id", "rating"))
     labelled = views.where(F.col("rating").between(1, 5))
     train = fixed(labelled.where(F.pmod("view_id", F.lit(10)) != 0))
     stats = train.agg(F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")).first()
