@@ -7,14 +7,20 @@ from those rows. An account with a third of all views costs no more there than a
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchstar.operators.spread import dealt
 from watchstar.operators.tables import enriched_views
 from watchstar.sources.star import Star
 
 CUBE_DIMENSIONS = ("period", "plan", "genre", "device_type")
 
+# View rows whose accounts one task makes the subtotals of: each row counts in 16.
+ACCOUNT_ROWS = 100_000
+
 
 def viewing_cube(star: Star) -> DataFrame:
     """level, period, plan, genre, device_type, views, total_minutes, accounts: one row per subtotal.
@@ -27,14 +33,15 @@ def viewing_cube(star: Star) -> DataFrame:
     views = enriched_views(star).groupBy(period, *CUBE_DIMENSIONS[1:], "user_id").agg(
         F.count(F.lit(1)).alias("views"), F.sum("minutes_watched").alias("minutes")
     )
-    level = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in CUBE_DIMENSIONS)
-    dimensions = ", ".join(CUBE_DIMENSIONS)
-    per_account = views.sparkSession.sql(
-        f"""
-        SELECT concat_ws(',', {level}) AS level, {dimensions}, sum(views) AS views, sum(minutes) AS minutes
-        FROM {{views}} GROUP BY user_id, CUBE({dimensions})
-        """,
-        views=views,
+    # All rows of an account lie in one task, so the subtotals of each account need no shuffle of their own.
+    views = dealt(views, "user_id", bound=star.fact_view, task_rows=ACCOUNT_ROWS)
+    levels = [level for size in range(len(CUBE_DIMENSIONS) + 1) for level in combinations(CUBE_DIMENSIONS, size)]
+    subtotals = F.inline(F.array(*[
+        F.struct(F.lit(",".join(level)).alias("level"), *[(F.col(d) if d in level else F.lit(None).cast("string")).alias(d) for d in CUBE_DIMENSIONS])
+        for level in levels
+    ]))
+    per_account = views.select("user_id", "views", "minutes", subtotals).groupBy("user_id", "level", *CUBE_DIMENSIONS).agg(
+        F.sum("views").alias("views"), F.sum("minutes").alias("minutes")
     )
     return per_account.groupBy("level", *CUBE_DIMENSIONS).agg(
         F.sum("views").alias("views"), F.sum("minutes").alias("total_minutes"), F.count(F.lit(1)).alias("accounts")
