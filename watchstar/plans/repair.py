@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from watchstar.functions.text import sorted_names
 from watchstar.operators.joins import dimension_join, with_spread
 from watchstar.operators.quality import DOMAIN_RULES, FOREIGN_KEYS, NOT_NULL_COLUMNS, TABLE_KEYS, with_missing_parents
+from watchstar.operators.spread import combined
 from watchstar.operators.tables import dedupe_views
 from watchstar.sources.star import Star, read_star, write_table
 
@@ -62,7 +63,8 @@ def repair_changes(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     number. A view that moved to another date_id is removed under the old one and added under the new.
     """
     judged = _judged_views(star, read_star(spark, os.path.join(folder, "star")))
-    views = judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    counted = lambda rows: rows.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    views = combined(judged, "view_id", counted, star.fact_view)
     stays = F.size("reasons") == 0
     moved = stays & ~F.col("date_id").eqNullSafe(F.col("stored_date_id"))
     columns = [c for c in star.fact_view.columns if c != "date_id"]
