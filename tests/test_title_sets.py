@@ -57,6 +57,15 @@ def test_exactly_a_tenth_qualifies(spark):
     assert not found_sets(title_sets.frequent_title_sets(star_of(spark, seen + [(100, 3)])))
 
 
+def test_sets_too_loose_by_their_pairs_are_not_counted(spark, monkeypatch):
+    counted, grown = [], title_sets._grown
+    monkeypatch.setattr(title_sets, "_grown", lambda sets, *rest: counted.append(sets.count()) or grown(sets, *rest))
+    # Made-up audiences of 100 accounts; each two share 20 of 180, so three can share at most 20 of 260.
+    audiences = {1: range(100), 2: range(80, 180), 3: [*range(160, 240), *range(20)]}
+    assert not found_sets(title_sets.frequent_title_sets(star_of(spark, [(user, title) for title, users in audiences.items() for user in users])))
+    assert counted == [0]
+
+
 def test_counts_add_up_over_slices_of_accounts(spark, monkeypatch):
     monkeypatch.setattr(title_sets, "SLICE_BITMAPS", 1)
     star = small_star(spark, [])
